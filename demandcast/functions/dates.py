@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text form of a feed date-time: yyyy-MM-dd HH:mm:ss with an optional fraction.
-DATETIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+DATETIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?$"
 
 # A date as written in free text: four digits, then two parts of one or two
 # digits, separated by a slash or a hyphen; and the year-month prefix of it.

@@ -22,13 +22,14 @@ SELECT id,
 FROM volume_feed_new
 """
 
-_PATTERN = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$'"
+# yyyy-MM-dd HH:mm:ss with an optional fraction, hours 00 to 23.
+DATETIME_TEXT_REGEX = r"'^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]+)?$'"
 
 PARSED_AUDIT_TIMES_SQL = f"""
 WITH parsed AS (
     SELECT id,
-           CASE WHEN regexp_matches(created_at, {_PATTERN}) THEN TRY_CAST(created_at AS TIMESTAMP) END AS created,
-           CASE WHEN regexp_matches(modified_at, {_PATTERN}) THEN TRY_CAST(modified_at AS TIMESTAMP) END AS modified
+           CASE WHEN regexp_matches(created_at, {DATETIME_TEXT_REGEX}) THEN TRY_CAST(created_at AS TIMESTAMP) END AS created,
+           CASE WHEN regexp_matches(modified_at, {DATETIME_TEXT_REGEX}) THEN TRY_CAST(modified_at AS TIMESTAMP) END AS modified
     FROM volume_feed_old
 )
 SELECT id, created, modified, strftime(created, '%Y-%m-%d %H:%M:%S') AS created_text FROM parsed

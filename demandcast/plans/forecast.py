@@ -43,8 +43,10 @@ class ForecastStages:
         renames: DataFrame,
         config: ForecastConfig = ForecastConfig(),
         work_dir: str | None = None,
+        merged: DataFrame | None = None,
     ):
         self.old_feed = old_feed
+        self.merged_input = merged
         self.new_feed = new_feed
         self.taxonomy_rows = taxonomy_rows
         self.renames = renames
@@ -68,6 +70,8 @@ class ForecastStages:
     # feeds -------------------------------------------------------------
     @cached_property
     def merged(self) -> DataFrame:
+        if self.merged_input is not None:
+            return self.merged_input
         return feeds.merge_feeds(feeds.cut_before(self.old_feed, self.config.import_cut), self.new_feed)
 
     @cached_property

@@ -8,7 +8,7 @@ with the Spark jobs.  DuckDB rounds when casting doubles to integers and
 widens integer sums, hence the explicit ``trunc`` and ``CAST``.
 """
 
-FORECAST_CTES = """
+FORECAST_CTES_TEMPLATE = """
 WITH merged AS (
     SELECT DISTINCT id, keyword_id, keyword, observed_at, volume, created_at, modified_at
     FROM (
@@ -21,7 +21,7 @@ WITH merged AS (
 ),
 window_rows AS (
     SELECT * FROM merged
-    WHERE observed_at >= TIMESTAMP '2011-02-01 00:00:00' AND observed_at < TIMESTAMP '2016-03-01 00:00:00'
+    WHERE observed_at >= TIMESTAMP '{window_start} 00:00:00' AND observed_at < TIMESTAMP '{window_end} 00:00:00'
 ),
 keyword_monthly AS (
     SELECT keyword_id, keyword, CAST(date_trunc('month', observed_at) AS DATE) AS month,
@@ -142,6 +142,9 @@ final AS (
 )
 """
 
+# The forecast stages for a 61-month window [window_start, window_end).
+FORECAST_CTES = FORECAST_CTES_TEMPLATE.format(window_start="2011-02-01", window_end="2016-03-01")
+
 MERGED_FEED_SQL = FORECAST_CTES + "SELECT * FROM merged"
 TRAILING_WINDOW_ROWS_SQL = FORECAST_CTES + "SELECT * FROM window_rows"
 KEYWORD_MONTHLY_VOLUME_SQL = FORECAST_CTES + "SELECT * FROM keyword_monthly"
