@@ -68,13 +68,14 @@ def segment_weights(exclusive: DataFrame) -> DataFrame:
     return exclusive.groupBy("segment").agg(F.sum("volume").alias("weight"))
 
 
-def attach_weights(shared: DataFrame, weights: DataFrame) -> DataFrame:
+def attach_weights(shared: DataFrame, weights: DataFrame, segment_bound: int | None = None) -> DataFrame:
     """Shared rows with their segment's weight; weightless segments drop out.
 
-    ``weights`` has one row per segment; it is broadcast once its size is
-    checked, which keeps ``shared`` in its (keyword, month) partitioning.
+    ``weights`` has one row per segment, so at most ``segment_bound`` rows
+    when the segments have been counted; it is broadcast once its size is
+    proven, which keeps ``shared`` in its (keyword, month) partitioning.
     """
-    return join_small(shared, weights, "segment", "inner").select(
+    return join_small(shared, weights, "segment", "inner", row_bound=segment_bound).select(
         "segment", "keyword", "month", "volume", "weight"
     )
 

@@ -24,12 +24,17 @@ def join_small(
     on,
     how: str = "inner",
     max_rows: int = DEFAULT_BROADCAST_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Join ``small`` into ``large``, broadcasting it when its size is proven small.
 
-    Beyond ``max_rows`` the join is left to the planner (a shuffled join,
-    which adaptive execution may still turn into a broadcast at run time).
+    ``row_bound`` is an upper bound on ``small``'s rows that the caller has
+    already established (for example one row per segment, with the segments
+    counted); without it the rows are counted here.  Beyond ``max_rows`` the
+    join is left to the planner (a shuffled join, which adaptive execution
+    may still turn into a broadcast at run time).
     """
-    if fits_broadcast(small, max_rows):
+    proven = row_bound <= max_rows if row_bound is not None else fits_broadcast(small, max_rows)
+    if proven:
         small = F.broadcast(small)
     return large.join(small, on=on, how=how)

@@ -42,20 +42,32 @@ def _index_lookup(index: DataFrame) -> DataFrame:
     return index.select("segment", "month_of_year", "season_ratio")
 
 
-def deseasonalize(series: DataFrame, index: DataFrame) -> DataFrame:
-    """``trend = trunc(volume / season_ratio)``, 0 when the ratio is 0 or null."""
+def _index_bound(segment_bound: int | None) -> int | None:
+    return None if segment_bound is None else 12 * segment_bound
+
+
+def deseasonalize(series: DataFrame, index: DataFrame, segment_bound: int | None = None) -> DataFrame:
+    """``trend = trunc(volume / season_ratio)``, 0 when the ratio is 0 or null.
+
+    The index has at most twelve rows per segment; with the segments counted
+    (``segment_bound``) it is broadcast without counting it again.
+    """
     keyed = series.withColumn("month_of_year", F.month("month"))
-    joined = join_small(keyed, _index_lookup(index), ["segment", "month_of_year"], "left")
+    joined = join_small(
+        keyed, _index_lookup(index), ["segment", "month_of_year"], "left", row_bound=_index_bound(segment_bound)
+    )
     trend = truncate_to_long(ratio(F.col("volume"), F.col("season_ratio")))
     return joined.select(
         "segment", "month", "volume", "season_ratio", trend.alias("trend"), F.lit("actual").alias("flag")
     )
 
 
-def reseasonalize(timeline: DataFrame, index: DataFrame) -> DataFrame:
+def reseasonalize(timeline: DataFrame, index: DataFrame, segment_bound: int | None = None) -> DataFrame:
     """``volume = trunc(trend * season_ratio)``; a missing or null ratio counts as 1.0."""
     keyed = timeline.withColumn("month_of_year", F.month("month"))
-    joined = join_small(keyed, _index_lookup(index), ["segment", "month_of_year"], "left")
+    joined = join_small(
+        keyed, _index_lookup(index), ["segment", "month_of_year"], "left", row_bound=_index_bound(segment_bound)
+    )
     season = F.coalesce(F.col("season_ratio"), F.lit(1.0))
     return joined.select(
         "segment",

@@ -10,9 +10,11 @@
         -> timeline -> seasonal index applied again -> final forecast
 
 The keyword multiplicity stage feeds several branches, so it is checkpointed
-to the shared checkpoint folder once; the trend table is written and read
-back before forecasting.  Both cut the lineage, so a lost executor costs a
-re-read, not a recomputation from the raw feeds.
+to the shared checkpoint folder once, and so is the small segment series
+that the seasonal index, the trend and the final join all read; the trend
+table is written and read back before forecasting.  Each cut ends the
+lineage, so the raw feeds are scanned once per run and a lost executor
+costs a re-read, not a recomputation from the raw feeds.
 
 Each public function below taking ``(spark, source_dir)`` reads the input
 tables from ``source_dir`` and returns one stage as a DataFrame.
@@ -87,6 +89,16 @@ class ForecastStages:
     def paths(self) -> DataFrame:
         return taxonomy.flatten_taxonomy(self.taxonomy_rows, self.renames, self.config)
 
+    @cached_property
+    def segment_bound(self) -> int:
+        """Upper bound on distinct segments: the number of segment-level taxonomy rows.
+
+        Weights and the seasonal index have one row, respectively at most
+        twelve, per segment, so this one cheap count proves their size.
+        """
+        level = F.col("level") == self.config.segment_level
+        return self.taxonomy_rows.where(level).count()
+
     # allocation --------------------------------------------------------
     @cached_property
     def tagged(self) -> DataFrame:
@@ -119,7 +131,7 @@ class ForecastStages:
 
     @cached_property
     def weighted(self) -> DataFrame:
-        return allocation.attach_weights(self.shared, self.weights)
+        return allocation.attach_weights(self.shared, self.weights, self.segment_bound)
 
     @cached_property
     def allocated(self) -> DataFrame:
@@ -131,7 +143,8 @@ class ForecastStages:
 
     @cached_property
     def series(self) -> DataFrame:
-        return allocation.segment_monthly(self.recombined)
+        """Segment series, checkpointed: tiny, and read by the index, the trend and the final join."""
+        return allocation.segment_monthly(self.recombined).checkpoint(eager=True)
 
     # seasonality and forecast -----------------------------------------
     @cached_property
@@ -140,7 +153,7 @@ class ForecastStages:
 
     @cached_property
     def trend_computed(self) -> DataFrame:
-        return seasonality.deseasonalize(self.series, self.index)
+        return seasonality.deseasonalize(self.series, self.index, self.segment_bound)
 
     @cached_property
     def trend(self) -> DataFrame:
@@ -158,7 +171,7 @@ class ForecastStages:
 
     @cached_property
     def final(self) -> DataFrame:
-        return seasonality.reseasonalize(self.timeline, self.index)
+        return seasonality.reseasonalize(self.timeline, self.index, self.segment_bound)
 
     def stage_tables(self) -> dict[str, DataFrame]:
         """The intermediate tables a run can publish for inspection, by stage name."""
