@@ -240,3 +240,28 @@ def approx_volume_quantiles(collapsed: DataFrame, accuracy: int = 10_000) -> Dat
     quantiles = F.percentile_approx("volume", [0.5, 0.9], accuracy)
     summary = collapsed.groupBy("segment").agg(F.count(F.lit(1)).alias("rows"), quantiles.alias("_q"))
     return summary.select("segment", "rows", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def segment_seasonality_strength(index: DataFrame) -> DataFrame:
+    """How seasonal each segment is: its peak and trough month of year and the ratio spread.
+
+    Peak and trough are the months of year with the largest and smallest
+    seasonal ratio (ties go to the earlier month); ``amplitude`` is the
+    difference of the two ratios.  Null ratios are ignored.
+    """
+    known = index.where(F.col("season_ratio").isNotNull())
+    peak = F.max_by("month_of_year", F.struct(F.col("season_ratio"), -F.col("month_of_year")))
+    trough = F.min_by("month_of_year", F.struct(F.col("season_ratio"), F.col("month_of_year")))
+    summary = known.groupBy("segment").agg(
+        peak.alias("peak_month"),
+        F.max("season_ratio").alias("peak_ratio"),
+        trough.alias("trough_month"),
+        F.min("season_ratio").alias("trough_ratio"),
+    )
+    return summary.withColumn("amplitude", F.col("peak_ratio") - F.col("trough_ratio"))
+
+
+def subsegment_share_of_segment(rollup: DataFrame) -> DataFrame:
+    """Each subsegment's share of its segment's tagged volume in the month; null when that total is 0."""
+    total = F.sum("volume").over(Window.partitionBy("segment", "month"))
+    return rollup.select("segment", "subsegment", "month", "volume", ratio(F.col("volume"), total).alias("share"))

@@ -94,3 +94,13 @@ def approx_distinct_keywords(spark: SparkSession, source_dir: str, as_of: dt.dat
 def approx_volume_quantiles(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Approximate median and 90th percentile of keyword monthly volume per segment."""
     return reports.approx_volume_quantiles(_stages(spark, source_dir, as_of).collapsed)
+
+
+def segment_seasonality_strength(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
+    """Peak and trough month of year and seasonal amplitude per segment."""
+    return reports.segment_seasonality_strength(_stages(spark, source_dir, as_of).index)
+
+
+def subsegment_share_of_segment(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
+    """Each subsegment's share of its segment's tagged keyword volume per month."""
+    return reports.subsegment_share_of_segment(reports.subsegment_monthly(_stages(spark, source_dir, as_of).tagged))

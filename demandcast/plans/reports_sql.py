@@ -147,3 +147,26 @@ SUBSEGMENT_MONTHLY_SQL = FORECAST_CTES + """
 SELECT segment, subsegment, month, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS keywords
 FROM tagged GROUP BY ALL
 """
+
+SEASONALITY_STRENGTH_SQL = FORECAST_CTES + """
+, known AS (SELECT * FROM season WHERE season_ratio IS NOT NULL),
+ranked_months AS (
+    SELECT segment, month_of_year, season_ratio,
+           row_number() OVER (PARTITION BY segment ORDER BY season_ratio DESC, month_of_year) AS from_top,
+           row_number() OVER (PARTITION BY segment ORDER BY season_ratio, month_of_year) AS from_bottom
+    FROM known
+)
+SELECT p.segment, p.month_of_year AS peak_month, p.season_ratio AS peak_ratio,
+       t.month_of_year AS trough_month, t.season_ratio AS trough_ratio,
+       p.season_ratio - t.season_ratio AS amplitude
+FROM ranked_months p JOIN ranked_months t ON p.segment IS NOT DISTINCT FROM t.segment AND t.from_bottom = 1
+WHERE p.from_top = 1
+"""
+
+SUBSEGMENT_SHARE_SQL = FORECAST_CTES + """
+, rollup AS (SELECT segment, subsegment, month, CAST(sum(volume) AS BIGINT) AS volume FROM tagged GROUP BY ALL)
+SELECT segment, subsegment, month, volume,
+       CASE WHEN sum(volume) OVER (PARTITION BY segment, month) = 0 THEN NULL
+            ELSE CAST(volume AS DOUBLE) / sum(volume) OVER (PARTITION BY segment, month) END AS share
+FROM rollup
+"""

@@ -58,6 +58,8 @@ JOBS = [
     (report_jobs.keyword_sharing_history, reports_sql.KEYWORD_SHARING_HISTORY_SQL),
     (report_jobs.keyword_name_variants, reports_sql.KEYWORD_SPELLING_VARIANTS_SQL),
     (report_jobs.subsegment_monthly, reports_sql.SUBSEGMENT_MONTHLY_SQL),
+    (report_jobs.segment_seasonality_strength, reports_sql.SEASONALITY_STRENGTH_SQL),
+    (report_jobs.subsegment_share_of_segment, reports_sql.SUBSEGMENT_SHARE_SQL),
 ]
 
 
