@@ -26,11 +26,11 @@ def split_fields(line: Column, separator: str = TAB) -> Column:
     An empty line is one empty field; a line made only of separators has no
     fields at all.  Middle empty fields stay as empty strings.
     """
-    escaped = separator.replace("\\", "\\\\")
-    stripped = F.regexp_replace(line, f"(?:{escaped})+\\z", "")
+    quoted = f"\\Q{separator}\\E"
+    stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
     return (
         F.when((F.length(stripped) == 0) & (F.length(line) > 0), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, escaped, -1))
+        .otherwise(F.split(stripped, quoted, -1))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from demandcast.config import DEFAULT_RUN_TS, utc_date_of
 from demandcast.operators import calendar
-from demandcast.plans.forecast import _stages, demand_forecast
+from demandcast.plans.forecast import stages_for, demand_forecast
 from demandcast.session import read_table
 
 
@@ -40,7 +40,7 @@ def extract_dates(spark: SparkSession, source_dir: str):
 
 def round_measures(spark: SparkSession, source_dir: str):
     """Seasonal ratios rounded half up to two places."""
-    return calendar.round_measures(_stages(spark, source_dir).index)
+    return calendar.round_measures(stages_for(spark, source_dir).index)
 
 
 def stamp_run_date(spark: SparkSession, source_dir: str, run_ts: int = DEFAULT_RUN_TS, work_dir=None):

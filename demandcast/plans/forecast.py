@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from demandcast.config import DEFAULT_AS_OF, ForecastConfig
 from demandcast.operators import allocation, feeds, forecast, seasonality, taxonomy
 from demandcast.session import job_dir, read_table
-from demandcast.sinks.tables import read_partition, replace_slice, write_partition
+from demandcast.sinks.tables import replace_slice, write_partition
 
 
 class ForecastStages:
@@ -190,7 +190,8 @@ class ForecastStages:
         }
 
 
-def _stages(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> ForecastStages:
+def stages_for(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> ForecastStages:
+    """The forecast stages over the tables in ``source_dir`` for one as-of date."""
     return ForecastStages.from_tables(spark, source_dir, ForecastConfig(as_of=as_of))
 
 
@@ -199,19 +200,19 @@ def _stages(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF
 
 def merge_feeds(spark: SparkSession, source_dir: str, snapshot_date: dt.date = DEFAULT_AS_OF, out_dir=None):
     """Merge the imported feeds without exact duplicates; write it as the snapshot's merged table."""
-    merged = _stages(spark, source_dir).merged
+    merged = stages_for(spark, source_dir).merged
     path = f"{job_dir(spark, 'snapshots', out_dir)}/merged"
     return replace_slice(merged, path, {"snapshot_date": snapshot_date})
 
 
 def trailing_months(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Merged-feed rows in the 61 full months before the as-of month."""
-    return _stages(spark, source_dir, as_of).window_rows
+    return stages_for(spark, source_dir, as_of).window_rows
 
 
 def keyword_monthly(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Volume per keyword id, spelling and month over the trailing window."""
-    return _stages(spark, source_dir, as_of).keyword_monthly
+    return stages_for(spark, source_dir, as_of).keyword_monthly
 
 
 def taxonomy_levels(spark: SparkSession, source_dir: str):
@@ -228,57 +229,57 @@ def rename_segments(spark: SparkSession, source_dir: str):
 
 def flatten_taxonomy(spark: SparkSession, source_dir: str):
     """Segment -> subsegment -> keyword paths."""
-    return _stages(spark, source_dir).paths
+    return stages_for(spark, source_dir).paths
 
 
 def tag_volumes(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Monthly keyword volumes on their taxonomy paths."""
-    return _stages(spark, source_dir, as_of).tagged
+    return stages_for(spark, source_dir, as_of).tagged
 
 
 def segment_keyword_max(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """A keyword's largest volume per segment and month."""
-    return _stages(spark, source_dir, as_of).collapsed
+    return stages_for(spark, source_dir, as_of).collapsed
 
 
 def keyword_multiplicity(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Segment-keyword-month rows with the number of segments sharing the keyword."""
-    return _stages(spark, source_dir, as_of).counted
+    return stages_for(spark, source_dir, as_of).counted
 
 
 def split_shared_exclusive(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Keyword rows flagged shared or exclusive."""
-    return _stages(spark, source_dir, as_of).flagged
+    return stages_for(spark, source_dir, as_of).flagged
 
 
 def segment_weights(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Each segment's exclusive volume over the window."""
-    return _stages(spark, source_dir, as_of).weights
+    return stages_for(spark, source_dir, as_of).weights
 
 
 def attach_weights(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Shared keyword rows with their segment weight."""
-    return _stages(spark, source_dir, as_of).weighted
+    return stages_for(spark, source_dir, as_of).weighted
 
 
 def allocate_shared(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Shared keyword volume divided between segments by weight."""
-    return _stages(spark, source_dir, as_of).allocated
+    return stages_for(spark, source_dir, as_of).allocated
 
 
 def recombine_volumes(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Exclusive and allocated keyword volumes as one table."""
-    return _stages(spark, source_dir, as_of).recombined
+    return stages_for(spark, source_dir, as_of).recombined
 
 
 def segment_monthly(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """One monthly volume series per segment."""
-    return _stages(spark, source_dir, as_of).series
+    return stages_for(spark, source_dir, as_of).series
 
 
 def seasonal_index(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Month-of-year seasonal index per segment."""
-    return _stages(spark, source_dir, as_of).index
+    return stages_for(spark, source_dir, as_of).index
 
 
 def deseasonalize(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, work_dir=None):
@@ -288,28 +289,28 @@ def deseasonalize(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT
 
 def last_n_months(spark: SparkSession, source_dir: str, n: int = 12, as_of: dt.date = DEFAULT_AS_OF):
     """Each segment's latest n trend rows, read from the written trend table."""
-    return forecast.last_n_months(_stages(spark, source_dir, as_of).trend, n)
+    return forecast.last_n_months(stages_for(spark, source_dir, as_of).trend, n)
 
 
 def forecast_next_month(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """One-month-ahead forecast per segment."""
-    stages = _stages(spark, source_dir, as_of)
+    stages = stages_for(spark, source_dir, as_of)
     return forecast.forecast_next_month(stages.trend, stages.config.window)
 
 
 def forecast_recursive(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Six recursive monthly forecasts per segment."""
-    return _stages(spark, source_dir, as_of).forecasts
+    return stages_for(spark, source_dir, as_of).forecasts
 
 
 def trend_timeline(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Actual trend plus forecasts, built from the trend table read back."""
-    return _stages(spark, source_dir, as_of).timeline
+    return stages_for(spark, source_dir, as_of).timeline
 
 
 def reseasonalize(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Final volumes: the seasonal index applied to actual and forecast trend."""
-    return _stages(spark, source_dir, as_of).final
+    return stages_for(spark, source_dir, as_of).final
 
 
 def demand_forecast(
@@ -337,22 +338,13 @@ def demand_forecast(
 
 def forecast_backtest(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Per-segment error of the forecast rule on each segment's last six observed months."""
-    stages = _stages(spark, source_dir, as_of)
+    stages = stages_for(spark, source_dir, as_of)
     return forecast.forecast_backtest(stages.trend, stages.config.window, stages.config.horizon)
 
 
-def read_final(spark: SparkSession, as_of: dt.date, schema, work_dir=None) -> DataFrame:
-    """A previously written final forecast slice."""
-    return read_partition(spark, f"{job_dir(spark, 'forecast', work_dir)}/final", {"as_of": as_of}, schema)
-
-
 def ordered_export(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_dir=None):
     """The final forecast in total (segment, month) order with row numbers, written as one file."""
     from demandcast.sinks.export import ordered_single_file
 
     final = demand_forecast(spark, source_dir, as_of=as_of)
     return ordered_single_file(final, ["segment", "month"], f"{job_dir(spark, 'export', out_dir)}/final_forecast")
-
-
-def rows_written(stage: str, table: DataFrame) -> DataFrame:
-    return table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
