@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators of the forecast and its surrounding jobs."""

@@ -1,0 +1 @@
+"""Runnable jobs, each taking ``(spark, source_dir)``, with reference SQL beside each module."""

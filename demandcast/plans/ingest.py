@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_AS_OF, ForecastConfig
 from demandcast.functions.dates import date_literal
-from demandcast.operators import feeds
+from demandcast.operators import feeds, relational
 from demandcast.session import job_dir, read_table
 from demandcast.sinks.delimited import write_delimited
 from demandcast.sinks.tables import read_partition, replace_slice
@@ -128,17 +128,14 @@ def text_feed_keyword_monthly(spark: SparkSession, source_dir: str, as_of: dt.da
 
 def select_where(spark: SparkSession, source_dir: str, min_volume: int = 1_000_000):
     """New-feed captures with volume above a threshold, four columns projected."""
-    feed = read_table(spark, source_dir, "volume_feed_new")
-    return feed.where(F.col("volume") > min_volume).select("keyword_id", "keyword", "observed_at", "volume")
+    return relational.select_where(
+        read_table(spark, source_dir, "volume_feed_new"),
+        ["keyword_id", "keyword", "observed_at", "volume"],
+        F.col("volume") > min_volume,
+    )
 
 
 def order_limit(spark: SparkSession, source_dir: str, k: int = 100):
-    """The k new-feed captures with the largest volume, numbered in order.
-
-    The sort and limit plan as one top-k per task, so only k rows per task
-    reach the final merge; positions are assigned on those k rows.
-    """
-    feed = read_table(spark, source_dir, "volume_feed_new")
+    """The k new-feed captures with the largest volume, numbered in order."""
     order = [F.col("volume").desc(), F.col("id").asc(), F.col("modified_at").asc_nulls_first()]
-    top = feed.orderBy(*order).limit(k)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return relational.order_limit(read_table(spark, source_dir, "volume_feed_new"), order, k, "position")
