@@ -21,9 +21,12 @@ def tag_volumes(monthly: DataFrame, paths: DataFrame) -> DataFrame:
     """Monthly keyword volumes on every taxonomy path of their keyword id.
 
     The keyword name is the feed's spelling.  The result is a multiset: one
-    row per (path, monthly row) match.
+    row per (path, monthly row) match.  The paths come from the taxonomy, not
+    the feeds; once counted small they are broadcast, so the monthly sums
+    flow to the next step without being shuffled by keyword id.
     """
-    return monthly.join(paths.select("keyword_id", "segment", "subsegment"), "keyword_id", "inner").select(
+    lookup = paths.select("keyword_id", "segment", "subsegment")
+    return join_small(monthly, lookup, "keyword_id", "inner").select(
         "segment", "subsegment", "keyword", "month", "volume"
     )
 

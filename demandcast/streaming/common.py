@@ -38,9 +38,15 @@ def stream_state_dir(spark: SparkSession, job: str, source_dir: str, out_dir: st
 
 
 def write_batch(df: DataFrame, path: str, partition_columns: list[str]) -> None:
-    """Write rows into their partitions, replacing exactly the partitions written."""
+    """Write rows into their partitions, replacing exactly the partitions written.
+
+    Rows are rebalanced by the partition columns first: adaptive execution
+    then sizes the write tasks, so each partition gets a few right-sized
+    files, and a hot partition is split over several tasks instead of one.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_columns)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_columns)
         .parquet(path)
