@@ -181,3 +181,35 @@ FINAL_FORECAST_SQL = FORECAST_CTES + "SELECT * FROM final"
 ORDERED_FINAL_FORECAST_SQL = FORECAST_CTES + """
 SELECT *, row_number() OVER (ORDER BY segment COLLATE "C", month) AS row_no FROM final
 """
+BACKTEST_ERRORS_SQL = FORECAST_CTES + """
+, numbered AS (
+    SELECT segment, month, trend,
+           row_number() OVER (PARTITION BY segment ORDER BY month DESC) AS position,
+           count(*) OVER (PARTITION BY segment) AS n
+    FROM trend
+),
+held_history AS (
+    SELECT segment, list(trend ORDER BY month) AS xs
+    FROM numbered WHERE n >= 7 AND position > 6 AND position <= 18 GROUP BY segment
+),
+held_forecasts AS (
+    SELECT * FROM (WITH RECURSIVE steps(segment, xs, step) AS (
+        SELECT segment, xs, 0 FROM held_history
+        UNION ALL
+        SELECT segment,
+               list_append(xs, CAST(CAST(list_sum(xs[greatest(len(xs) - 11, 1):]) AS BIGINT)
+                                    // least(len(xs), 12) AS BIGINT)),
+               step + 1
+        FROM steps WHERE step < 6
+    ) SELECT segment, step, xs[len(xs)] AS forecast FROM steps WHERE step >= 1)
+),
+held_actuals AS (
+    SELECT segment, 7 - position AS step, trend AS actual FROM numbered WHERE n >= 7 AND position <= 6
+)
+SELECT f.segment,
+       avg(CAST(abs(f.forecast - a.actual) AS DOUBLE)) AS mean_abs_error,
+       avg(CASE WHEN a.actual <> 0 THEN CAST(abs(f.forecast - a.actual) AS DOUBLE) / abs(a.actual) END)
+           AS mean_abs_pct_error
+FROM held_forecasts f JOIN held_actuals a ON f.segment IS NOT DISTINCT FROM a.segment AND f.step = a.step
+GROUP BY f.segment
+"""

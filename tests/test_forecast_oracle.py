@@ -32,6 +32,7 @@ STAGES = [
     (jobs.trend_timeline, sql.TREND_TIMELINE_SQL),
     (jobs.reseasonalize, sql.FINAL_FORECAST_SQL),
     (jobs.demand_forecast, sql.FINAL_FORECAST_SQL),
+    (jobs.forecast_backtest, sql.BACKTEST_ERRORS_SQL),
 ]
 
 

@@ -106,3 +106,25 @@ def test_forecast_ignores_input_order(spark, sf001):
     random.Random(7).shuffle(shuffled)
     reordered = spark.createDataFrame(shuffled, stages.trend.schema).repartition(5)
     assert _counter(forecast.forecast_recursive(reordered)) == _counter(stages.forecasts)
+
+
+def test_backtest_matches_plain_loop(spark, sf001):
+    stages = ForecastStages.from_tables(spark, sf001)
+    series = {}
+    for row in stages.trend.collect():
+        series.setdefault(row.segment, []).append((row.month, row.trend))
+    expected = {}
+    for segment, points in series.items():
+        values = [t for _, t in sorted(points)]
+        if len(values) < 7:
+            continue
+        history, actual = values[:-6], values[-6:]
+        predicted = _python_recurrence(history, 12, 6)
+        errors = [abs(p - a) for p, a in zip(predicted, actual)]
+        pct = [abs(p - a) / abs(a) for p, a in zip(predicted, actual) if a != 0]
+        expected[segment] = (sum(errors) / 6, sum(pct) / len(pct) if pct else None)
+    got = {r.segment: (r.mean_abs_error, r.mean_abs_pct_error) for r in forecast.forecast_backtest(stages.trend).collect()}
+    assert got.keys() == expected.keys()
+    for segment, (mae, mape) in expected.items():
+        assert got[segment][0] == mae
+        assert (got[segment][1] is None and mape is None) or abs(got[segment][1] - mape) < 1e-12
