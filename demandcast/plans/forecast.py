@@ -46,9 +46,11 @@ class ForecastStages:
         config: ForecastConfig = ForecastConfig(),
         work_dir: str | None = None,
         merged: DataFrame | None = None,
+        monthly: DataFrame | None = None,
     ):
         self.old_feed = old_feed
         self.merged_input = merged
+        self.monthly_input = monthly
         self.new_feed = new_feed
         self.taxonomy_rows = taxonomy_rows
         self.renames = renames
@@ -82,6 +84,12 @@ class ForecastStages:
 
     @cached_property
     def keyword_monthly(self) -> DataFrame:
+        """Monthly keyword sums of the window; from ``monthly`` when given (sums over any
+        wider span of whole months, cut here to this run's months)."""
+        if self.monthly_input is not None:
+            month = F.col("month")
+            start, end = self.config.window_start, self.config.window_end
+            return self.monthly_input.where((month >= F.lit(start)) & (month < F.lit(end)))
         return feeds.keyword_monthly(self.window_rows)
 
     # taxonomy ----------------------------------------------------------

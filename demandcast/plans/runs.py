@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, ForecastConfig, utc_date_of
 from demandcast.operators import feeds
-from demandcast.plans.forecast import ForecastStages, demand_forecast
+from demandcast.plans.forecast import ForecastStages
 from demandcast.plans.ingest import import_snapshot
 from demandcast.session import job_dir, read_table
 from demandcast.sinks.tables import read_partition, replace_slice, write_partition
@@ -87,17 +87,38 @@ def nightly_forecast_run(
     return final.select("*", F.lit(as_of).alias("run_date"), F.lit(run_ts).cast("bigint").alias("run_ts"))
 
 
+def _months_between(first: dt.date, last: dt.date) -> int:
+    return (last.year - first.year) * 12 + last.month - first.month
+
+
 def forecast_run_compare(
     spark: SparkSession,
     source_dir: str,
     prev_as_of: dt.date = dt.date(2016, 2, 15),
     curr_as_of: dt.date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Final forecasts of two runs side by side per (segment, month), with the change."""
-    prev = demand_forecast(spark, source_dir, as_of=prev_as_of).select(
+    """Final forecasts of two runs side by side per (segment, month), with the change.
+
+    Both runs' windows are whole calendar months, so the feeds are merged and
+    summed per keyword and month once over the span covering both windows;
+    each run then takes its own months from that checkpointed table instead
+    of scanning and de-duplicating the raw feeds again.
+    """
+    first, last = sorted([prev_as_of, curr_as_of])
+    span = ForecastConfig(as_of=last, history_months=ForecastConfig().history_months + _months_between(first, last))
+    shared = ForecastStages.from_tables(spark, source_dir, span)
+    monthly = shared.keyword_monthly.checkpoint(eager=True)
+
+    def final(as_of: dt.date) -> DataFrame:
+        stages = ForecastStages(
+            shared.old_feed, shared.new_feed, shared.taxonomy_rows, shared.renames, ForecastConfig(as_of=as_of), monthly=monthly
+        )
+        return replace_slice(stages.final, f"{job_dir(spark, 'forecast')}/final", {"as_of": as_of})
+
+    prev = final(prev_as_of).select(
         "segment", "month", F.col("volume").alias("volume_prev"), F.col("flag").alias("flag_prev")
     )
-    curr = demand_forecast(spark, source_dir, as_of=curr_as_of).select(
+    curr = final(curr_as_of).select(
         "segment", "month", F.col("volume").alias("volume_curr"), F.col("flag").alias("flag_curr")
     )
     joined = prev.join(curr, ["segment", "month"], "full_outer")
