@@ -18,7 +18,7 @@ from demandcast.functions.dates import date_literal
 from demandcast.operators import feeds, relational
 from demandcast.session import job_dir, read_table
 from demandcast.sinks.delimited import write_delimited
-from demandcast.sinks.tables import read_partition, replace_slice
+from demandcast.sinks.tables import replace_slice
 from demandcast.sources import delimited
 from demandcast.sources.jdbc import read_jdbc_table
 from demandcast.sources.views import named_view as register_view
@@ -93,24 +93,13 @@ def delimited_sink(spark: SparkSession, source_dir: str, out_dir=None):
 def load_feed_lines(lines: DataFrame, path: str, load: str) -> dict[str, DataFrame]:
     """Classify raw lines once and write valid rows and quarantined lines as one slice.
 
-    Both outputs sit in one table partitioned by load and status, so a
-    single pass over the lines writes them and a rerun of the same load
-    replaces both.
+    Both outputs sit in the ``load`` slice of one table (the reason column
+    tells them apart), so a single pass over the lines writes them and a
+    rerun of the same load replaces both at once.
     """
     classified = delimited.classify_feed_lines(lines)
-    status = F.when(F.col("reason").isNull(), "valid").otherwise("quarantine")
-    (
-        classified.withColumn("load", F.lit(load))
-        .withColumn("status", status)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load", "status")
-        .parquet(path)
-    )
-    schema = classified.schema
-    valid = read_partition(lines.sparkSession, path, {"load": load, "status": "valid"}, schema)
-    bad = read_partition(lines.sparkSession, path, {"load": load, "status": "quarantine"}, schema)
-    return {"valid": delimited.valid_feed_rows(valid), "quarantine": delimited.quarantined_lines(bad)}
+    loaded = replace_slice(classified, path, {"load": load})
+    return {"valid": delimited.valid_feed_rows(loaded), "quarantine": delimited.quarantined_lines(loaded)}
 
 
 def feed_lines_quarantine(spark: SparkSession, source_dir: str, load: str = "feed_dump_lines", out_dir=None):

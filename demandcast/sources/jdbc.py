@@ -4,6 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Rows fetched per round trip; the drivers' defaults (often 10 or all rows) are too small or unbounded.
+DEFAULT_FETCH_SIZE = "10000"
+
+
+def connection_properties(url: str, properties: dict | None = None) -> dict:
+    """Connection properties with a sane fetch size; MySQL zero dates arrive as null."""
+    merged = {"fetchsize": DEFAULT_FETCH_SIZE, **(properties or {})}
+    if url.startswith("jdbc:mysql:"):
+        merged.setdefault("zeroDateTimeBehavior", "CONVERT_TO_NULL")
+    return merged
+
 
 def read_jdbc_table(
     spark: SparkSession,
@@ -18,7 +29,7 @@ def read_jdbc_table(
     The range bounds come from one ``min``/``max`` query; each task then
     reads its own id range, so no single connection carries the table.
     """
-    properties = dict(properties or {})
+    properties = connection_properties(url, properties)
     bounds = spark.read.jdbc(
         url,
         f"(SELECT MIN({id_column}) AS lo, MAX({id_column}) AS hi FROM {table}) bounds",
