@@ -27,7 +27,10 @@ def split_fields(line: Column, separator: str = TAB) -> Column:
     fields at all.  Middle empty fields stay as empty strings.
     """
     quoted = f"\\Q{separator}\\E"
-    stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
+    if len(separator) == 1:
+        stripped = F.rtrim(line, F.lit(separator))
+    else:
+        stripped = F.regexp_replace(line, f"(?:{quoted})+\\z", "")
     return (
         F.when((F.length(stripped) == 0) & (F.length(line) > 0), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, quoted, -1))

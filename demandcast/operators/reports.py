@@ -26,15 +26,17 @@ def late_arrival_report(merged: DataFrame, late_after_days: int = 30) -> DataFra
     whole days (24-hour periods) after the time it describes.
     """
     created = parse_datetime_text(F.col("created_at"))
-    counted = merged.select("observed_at", "volume", created.alias("_created")).where(
-        F.col("observed_at").isNotNull() & F.col("_created").isNotNull()
-    )
-    late = F.col("_created") > F.col("observed_at") + F.expr(f"INTERVAL {late_after_days} DAYS")
-    return counted.groupBy(month_start(F.col("observed_at")).alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"),
+    timed = merged.where(F.col("observed_at").isNotNull()).select("observed_at", "volume", created.alias("_created"))
+    known = F.col("_created").isNotNull()
+    late = known & (F.col("_created") > F.col("observed_at") + F.expr(f"INTERVAL {late_after_days} DAYS"))
+    # Conditional counts rather than a filter on the parsed time, which the
+    # optimizer would push below the parse and so parse every row twice.
+    report = timed.groupBy(month_start(F.col("observed_at")).alias("month")).agg(
+        F.count(F.when(known, 1)).alias("rows"),
         F.count(F.when(late, 1)).alias("late_rows"),
         _sum_or_zero(F.when(late, F.col("volume"))).alias("late_volume"),
     )
+    return report.where(F.col("rows") > 0)
 
 
 def feed_overlap_reconciliation(old: DataFrame, new: DataFrame, merged: DataFrame) -> DataFrame:

@@ -103,11 +103,21 @@ def classify_feed_lines(lines: DataFrame, separator: str = TAB) -> DataFrame:
     )
 
 
+def _rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition``, as a generator rather than a filter.
+
+    A filter on a computed column is pushed below the projection that
+    computes it, re-evaluating the whole classification inside the filter;
+    a generator keeps the classification computed once per line.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
 def valid_feed_rows(classified: DataFrame) -> DataFrame:
     """Typed feed rows of the good lines."""
-    return classified.where(F.col("reason").isNull()).select(*FEED_FIELDS)
+    return _rows_where(classified, F.col("reason").isNull(), FEED_FIELDS)
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
     """Bad lines with their reason and raw text."""
-    return classified.where(F.col("reason").isNotNull()).select("file", "line_no", "reason", "line")
+    return _rows_where(classified, F.col("reason").isNotNull(), ["file", "line_no", "reason", "line"])
