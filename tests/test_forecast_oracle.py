@@ -47,3 +47,16 @@ def test_stage_matches_reference_sql(spark, scale, job, reference):
 def test_ordered_export_is_in_total_order(spark, sf0001):
     df = jobs.ordered_export(spark, sf0001)
     assert_same_rows(df.orderBy("row_no"), sql.ORDERED_FINAL_FORECAST_SQL + " ORDER BY row_no", sf0001, ordered=True)
+
+
+@pytest.mark.parametrize("time_zone,ansi", [("Asia/Tokyo", "false"), ("America/Los_Angeles", "true")])
+def test_forecast_ignores_session_zone_and_ansi_mode(spark, sf0001, time_zone, ansi):
+    saved = {key: spark.conf.get(key) for key in ("spark.sql.session.timeZone", "spark.sql.ansi.enabled")}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", time_zone)
+        spark.conf.set("spark.sql.ansi.enabled", ansi)
+        assert_same_rows(jobs.demand_forecast(spark, sf0001, work_dir=None), sql.FINAL_FORECAST_SQL, sf0001)
+        assert_same_rows(jobs.keyword_monthly(spark, sf0001), sql.KEYWORD_MONTHLY_VOLUME_SQL, sf0001)
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
