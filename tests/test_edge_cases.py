@@ -16,6 +16,7 @@ from demandcast.sources.views import named_view
 
 
 def test_field_splitting_drops_trailing_empties(spark):
+    # Made-up lines, malformed on purpose.
     texts = ["a\tb\tc", "a\tb\tc\t", "a\tb", "a\tb\t", "a\tb\tc\td", "a\t\tc", "", "\t\t"]
     df = lines(spark, texts)
     kept = delimited.delimited_scan(df, ["x", "y", "z"]).orderBy("line_no").collect()
@@ -30,6 +31,7 @@ def test_trim_removes_only_low_characters(spark):
 
 
 def test_quarantine_reasons(spark):
+    # Made-up feed lines; all but the first three are corrupted on purpose.
     good = "1\t7\tkw\t2015-06-01 13:00:00.0\t5\tc\tm"
     texts = [
         good,
@@ -173,6 +175,7 @@ def test_rounding_is_half_up_on_shortest_form(spark):
 
 
 def test_audit_time_parsing_rejects_impossible_dates(spark):
+    # Made-up audit times, some impossible on purpose.
     rows = [
         (1, 1, "k", None, 1, "2015-06-01 13:00:00.0", "2015-02-30 00:00:00"),
         (2, 1, "k", None, 1, "2015-13-01 00:00:00", "null"),
