@@ -31,7 +31,7 @@ def test_trim_removes_only_low_characters(spark):
 
 
 def test_quarantine_reasons(spark):
-    # Made-up feed lines; all but the first three are corrupted on purpose.
+    # Made-up feed lines; most are corrupted on purpose.
     good = "1\t7\tkw\t2015-06-01 13:00:00.0\t5\tc\tm"
     texts = [
         good,

@@ -128,3 +128,38 @@ def test_backtest_matches_plain_loop(spark, sf001):
     for segment, (mae, mape) in expected.items():
         assert got[segment][0] == mae
         assert (got[segment][1] is None and mape is None) or abs(got[segment][1] - mape) < 1e-12
+
+
+def _split_like_loader(line: str) -> list[str]:
+    """Split at tabs and drop empty pieces at the end; an empty line is one empty field."""
+    if line == "":
+        return [""]
+    pieces = line.split("\t")
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return pieces
+
+
+def _trim_low(text: str) -> str:
+    return text.strip("".join(chr(c) for c in range(0x21)))
+
+
+line_text = st.text(alphabet=st.sampled_from(["a", "é", "中", " ", "\t", "\x01", " ", "　", "\r"]), max_size=14)
+
+
+@SLOW
+@given(st.lists(line_text, min_size=1, max_size=30))
+def test_line_splitting_and_trimming_match_plain_python(spark, texts):
+    from builders import lines
+    from demandcast.sources import delimited
+
+    df = lines(spark, texts)
+    profile = {r.field_count: r.lines for r in delimited.field_count_profile(df).collect()}
+    assert profile == dict(Counter(len(_split_like_loader(t)) for t in texts))
+    scanned = {r.line_no: (r.x, r.y, r.z) for r in delimited.delimited_scan(df, ["x", "y", "z"]).collect()}
+    expected = {
+        i + 1: tuple(_trim_low(p) for p in _split_like_loader(t))
+        for i, t in enumerate(texts)
+        if len(_split_like_loader(t)) == 3
+    }
+    assert scanned == expected
