@@ -68,3 +68,12 @@ def test_ordered_export_is_one_file_in_order(spark, sf0001):
     assert [r.row_no for r in rows] == list(range(1, len(rows) + 1))
     keys = [(r.segment.encode("utf-8"), r.month) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_command_line_runs_the_nightly_job(spark, sf0001, capsys):
+    from demandcast.__main__ import main
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    main(["nightly", "--source", sf0001, "--out", out])
+    assert capsys.readouterr().out.strip().startswith("nightly: ")
+    assert spark.read.parquet(f"{out}/published/demand_forecast").count() > 0

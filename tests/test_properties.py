@@ -163,3 +163,35 @@ def test_line_splitting_and_trimming_match_plain_python(spark, texts):
         if len(_split_like_loader(t)) == 3
     }
     assert scanned == expected
+
+
+cell_rows = st.lists(
+    st.tuples(
+        st.sampled_from(["0001", "0002", "0003"]),
+        st.sampled_from(["info", "address"]),
+        st.sampled_from(["a", "b"]),
+        st.integers(0, 5).map(lambda d: f"2015-01-0{d + 1}"),
+        st.integers(1, 40),
+    ),
+    max_size=20,
+)
+
+
+@SLOW
+@given(cell_rows, cell_rows, st.integers(1, 4))
+def test_cell_upsert_ignores_batch_split_and_repeats(spark, stored_rows, put_rows, batches):
+    from builders import cells
+    from demandcast.operators import cells as cell_ops
+
+    # Made-up cells; the value is derived from the sequence number so that equal seq means equal row.
+    def table(rows):
+        return cells(spark, [(k, f, q, t, s, f"v{s}") for k, f, q, t, s in rows])
+
+    stored, puts = table(stored_rows), table(put_rows)
+    at_once = cell_ops.cell_upsert(stored, puts)
+    stepwise = stored
+    for part in range(batches):
+        chunk = table([r for i, r in enumerate(put_rows) if i % batches == part])
+        stepwise = cell_ops.cell_upsert(stepwise, chunk)
+    assert _counter(stepwise) == _counter(at_once)
+    assert _counter(cell_ops.cell_upsert(at_once, puts)) == _counter(at_once)
