@@ -20,14 +20,14 @@ from demandcast.sinks.tables import replace_slice
 MEMBER_LOOKUP_COLUMNS = [("address", "province"), ("info", "birthday")]
 
 
-def _snapshot(df, spark: SparkSession, snapshot: str, out_dir=None):
-    return replace_slice(df, f"{job_dir(spark, 'member_cells', out_dir)}", {"snapshot": snapshot})
+def _snapshot(df, spark: SparkSession, source_dir: str, snapshot: str, out_dir=None):
+    return replace_slice(df, job_dir(spark, "member_cells", out_dir, source_dir), {"snapshot": snapshot})
 
 
 def cell_upsert(spark: SparkSession, source_dir: str, snapshot: str = "puts_applied", out_dir=None):
     """Apply the batch of puts; write the updated table as a new snapshot."""
     updated = cells.cell_upsert(read_table(spark, source_dir, "member_cells"), read_table(spark, source_dir, "member_puts"))
-    return _snapshot(updated, spark, snapshot, out_dir)
+    return _snapshot(updated, spark, source_dir, snapshot, out_dir)
 
 
 def cell_get(spark: SparkSession, source_dir: str):
@@ -58,13 +58,13 @@ def cell_qualifiers(spark: SparkSession, source_dir: str, family: str = "address
 def cell_retain_versions(spark: SparkSession, source_dir: str, n: int = 3, out_dir=None):
     """Keep each cell's newest n versions; write the pruned table as a new snapshot."""
     pruned = cells.cell_retain_versions(read_table(spark, source_dir, "member_cells"), n)
-    return _snapshot(pruned, spark, f"newest_{n}_versions", out_dir)
+    return _snapshot(pruned, spark, source_dir, f"newest_{n}_versions", out_dir)
 
 
 def cell_drop_family(spark: SparkSession, source_dir: str, family: str = "contact", out_dir=None):
     """Remove one column family; write the result as a new snapshot."""
     kept = cells.cell_drop_family(read_table(spark, source_dir, "member_cells"), family)
-    return _snapshot(kept, spark, f"without_{family}", out_dir)
+    return _snapshot(kept, spark, source_dir, f"without_{family}", out_dir)
 
 
 def cell_snapshot_as_of(spark: SparkSession, source_dir: str, at: dt.datetime = dt.datetime(2015, 12, 31, 23, 59, 59)):

@@ -63,13 +63,14 @@ class ForecastStages:
     def from_tables(
         cls, spark: SparkSession, source_dir: str, config: ForecastConfig = ForecastConfig(), work_dir=None
     ) -> "ForecastStages":
+        """Stages over the tables in ``source_dir``; written tables default to a folder for that input."""
         return cls(
             read_table(spark, source_dir, "volume_feed_old"),
             read_table(spark, source_dir, "volume_feed_new"),
             read_table(spark, source_dir, "taxonomy"),
             read_table(spark, source_dir, "segment_renames"),
             config,
-            work_dir,
+            job_dir(spark, "forecast", work_dir, source_dir),
         )
 
     # feeds -------------------------------------------------------------
@@ -210,7 +211,7 @@ def stages_for(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS
 def merge_feeds(spark: SparkSession, source_dir: str, snapshot_date: dt.date = DEFAULT_AS_OF, out_dir=None):
     """Merge the imported feeds without exact duplicates; write it as the snapshot's merged table."""
     merged = stages_for(spark, source_dir).merged
-    path = f"{job_dir(spark, 'snapshots', out_dir)}/merged"
+    path = f"{job_dir(spark, 'snapshots', out_dir, source_dir)}/merged"
     return replace_slice(merged, path, {"snapshot_date": snapshot_date})
 
 
@@ -337,7 +338,7 @@ def demand_forecast(
     the final forecast as read back from storage.
     """
     stages = ForecastStages.from_tables(spark, source_dir, ForecastConfig(as_of=as_of), work_dir)
-    root = job_dir(spark, "forecast", work_dir)
+    root = job_dir(spark, "forecast", work_dir, source_dir)
     slice_key = {"as_of": as_of}
     if save_stages:
         for name, table in stages.stage_tables().items():
@@ -354,4 +355,4 @@ def forecast_backtest(spark: SparkSession, source_dir: str, as_of: dt.date = DEF
 def ordered_export(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_dir=None):
     """The final forecast in total (segment, month) order with row numbers, written as one file."""
     final = demand_forecast(spark, source_dir, as_of=as_of)
-    return ordered_single_file(final, ["segment", "month"], f"{job_dir(spark, 'export', out_dir)}/final_forecast")
+    return ordered_single_file(final, ["segment", "month"], f"{job_dir(spark, 'export', out_dir, source_dir)}/final_forecast")

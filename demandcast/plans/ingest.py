@@ -52,7 +52,7 @@ def import_snapshot(
     """
     tables = _source_tables(spark, source_dir, jdbc_url, jdbc_properties)
     tables["volume_feed_old"] = feeds.cut_before(tables["volume_feed_old"], ForecastConfig().import_cut)
-    root = job_dir(spark, "snapshots", out_dir)
+    root = job_dir(spark, "snapshots", out_dir, source_dir)
     return {
         name: replace_slice(table, f"{root}/{name}", {"snapshot_date": snapshot_date})
         for name, table in tables.items()
@@ -87,7 +87,7 @@ def named_view(spark: SparkSession, source_dir: str, view_name: str = "feed_new_
 
 def delimited_sink(spark: SparkSession, source_dir: str, out_dir=None):
     """The new feed written as headerless tab-separated text; the lines as read back."""
-    return write_delimited(read_table(spark, source_dir, "volume_feed_new"), f"{job_dir(spark, 'text_export', out_dir)}/volume_feed_new")
+    return write_delimited(read_table(spark, source_dir, "volume_feed_new"), f"{job_dir(spark, 'text_export', out_dir, source_dir)}/volume_feed_new")
 
 
 def load_feed_lines(lines: DataFrame, path: str, load: str) -> dict[str, DataFrame]:
@@ -104,7 +104,7 @@ def load_feed_lines(lines: DataFrame, path: str, load: str) -> dict[str, DataFra
 
 def feed_lines_quarantine(spark: SparkSession, source_dir: str, load: str = "feed_dump_lines", out_dir=None):
     """Load raw feed lines: typed rows written as valid, bad lines returned with a reason."""
-    path = f"{job_dir(spark, 'feed_lines', out_dir)}/loaded"
+    path = f"{job_dir(spark, 'feed_lines', out_dir, source_dir)}/loaded"
     return load_feed_lines(read_table(spark, source_dir, "feed_dump_lines"), path, load)["quarantine"]
 
 

@@ -46,7 +46,7 @@ def publish_run(
 ) -> DataFrame:
     """Publish one run's result tables, and with ``save_stages`` every stage table."""
     stages = ForecastStages.from_tables(spark, source_dir, ForecastConfig(as_of=utc_date_of(run_ts)))
-    return publish_stages(stages, job_dir(spark, "published", out_dir), run_ts, save_stages)
+    return publish_stages(stages, job_dir(spark, "published", out_dir, source_dir), run_ts, save_stages)
 
 
 def nightly_forecast_run(
@@ -65,7 +65,7 @@ def nightly_forecast_run(
     ``run_ts`` redoes the steps and leaves one copy of this run's outputs.
     """
     as_of = utc_date_of(run_ts)
-    root = job_dir(spark, "nightly", out_dir)
+    root = job_dir(spark, "nightly", out_dir, source_dir)
     copies = import_snapshot(spark, source_dir, as_of, f"{root}/snapshots", jdbc_url, jdbc_properties)
     merged = replace_slice(
         feeds.merge_feeds(copies["volume_feed_old"], copies["volume_feed_new"]),
@@ -111,9 +111,15 @@ def forecast_run_compare(
 
     def final(as_of: dt.date) -> DataFrame:
         stages = ForecastStages(
-            shared.old_feed, shared.new_feed, shared.taxonomy_rows, shared.renames, ForecastConfig(as_of=as_of), monthly=monthly
+            shared.old_feed,
+            shared.new_feed,
+            shared.taxonomy_rows,
+            shared.renames,
+            ForecastConfig(as_of=as_of),
+            work_dir=job_dir(spark, "forecast", None, source_dir),
+            monthly=monthly,
         )
-        return replace_slice(stages.final, f"{job_dir(spark, 'forecast')}/final", {"as_of": as_of})
+        return replace_slice(stages.final, f"{job_dir(spark, 'forecast', None, source_dir)}/final", {"as_of": as_of})
 
     prev = final(prev_as_of).select(
         "segment", "month", F.col("volume").alias("volume_prev"), F.col("flag").alias("flag_prev")

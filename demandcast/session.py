@@ -7,6 +7,8 @@ not place explicitly go under the cluster-wide folder the session names in
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 PACKAGE_FOLDER = "demandcast"
@@ -24,11 +26,20 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Output folder of one job: ``out_dir`` when given, else one under the shared folder."""
+def source_key(source_dir: str) -> str:
+    """Short stable name of an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, source_dir: str | None = None) -> str:
+    """Output folder of one job: ``out_dir`` when given, else one under the shared folder.
+
+    With ``source_dir`` the default folder is kept apart per input folder.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/{PACKAGE_FOLDER}/{job}"
+    folder = f"{shared_dir(spark)}/{PACKAGE_FOLDER}/{job}"
+    return f"{folder}/{source_key(source_dir)}" if source_dir else folder
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

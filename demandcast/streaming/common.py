@@ -9,8 +9,6 @@ to it, and a restarted query resumes after the last committed batch.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,10 +29,7 @@ def stream_table(
 
 def stream_state_dir(spark: SparkSession, job: str, source_dir: str, out_dir: str | None = None) -> str:
     """Folder holding a stream's checkpoint and tables: one per job and source."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    source_key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{job_dir(spark, 'streams')}/{job}/{source_key}"
+    return job_dir(spark, f"streams/{job}", out_dir, source_dir)
 
 
 def write_batch(df: DataFrame, path: str, partition_columns: list[str]) -> None:
