@@ -64,13 +64,23 @@ def months_before(day: Column, months: int) -> Column:
     return F.add_months(day, -months)
 
 
-def previous_week_start(day: Column) -> Column:
-    """Monday of the week before the value's week (weeks run Monday to Sunday)."""
-    return F.date_sub(F.trunc(day, "week"), 7)
+def shift_time(ts: Column, amount: int, unit: str) -> Column:
+    """``ts`` moved ``amount`` units back (forward when negative).
+
+    ``unit`` is any of YEAR, QUARTER, MONTH, WEEK, DAY, HOUR, MINUTE, SECOND,
+    MILLISECOND or MICROSECOND; month-based units clamp to the month's end.
+    """
+    return F.timestamp_add(unit.upper(), F.lit(-amount), ts)
+
+
+def previous_week_start(day: Column, weeks: int = 1) -> Column:
+    """Monday of the week ``weeks`` before the value's week (weeks run Monday to Sunday)."""
+    return F.date_sub(F.trunc(day, "week"), 7 * weeks)
 
 
-def previous_month_end(day: Column) -> Column:
-    return F.date_sub(F.trunc(day, "month"), 1)
+def previous_month_end(day: Column, months: int = 1) -> Column:
+    """Last day of the month ``months`` before the value's month."""
+    return F.last_day(F.add_months(F.trunc(day, "month"), -months))
 
 
 def days_in_month(day: Column) -> Column:

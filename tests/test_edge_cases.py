@@ -202,3 +202,22 @@ def test_run_stamp(spark):
     df = spark.createDataFrame([("S",)], "segment string")
     row = calendar.stamp_run_date(df, 1458000000).first()
     assert (row.run_date, row.run_year, row.run_month, row.run_day, row.run_dir) == (dt.date(2016, 3, 15), 2016, 3, 15, "201603/15")
+
+
+def test_generic_time_shifts(spark):
+    from demandcast.functions import dates
+
+    ts = F.lit(dt.datetime(2016, 3, 31, 10, 30)).cast("timestamp_ntz")
+    day = F.lit(dt.date(2015, 12, 6))
+    row = spark.range(1).select(
+        dates.shift_time(ts, 1, "month").alias("month"),
+        dates.shift_time(ts, 90, "minute").alias("minutes"),
+        dates.shift_time(ts, -1, "year").alias("ahead"),
+        dates.previous_week_start(day, 2).alias("two_weeks"),
+        dates.previous_month_end(day, 3).alias("three_months"),
+    ).first()
+    assert row.month == dt.datetime(2016, 2, 29, 10, 30)
+    assert row.minutes == dt.datetime(2016, 3, 31, 9, 0)
+    assert row.ahead == dt.datetime(2017, 3, 31, 10, 30)
+    assert row.two_weeks == dt.date(2015, 11, 16)
+    assert row.three_months == dt.date(2015, 9, 30)
