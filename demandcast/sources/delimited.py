@@ -10,6 +10,7 @@ row-at-a-time Python function: every step is a native column expression.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import parse_datetime_text
@@ -59,6 +60,25 @@ def trim_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def typed_fields(fields: DataFrame, schema: StructType, null_text: str = NULL_TEXT) -> DataFrame:
+    """Text fields (as from :func:`delimited_scan`) converted to ``schema``'s types.
+
+    The text ``null`` becomes null; values that do not convert become null
+    rather than failing the job.  Timestamps use the ``yyyy-MM-dd HH:mm:ss``
+    text form.
+    """
+    columns = []
+    for field in schema.fields:
+        text = F.when(F.col(field.name) != null_text, F.col(field.name))
+        if field.dataType.typeName() == "string":
+            columns.append(text.alias(field.name))
+        elif field.dataType.typeName() in ("timestamp", "timestamp_ntz"):
+            columns.append(parse_datetime_text(text).cast(field.dataType).alias(field.name))
+        else:
+            columns.append(text.try_cast(field.dataType).alias(field.name))
+    return fields.select(*columns)
+
+
 def _integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT_PATTERN), text.try_cast("bigint"))
 

@@ -77,3 +77,26 @@ def test_command_line_runs_the_nightly_job(spark, sf0001, capsys):
     main(["nightly", "--source", sf0001, "--out", out])
     assert capsys.readouterr().out.strip().startswith("nightly: ")
     assert spark.read.parquet(f"{out}/published/demand_forecast").count() > 0
+
+
+def test_tab_separated_round_trip_gives_the_same_forecast(spark, sf001):
+    from demandcast.plans.forecast import ForecastStages
+    from demandcast.sinks.delimited import write_delimited
+    from demandcast.sources.delimited import delimited_scan, read_lines, trim_columns, typed_fields
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    names = ["volume_feed_old", "volume_feed_new", "taxonomy", "segment_renames"]
+    # Loading delimited text trims every field, so compare with trimmed tables.
+    tables = {name: trim_columns(read_table(spark, sf001, name)) for name in names}
+    loaded = {}
+    for name, table in tables.items():
+        write_delimited(table, f"{out}/{name}")
+        fields = delimited_scan(read_lines(spark, f"{out}/{name}"), table.columns, keep=())
+        loaded[name] = typed_fields(fields, table.schema)
+    for name in names:
+        assert loaded[name].exceptAll(tables[name]).count() == 0
+        assert tables[name].exceptAll(loaded[name]).count() == 0
+    from_text = ForecastStages(*[loaded[n] for n in names], work_dir=f"{out}/text").final
+    from_parquet = ForecastStages(*[tables[n] for n in names], work_dir=f"{out}/parquet").final
+    assert from_text.count() == from_parquet.count() > 0
+    assert from_text.exceptAll(from_parquet).count() == 0
