@@ -86,6 +86,7 @@ def test_rename_collapses_to_max_and_sharing_is_monthly(spark, scratch_dir):
         (4, 21, "kw", "2015-06-03", 5),
     ]
     stages = _stages(spark, scratch_dir, tree, rows, [("A1", "A"), ("A2", "A")])
+    assert {r.keyword for r in stages.tagged.collect()} == {"kw"}
     flags = {(r.segment, r.month.month): (r.volume, r.shared) for r in stages.flagged.collect()}
     assert flags == {("A", 5): (30, True), ("B", 5): (7, True), ("A", 6): (5, False)}
 
