@@ -35,8 +35,8 @@ def segment_keyword_max(tagged: DataFrame) -> DataFrame:
     """One row per (segment, keyword, month) holding the largest volume.
 
     Rows are hash-partitioned by (keyword, month) once; the aggregate here and
-    the per-(keyword, month) windows downstream reuse that partitioning
-    instead of shuffling again.  Tagged rows are already monthly sums, so no
+    the multiplicity window that follows reuse that partitioning instead of
+    shuffling again.  Tagged rows are already monthly sums, so no
     (keyword, month) group is large, however hot the raw keyword is.
     """
     return (
@@ -76,7 +76,7 @@ def attach_weights(shared: DataFrame, weights: DataFrame, segment_bound: int | N
 
     ``weights`` has one row per segment, so at most ``segment_bound`` rows
     when the segments have been counted; it is broadcast once its size is
-    proven, which keeps ``shared`` in its (keyword, month) partitioning.
+    proven, so ``shared`` is not shuffled by segment.
     """
     return join_small(shared, weights, "segment", "inner", row_bound=segment_bound).select(
         "segment", "keyword", "month", "volume", "weight"
