@@ -13,6 +13,7 @@ from demandcast.config import ForecastConfig
 from demandcast.functions.dates import month_start, parse_datetime_text
 from demandcast.functions.numeric import ratio
 from demandcast.operators.feeds import FEED_COLUMNS
+from demandcast.operators.joins import join_small
 
 
 def _sum_or_zero(column) -> F.Column:
@@ -267,3 +268,38 @@ def subsegment_share_of_segment(rollup: DataFrame) -> DataFrame:
     """Each subsegment's share of its segment's tagged volume in the month; null when that total is 0."""
     total = F.sum("volume").over(Window.partitionBy("segment", "month"))
     return rollup.select("segment", "subsegment", "month", "volume", ratio(F.col("volume"), total).alias("share"))
+
+
+def keyword_capture_gaps(monthly: DataFrame) -> DataFrame:
+    """Months without any capture strictly between a keyword spelling's first and last captured month.
+
+    Separates real zero demand from holes in the capture: each (keyword id,
+    spelling) is expanded over its own span only, at most one row per
+    calendar month of the window.
+    """
+    key = ["keyword_id", "keyword"]
+    spans = monthly.groupBy(*key).agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
+    calendar = spans.select(*key, F.explode(F.expr("sequence(_first, _last, INTERVAL 1 MONTH)")).alias("month"))
+    return calendar.join(monthly.select(*key, "month"), key + ["month"], "left_anti")
+
+
+def segment_forecast_bands(final: DataFrame, backtest: DataFrame, segment_bound: int | None = None) -> DataFrame:
+    """Forecast rows with a band of plus or minus the segment's backtest error, re-seasonalized.
+
+    ``spread = trunc(mean_abs_error * season_ratio)``; ``lower`` is floored at
+    0.  Segments without a backtest (too short a history) get null bounds, as
+    does a null segment name, which like every segment join here matches
+    nothing.  The backtest has one row per segment, so ``segment_bound``
+    proves its size.
+    """
+    forecasts = final.where(F.col("flag") == "forecast")
+    errors = backtest.select("segment", "mean_abs_error")
+    joined = join_small(forecasts, errors, "segment", "left", row_bound=segment_bound)
+    spread = (F.col("mean_abs_error") * F.col("season_ratio")).try_cast("bigint")
+    return joined.select(
+        "segment",
+        "month",
+        "volume",
+        F.when(spread.isNotNull(), F.greatest(F.col("volume") - spread, F.lit(0).cast("bigint"))).alias("lower"),
+        (F.col("volume") + spread).alias("upper"),
+    )

@@ -181,7 +181,7 @@ FINAL_FORECAST_SQL = FORECAST_CTES + "SELECT * FROM final"
 ORDERED_FINAL_FORECAST_SQL = FORECAST_CTES + """
 SELECT *, row_number() OVER (ORDER BY segment COLLATE "C", month) AS row_no FROM final
 """
-BACKTEST_ERRORS_SQL = FORECAST_CTES + """
+_BACKTEST_CTES = """
 , numbered AS (
     SELECT segment, month, trend,
            row_number() OVER (PARTITION BY segment ORDER BY month DESC) AS position,
@@ -206,6 +206,9 @@ held_forecasts AS (
 held_actuals AS (
     SELECT segment, 7 - position AS step, trend AS actual FROM numbered WHERE n >= 7 AND position <= 6
 )
+"""
+
+_BACKTEST_SELECT = """
 SELECT f.segment,
        avg(CAST(abs(f.forecast - a.actual) AS DOUBLE)) AS mean_abs_error,
        avg(CASE WHEN a.actual <> 0 THEN CAST(abs(f.forecast - a.actual) AS DOUBLE) / abs(a.actual) END)
@@ -213,3 +216,14 @@ SELECT f.segment,
 FROM held_forecasts f JOIN held_actuals a ON f.segment IS NOT DISTINCT FROM a.segment AND f.step = a.step
 GROUP BY f.segment
 """
+
+BACKTEST_ERRORS_SQL = FORECAST_CTES + _BACKTEST_CTES + _BACKTEST_SELECT
+
+FORECAST_BANDS_SQL = FORECAST_CTES + _BACKTEST_CTES + ", backtest AS (" + _BACKTEST_SELECT + """)
+SELECT f.segment, f.month, f.volume,
+       CASE WHEN b.mean_abs_error IS NOT NULL
+            THEN greatest(f.volume - CAST(trunc(b.mean_abs_error * f.season_ratio) AS BIGINT), 0) END AS lower,
+       f.volume + CAST(trunc(b.mean_abs_error * f.season_ratio) AS BIGINT) AS upper
+FROM final f LEFT JOIN backtest b ON f.segment = b.segment
+WHERE f.flag = 'forecast'
+"""

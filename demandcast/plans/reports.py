@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 
 from demandcast.config import DEFAULT_AS_OF
-from demandcast.operators import feeds, reports
+from demandcast.operators import feeds, forecast, reports
 from demandcast.plans.forecast import stages_for
 from demandcast.session import read_table
 
@@ -104,3 +104,15 @@ def segment_seasonality_strength(spark: SparkSession, source_dir: str, as_of: dt
 def subsegment_share_of_segment(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Each subsegment's share of its segment's tagged keyword volume per month."""
     return reports.subsegment_share_of_segment(reports.subsegment_monthly(stages_for(spark, source_dir, as_of).tagged))
+
+
+def keyword_capture_gaps(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
+    """Months missing inside each keyword spelling's captured span."""
+    return reports.keyword_capture_gaps(stages_for(spark, source_dir, as_of).keyword_monthly)
+
+
+def segment_forecast_bands(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
+    """Forecast volumes with a band from each segment's backtest error."""
+    stages = stages_for(spark, source_dir, as_of)
+    backtest = forecast.forecast_backtest(stages.trend, stages.config.window, stages.config.horizon)
+    return reports.segment_forecast_bands(stages.final, backtest, stages.segment_bound)

@@ -170,3 +170,17 @@ SELECT segment, subsegment, month, volume,
             ELSE CAST(volume AS DOUBLE) / sum(volume) OVER (PARTITION BY segment, month) END AS share
 FROM rollup
 """
+
+KEYWORD_CAPTURE_GAPS_SQL = FORECAST_CTES + """
+, spans AS (
+    SELECT keyword_id, keyword, min(month) AS first_month, max(month) AS last_month
+    FROM keyword_monthly GROUP BY ALL
+)
+SELECT s.keyword_id, s.keyword, CAST(m.month AS DATE) AS month
+FROM spans s, LATERAL (SELECT unnest(generate_series(CAST(s.first_month AS TIMESTAMP),
+                                                      CAST(s.last_month AS TIMESTAMP), INTERVAL 1 MONTH)) AS month) m
+WHERE NOT EXISTS (
+    SELECT 1 FROM keyword_monthly k
+    WHERE k.keyword_id = s.keyword_id AND k.keyword = s.keyword AND k.month = CAST(m.month AS DATE)
+)
+"""

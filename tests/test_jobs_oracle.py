@@ -6,6 +6,7 @@ import pytest
 
 from demandcast.plans import calendar as calendar_jobs
 from demandcast.plans import calendar_sql
+from demandcast.plans import forecast_sql
 from demandcast.plans import cells as cell_jobs
 from demandcast.plans import cells_sql
 from demandcast.plans import ingest as ingest_jobs
@@ -60,6 +61,8 @@ JOBS = [
     (report_jobs.subsegment_monthly, reports_sql.SUBSEGMENT_MONTHLY_SQL),
     (report_jobs.segment_seasonality_strength, reports_sql.SEASONALITY_STRENGTH_SQL),
     (report_jobs.subsegment_share_of_segment, reports_sql.SUBSEGMENT_SHARE_SQL),
+    (report_jobs.keyword_capture_gaps, reports_sql.KEYWORD_CAPTURE_GAPS_SQL),
+    (report_jobs.segment_forecast_bands, forecast_sql.FORECAST_BANDS_SQL),
 ]
 
 
