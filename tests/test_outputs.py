@@ -100,3 +100,16 @@ def test_tab_separated_round_trip_gives_the_same_forecast(spark, sf001):
     from_parquet = ForecastStages(*[tables[n] for n in names], work_dir=f"{out}/parquet").final
     assert from_text.count() == from_parquet.count() > 0
     assert from_text.exceptAll(from_parquet).count() == 0
+
+
+def test_nightly_run_fails_loudly_and_publishes_nothing(spark, sf0001):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ["volume_feed_old", "volume_feed_new", "taxonomy"]:
+        read_table(spark, sf0001, name).write.parquet(f"{source}/{name}.parquet")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(AnalysisException):
+        run_jobs.nightly_forecast_run(spark, source, out_dir=out)
+    assert not os.path.exists(f"{out}/published")
