@@ -30,9 +30,10 @@ def join_small(
 
     ``row_bound`` is an upper bound on ``small``'s rows that the caller has
     already established (for example one row per segment, with the segments
-    counted); without it, or when it is too loose, the rows are counted here.  Beyond ``max_rows`` the
-    join is left to the planner (a shuffled join, which adaptive execution
-    may still turn into a broadcast at run time).
+    counted); without it, or when it is too loose, the rows are counted
+    here.  Beyond ``max_rows`` the join is left to the planner (a shuffled
+    join, which adaptive execution may still turn into a broadcast at run
+    time).
     """
     proven = row_bound is not None and row_bound <= max_rows
     if proven or fits_broadcast(small, max_rows):
