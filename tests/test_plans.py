@@ -79,3 +79,19 @@ def test_version_limits_cut_before_the_shuffle(spark, sf001):
 def test_newest_versions_combine_map_side(spark, sf001):
     plan = plan_text(cells.newest_versions(read_table(spark, sf001, "member_cells")))
     assert "partial_max" in plan
+
+
+def test_broadcast_only_behind_a_size_check(spark):
+    from demandcast.operators.joins import join_small
+
+    large = spark.range(1000).withColumnRenamed("id", "k")
+    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, v string")
+    saved = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert "BroadcastHashJoin" in plan_text(join_small(large, small, "k"))
+        assert "BroadcastHashJoin" not in plan_text(join_small(large, small, "k", max_rows=2))
+        assert "BroadcastHashJoin" in plan_text(join_small(large, small, "k", max_rows=2, row_bound=2))
+        assert "BroadcastHashJoin" in plan_text(join_small(large, small, "k", max_rows=5, row_bound=10))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", saved)
