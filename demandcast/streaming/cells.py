@@ -53,9 +53,18 @@ class CellLog:
     def has_batch(self, batch_id: int) -> bool:
         return self.log().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def apply(self, puts: DataFrame, batch_id: int) -> None:
+    def apply(self, puts: DataFrame, batch_id: int, first: bool = False) -> None:
+        """Log a batch's newest versions and rewrite the buckets it touches.
+
+        With ``first`` the log is empty before this batch, so its own newest
+        versions are the current table of those buckets.
+        """
         reduced = newest_versions(puts.select(*CELL_COLUMNS)).withColumn("bucket", _bucket(self.buckets))
         write_batch(reduced.withColumn("batch_id", F.lit(batch_id).cast("long")), self.log_path, ["bucket", "batch_id"])
+        if first:
+            logged = self.log().where(F.col("batch_id") == batch_id).select(*CELL_COLUMNS, "bucket")
+            write_batch(logged, self.current_path, ["bucket"])
+            return
         touched = [row[0] for row in reduced.select("bucket").distinct().collect()]
         if not touched:
             return
@@ -76,7 +85,7 @@ def stream_cell_upsert(
     state_dir = stream_state_dir(spark, "cell_upsert", source_dir, out_dir)
     log = CellLog(spark, state_dir, cells.schema, buckets)
     if not log.has_batch(BASE_BATCH):
-        log.apply(cells, BASE_BATCH)
+        log.apply(cells, BASE_BATCH, first=True)
     incoming = stream_table(spark, source_dir, "member_puts", cells.schema, max_files_per_trigger)
     run_to_completion(incoming.writeStream.foreachBatch(lambda batch, batch_id: log.apply(batch, batch_id)), f"{state_dir}/checkpoint")
     return log.current()

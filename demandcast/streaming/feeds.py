@@ -54,20 +54,25 @@ class DistinctRowLog:
     def has_batch(self, batch_id: int) -> bool:
         return self.rows().where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int, first: bool = False) -> DataFrame:
         """Store the rows of ``rows`` not stored by an earlier batch; return the rows stored now.
 
         Only the month partitions the batch touches are read back, found
         from the batch's distinct months (at most one per calendar month).
+        With ``first`` no earlier batch exists, so nothing is read back.
         """
         keyed = rows.select(*FEED_COLUMNS).distinct().withColumn("observed_month", month_key())
+        stamp = F.lit(batch_id).cast("long")
+        if first:
+            write_batch(keyed.withColumn("batch_id", stamp), self.path, LOG_PARTITIONS)
+            return self.rows().where(F.col("batch_id") == batch_id).select(*FEED_COLUMNS)
         months = [row[0] for row in keyed.select("observed_month").distinct().collect()]
         wanted = F.col("observed_month").isin([m for m in months if m is not None])
         if None in months:
             wanted = wanted | F.col("observed_month").isNull()
         earlier = self.rows().where(wanted & (F.col("batch_id") < batch_id))
         fresh = keyed.join(earlier, null_safe_match(keyed, earlier, FEED_COLUMNS + ["observed_month"]), "left_anti")
-        write_batch(fresh.withColumn("batch_id", F.lit(batch_id).cast("long")), self.path, LOG_PARTITIONS)
+        write_batch(fresh.withColumn("batch_id", stamp), self.path, LOG_PARTITIONS)
         stored = self.rows().where(wanted & (F.col("batch_id") == batch_id))
         return stored.select(*FEED_COLUMNS)
 
@@ -86,7 +91,7 @@ def stream_merge_into(
     """
     log = DistinctRowLog(spark, f"{state_dir}/merged", start_rows.schema)
     if not log.has_batch(BASE_BATCH):
-        log.append(start_rows, BASE_BATCH)
+        log.append(start_rows, BASE_BATCH, first=True)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
