@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_AS_OF, ForecastConfig
 from demandcast.operators import allocation, feeds, forecast, seasonality, taxonomy
-from demandcast.session import job_dir, read_table
+from demandcast.session import checkpointed, job_dir, read_table
 from demandcast.sinks.export import ordered_single_file
 from demandcast.sinks.tables import replace_slice, write_partition
 
@@ -121,7 +121,7 @@ class ForecastStages:
     @cached_property
     def counted(self) -> DataFrame:
         """Keyword multiplicity, checkpointed: every later stage branches from it."""
-        return allocation.keyword_multiplicity(self.collapsed).checkpoint(eager=True)
+        return checkpointed(allocation.keyword_multiplicity(self.collapsed))
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -154,7 +154,7 @@ class ForecastStages:
     @cached_property
     def series(self) -> DataFrame:
         """Segment series, checkpointed: tiny, and read by the index, the trend and the final join."""
-        return allocation.segment_monthly(self.recombined).checkpoint(eager=True)
+        return checkpointed(allocation.segment_monthly(self.recombined))
 
     # seasonality and forecast -----------------------------------------
     @cached_property

@@ -12,7 +12,7 @@ from demandcast.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, ForecastConfig, utc
 from demandcast.operators import feeds
 from demandcast.plans.forecast import ForecastStages
 from demandcast.plans.ingest import import_snapshot
-from demandcast.session import job_dir, read_table
+from demandcast.session import checkpointed, job_dir, read_table
 from demandcast.sinks.tables import read_partition, replace_slice, write_partition
 
 
@@ -107,7 +107,7 @@ def forecast_run_compare(
     first, last = sorted([prev_as_of, curr_as_of])
     span = ForecastConfig(as_of=last, history_months=ForecastConfig().history_months + _months_between(first, last))
     shared = ForecastStages.from_tables(spark, source_dir, span)
-    monthly = shared.keyword_monthly.checkpoint(eager=True)
+    monthly = checkpointed(shared.keyword_monthly)
 
     def final(as_of: dt.date) -> DataFrame:
         stages = ForecastStages(

@@ -45,3 +45,15 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None = None, source_di
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one Parquet table stored as ``<source_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and saved to the shared checkpoint folder, lineage cut.
+
+    Uses the session's ``spark.checkpoint.dir`` also when it was set after
+    the Spark context started.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
