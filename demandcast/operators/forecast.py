@@ -1,10 +1,11 @@
 """Trend forecasting by a recursive trailing mean.
 
-Each step appends ``sum(last k values) div k`` to a segment's trend series,
-with ``k = min(window, values so far)``; earlier forecasts count as values.
+Each step appends ``sum(last k values) div k`` to a series, with
+``k = min(window, values so far)``; earlier forecasts count as values.
 Only the last ``window`` observed points can influence the result, so every
-segment is cut to at most that many rows before anything is grouped, and
-the recurrence runs as one array fold per segment.
+series is cut to at most that many rows before anything is grouped, and
+the recurrence runs as one array fold per series.  A series is identified
+by ``keys`` (by default the segment) and ordered by ``month``.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ from pyspark.sql import functions as F
 from demandcast.functions.numeric import integer_div
 
 
-def last_n_months(trend: DataFrame, n: int = 12) -> DataFrame:
-    """Each segment's latest ``n`` observed rows, ties kept (rank, not row number).
+SEGMENT = ("segment",)
 
-    The rank filter lets the optimizer cut every segment to ``n`` rows per
+
+def last_n_months(trend: DataFrame, n: int = 12, keys: tuple[str, ...] = SEGMENT) -> DataFrame:
+    """Each series' latest ``n`` observed rows, ties kept (rank, not row number).
+
+    The rank filter lets the optimizer cut every series to ``n`` rows per
     task before the shuffle.
     """
-    rank = F.rank().over(Window.partitionBy("segment").orderBy(F.col("month").desc()))
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.col("month").desc()))
     return trend.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
 
@@ -52,24 +56,28 @@ def recursive_means(history: str, window: int, horizon: int) -> F.Column:
     return F.expr(f"slice({folded}, size(`{history}`) + 1, {horizon})")
 
 
-def _histories(trend: DataFrame, window: int) -> DataFrame:
-    recent = last_n_months(trend, window)
-    return recent.groupBy("segment").agg(
+def _histories(trend: DataFrame, window: int, keys: tuple[str, ...], value: str) -> DataFrame:
+    recent = last_n_months(trend, window, keys)
+    return recent.groupBy(*keys).agg(
         F.max("month").alias("_last"),
-        F.transform(F.array_sort(F.collect_list(F.struct("month", "trend"))), lambda p: p["trend"]).alias(
-            "_history"
-        ),
+        F.transform(F.array_sort(F.collect_list(F.struct("month", value))), lambda p: p[value]).alias("_history"),
     )
 
 
-def forecast_recursive(trend: DataFrame, window: int = 12, horizon: int = 6) -> DataFrame:
-    """``horizon`` forecast rows per segment, dated after the segment's own last month."""
-    histories = _histories(trend, window).withColumn("_forecasts", recursive_means("_history", window, horizon))
-    steps = histories.select("segment", "_last", F.posexplode("_forecasts").alias("_pos", "trend"))
+def forecast_recursive(
+    trend: DataFrame, window: int = 12, horizon: int = 6, keys: tuple[str, ...] = SEGMENT, value: str = "trend"
+) -> DataFrame:
+    """``horizon`` forecast rows per series, dated after the series' own last month.
+
+    ``value`` names the bigint column to extend; the output keeps that name.
+    """
+    histories = _histories(trend, window, keys, value)
+    histories = histories.withColumn("_forecasts", recursive_means("_history", window, horizon))
+    steps = histories.select(*keys, "_last", F.posexplode("_forecasts").alias("_pos", value))
     return steps.select(
-        "segment",
+        *keys,
         F.add_months("_last", F.col("_pos") + 1).alias("month"),
-        "trend",
+        value,
         F.lit("forecast").alias("flag"),
     )
 

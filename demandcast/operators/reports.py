@@ -13,6 +13,7 @@ from demandcast.config import ForecastConfig
 from demandcast.functions.dates import month_start, parse_datetime_text
 from demandcast.functions.numeric import ratio
 from demandcast.operators.feeds import FEED_COLUMNS
+from demandcast.operators.forecast import forecast_recursive
 from demandcast.operators.joins import join_small
 
 
@@ -303,3 +304,19 @@ def segment_forecast_bands(final: DataFrame, backtest: DataFrame, segment_bound:
         F.when(spread.isNotNull(), F.greatest(F.col("volume") - spread, F.lit(0).cast("bigint"))).alias("lower"),
         (F.col("volume") + spread).alias("upper"),
     )
+
+
+def keyword_forecast(
+    recombined: DataFrame, window: int = 12, horizon: int = 6, min_months: int = 12
+) -> DataFrame:
+    """Recursive-mean forecast of each segment's keyword volume, for keywords observed in at
+    least ``min_months`` months.
+
+    Uses the allocated keyword volumes as they are (no seasonal index at
+    keyword level).  Each (segment, keyword) series is cut to its last
+    ``window`` months before grouping, so the work per keyword is bounded.
+    """
+    key = ["segment", "keyword"]
+    counted = recombined.withColumn("_months", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    eligible = counted.where(F.col("_months") >= min_months).drop("_months")
+    return forecast_recursive(eligible, window, horizon, keys=tuple(key), value="volume")

@@ -116,3 +116,8 @@ def segment_forecast_bands(spark: SparkSession, source_dir: str, as_of: dt.date
     stages = stages_for(spark, source_dir, as_of)
     backtest = forecast.forecast_backtest(stages.trend, stages.config.window, stages.config.horizon)
     return reports.segment_forecast_bands(stages.final, backtest, stages.segment_bound)
+
+
+def keyword_forecast(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
+    """Six-month recursive-mean forecast of allocated volume per segment keyword."""
+    return reports.keyword_forecast(stages_for(spark, source_dir, as_of).recombined)

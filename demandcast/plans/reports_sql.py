@@ -184,3 +184,30 @@ WHERE NOT EXISTS (
     WHERE k.keyword_id = s.keyword_id AND k.keyword = s.keyword AND k.month = CAST(m.month AS DATE)
 )
 """
+
+KEYWORD_FORECAST_SQL = FORECAST_CTES + """
+, keyword_series AS (
+    SELECT segment, keyword, month, volume,
+           count(*) OVER (PARTITION BY segment, keyword) AS months,
+           rank() OVER (PARTITION BY segment, keyword ORDER BY month DESC) AS position
+    FROM recombined
+),
+keyword_histories AS (
+    SELECT segment, keyword, max(month) AS last_month, list(volume ORDER BY month) AS xs
+    FROM keyword_series WHERE months >= 12 AND position <= 12 GROUP BY segment, keyword
+),
+keyword_steps AS (
+    SELECT * FROM (WITH RECURSIVE steps(segment, keyword, last_month, xs, step) AS (
+        SELECT segment, keyword, last_month, xs, 0 FROM keyword_histories
+        UNION ALL
+        SELECT segment, keyword, last_month,
+               list_append(xs, CAST(CAST(list_sum(xs[greatest(len(xs) - 11, 1):]) AS BIGINT)
+                                    // least(len(xs), 12) AS BIGINT)),
+               step + 1
+        FROM steps WHERE step < 6
+    ) SELECT * FROM steps)
+)
+SELECT segment, keyword, CAST(last_month + to_months(step) AS DATE) AS month,
+       xs[len(xs)] AS volume, 'forecast' AS flag
+FROM keyword_steps WHERE step >= 1
+"""

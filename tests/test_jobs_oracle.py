@@ -63,6 +63,7 @@ JOBS = [
     (report_jobs.subsegment_share_of_segment, reports_sql.SUBSEGMENT_SHARE_SQL),
     (report_jobs.keyword_capture_gaps, reports_sql.KEYWORD_CAPTURE_GAPS_SQL),
     (report_jobs.segment_forecast_bands, forecast_sql.FORECAST_BANDS_SQL),
+    (report_jobs.keyword_forecast, reports_sql.KEYWORD_FORECAST_SQL),
 ]
 
 
