@@ -100,7 +100,14 @@ def cell_snapshot_as_of(cells: DataFrame, at: dt.datetime) -> DataFrame:
 
 
 def cell_row_view(cells: DataFrame) -> DataFrame:
-    """Each row as one map from ``family:qualifier`` to the cell's current value."""
-    current = newest_versions(cells)
-    entry = F.struct(F.concat_ws(":", "family", "qualifier").alias("key"), F.col("value").alias("value"))
-    return current.groupBy("row_key").agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+    """Each row as one map from ``family:qualifier`` to the cell's current value.
+
+    Newest versions are taken per map key, so two cells whose names join to
+    the same key (family ``a:b`` with qualifier ``c``, family ``a`` with
+    qualifier ``b:c``) give one entry, the newer one, instead of a
+    duplicate-key error.
+    """
+    key = F.concat_ws(":", "family", "qualifier").alias("key")
+    newest = cells.groupBy("row_key", key).agg(F.max(F.struct("version_ts", "seq", "value")).alias("_v"))
+    entry = F.struct(F.col("key"), F.col("_v.value").alias("value"))
+    return newest.groupBy("row_key").agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))

@@ -222,3 +222,10 @@ def test_generic_time_shifts(spark):
     assert row.ahead == dt.datetime(2017, 3, 31, 10, 30)
     assert row.two_weeks == dt.date(2015, 11, 16)
     assert row.three_months == dt.date(2015, 9, 30)
+
+
+def test_row_view_keys_that_collide_keep_the_newest(spark):
+    # Made-up cells whose family and qualifier join to the same column name.
+    table = cells(spark, [("0001", "a:b", "c", "2015-01-01", 1, "older"), ("0001", "a", "b:c", "2015-02-01", 2, "newer")])
+    row = cell_ops.cell_row_view(table).first()
+    assert row.cells == {"a:b:c": "newer"}
