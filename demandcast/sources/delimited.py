@@ -46,7 +46,7 @@ def delimited_scan(
 ) -> DataFrame:
     """Lines with exactly ``len(names)`` fields, as trimmed text columns named ``names``."""
     parsed = _with_fields(lines, separator).where(F.size("_fields") == len(names))
-    fields = [trim_low(F.col("_fields")[i]).alias(name) for i, name in enumerate(names)]
+    fields = [trim_low(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(names)]
     return parsed.select(*keep, *fields)
 
 
@@ -97,7 +97,8 @@ def classify_feed_lines(lines: DataFrame, separator: str = TAB) -> DataFrame:
     """
     fields = _with_fields(lines, separator)
     count_ok = F.size("_fields") == len(FEED_FIELDS)
-    text = {name: trim_low(F.col("_fields")[i]) for i, name in enumerate(FEED_FIELDS)}
+    # Out-of-range positions read as null, so short lines never raise under ANSI mode.
+    text = {name: trim_low(F.get(F.col("_fields"), i)) for i, name in enumerate(FEED_FIELDS)}
     typed = {
         "id": _integer(text["id"]),
         "keyword_id": _integer(text["keyword_id"]),
