@@ -115,5 +115,5 @@ def forecast_backtest(trend: DataFrame, window: int = 12, holdout: int = 6) -> D
     )
     return errors.groupBy("segment").agg(
         F.avg("_err").alias("mean_abs_error"),
-        F.avg(F.when(F.col("_a") != 0, F.col("_err") / F.abs(F.col("_a")))).alias("mean_abs_pct_error"),
+        F.avg(F.when(F.col("_a") != 0, F.try_divide(F.col("_err"), F.abs(F.col("_a"))))).alias("mean_abs_pct_error"),
     )
