@@ -24,6 +24,9 @@ INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
 
 NULL_TEXT = "null"
 
+# Columns that locate a raw line; a lines table may carry both, one or none.
+LINE_KEYS = ("file", "line_no")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of text files, with the file each came from."""
@@ -116,8 +119,7 @@ def classify_feed_lines(lines: DataFrame, separator: str = TAB) -> DataFrame:
         .when(~date_ok, "bad_date")
     )
     return fields.select(
-        "file",
-        "line_no",
+        *[c for c in LINE_KEYS if c in lines.columns],
         "line",
         reason.alias("reason"),
         *[F.when(count_ok, column).alias(name) for name, column in typed.items()],
@@ -140,5 +142,6 @@ def valid_feed_rows(classified: DataFrame) -> DataFrame:
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
-    """Bad lines with their reason and raw text."""
-    return _rows_where(classified, F.col("reason").isNotNull(), ["file", "line_no", "reason", "line"])
+    """Bad lines with their reason and raw text (and their file and line number when known)."""
+    keys = [c for c in LINE_KEYS if c in classified.columns]
+    return _rows_where(classified, F.col("reason").isNotNull(), [*keys, "reason", "line"])

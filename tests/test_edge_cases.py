@@ -229,3 +229,14 @@ def test_row_view_keys_that_collide_keep_the_newest(spark):
     table = cells(spark, [("0001", "a:b", "c", "2015-01-01", 1, "older"), ("0001", "a", "b:c", "2015-02-01", 2, "newer")])
     row = cell_ops.cell_row_view(table).first()
     assert row.cells == {"a:b:c": "newer"}
+
+
+def test_text_files_load_with_quarantine(spark, scratch_dir):
+    # Made-up export lines; the second is malformed on purpose.
+    folder = f"{scratch_dir}/text_lines"
+    spark.createDataFrame([("1\t7\tkw\t2015-06-01 13:00:00.0\t5\tc\tm",), ("1\t7\tkw",)], "value string").coalesce(1).write.mode("overwrite").text(folder)
+    classified = delimited.classify_feed_lines(delimited.read_lines(spark, folder))
+    assert delimited.valid_feed_rows(classified).count() == 1
+    bad = delimited.quarantined_lines(classified).collect()
+    assert [(r.reason, r.line) for r in bad] == [("field_count", "1\t7\tkw")]
+    assert bad[0].file.endswith(".txt")
