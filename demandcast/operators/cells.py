@@ -72,7 +72,12 @@ def cell_prefix_scan(
 
 
 def cell_qualifiers(cells: DataFrame, family: str) -> DataFrame:
-    """Per row key, the sorted distinct qualifiers it has in ``family`` (empty if none)."""
+    """Per row key, the sorted distinct qualifiers it has in ``family`` (empty if none).
+
+    The set is built map-side, so a row contributes each qualifier once per
+    task however many versions it holds; the list is bounded by the row's
+    width, not by its history.
+    """
     in_family = F.when(F.col("family") == family, F.col("qualifier"))
     return cells.groupBy("row_key").agg(F.array_sort(F.collect_set(in_family)).alias("qualifiers"))
 
@@ -105,7 +110,8 @@ def cell_row_view(cells: DataFrame) -> DataFrame:
     Newest versions are taken per map key, so two cells whose names join to
     the same key (family ``a:b`` with qualifier ``c``, family ``a`` with
     qualifier ``b:c``) give one entry, the newer one, instead of a
-    duplicate-key error.
+    duplicate-key error.  Versions are reduced before the map is built, so a
+    row's map is bounded by its width, not by its history.
     """
     key = F.concat_ws(":", "family", "qualifier").alias("key")
     newest = cells.groupBy("row_key", key).agg(F.max(F.struct("version_ts", "seq", "value")).alias("_v"))
