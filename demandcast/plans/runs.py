@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,10 @@ from demandcast.session import checkpointed, job_dir, read_table
 from demandcast.sinks.tables import read_partition, replace_slice, write_partition
 
 
+# Tables written at the same time when a run is published.
+PUBLISH_CONCURRENCY = 4
+
+
 def publish_stages(stages: ForecastStages, root: str, run_ts: int, save_stages: bool) -> DataFrame:
     """Write the trend and final tables (and optionally every stage table) for one run.
 
@@ -29,11 +34,17 @@ def publish_stages(stages: ForecastStages, root: str, run_ts: int, save_stages:
     tables = {"deseasonalize": stages.trend, "demand_forecast": stages.final}
     if save_stages:
         tables.update(stages.stage_tables())
-    counts = []
-    for name, table in tables.items():
-        write_partition(table, f"{root}/{name}", run_slice)
-        written = read_partition(spark, f"{root}/{name}", run_slice, table.schema)
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows"))
+
+    def publish(name: str) -> DataFrame:
+        write_partition(tables[name], f"{root}/{name}", run_slice)
+        written = read_partition(spark, f"{root}/{name}", run_slice, tables[name].schema)
+        return written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
+
+    # The tables are independent jobs over checkpointed inputs; submitting a
+    # few at once keeps executors busy while each small job starts and commits.
+    # Any failed write re-raises here, before anything is returned.
+    with ThreadPoolExecutor(max_workers=PUBLISH_CONCURRENCY) as pool:
+        counts = list(pool.map(publish, tables))
     return reduce(DataFrame.unionByName, counts)
 
 
