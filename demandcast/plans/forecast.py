@@ -23,6 +23,7 @@ tables from ``source_dir`` and returns one stage as a DataFrame.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -341,8 +342,9 @@ def demand_forecast(
     root = job_dir(spark, "forecast", work_dir, source_dir)
     slice_key = {"as_of": as_of}
     if save_stages:
-        for name, table in stages.stage_tables().items():
-            write_partition(table, f"{root}/stages/{name}", slice_key)
+        tables = stages.stage_tables()
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            list(pool.map(lambda name: write_partition(tables[name], f"{root}/stages/{name}", slice_key), tables))
     return replace_slice(stages.final, f"{root}/final", slice_key)
 
 

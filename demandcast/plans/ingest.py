@@ -9,6 +9,7 @@ back.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +54,13 @@ def import_snapshot(
     tables = _source_tables(spark, source_dir, jdbc_url, jdbc_properties)
     tables["volume_feed_old"] = feeds.cut_before(tables["volume_feed_old"], ForecastConfig().import_cut)
     root = job_dir(spark, "snapshots", out_dir, source_dir)
-    return {
-        name: replace_slice(table, f"{root}/{name}", {"snapshot_date": snapshot_date})
-        for name, table in tables.items()
-    }
+
+    def copy(name: str) -> DataFrame:
+        return replace_slice(tables[name], f"{root}/{name}", {"snapshot_date": snapshot_date})
+
+    # The three copies are independent jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        return dict(zip(tables, pool.map(copy, tables)))
 
 
 def jdbc_snapshot(spark: SparkSession, source_dir: str, snapshot_date: dt.date = DEFAULT_AS_OF, out_dir=None, jdbc_url=None, jdbc_properties=None):
