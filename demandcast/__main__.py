@@ -42,7 +42,9 @@ def main(argv: list[str] | None = None) -> None:
         result = runs.publish_run(spark, args.source, run_ts=args.run_ts, save_stages=args.save_stages, out_dir=args.out)
     else:
         kwargs = {"as_of": args.as_of} if args.as_of else {}
-        result = forecast.demand_forecast(spark, args.source, work_dir=args.out, **kwargs)
+        result = forecast.demand_forecast(
+            spark, args.source, save_stages=args.save_stages, work_dir=args.out, **kwargs
+        )
     print(f"{args.command}: {result.count()} rows")
 
 
