@@ -113,3 +113,12 @@ def test_nightly_run_fails_loudly_and_publishes_nothing(spark, sf0001):
     with pytest.raises(AnalysisException):
         run_jobs.nightly_forecast_run(spark, source, out_dir=out)
     assert not os.path.exists(f"{out}/published")
+
+
+def test_forecast_saves_every_stage_table(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    final = forecast_jobs.demand_forecast(spark, sf0001, save_stages=True, work_dir=out)
+    stages = sorted(os.listdir(f"{out}/stages"))
+    assert len(stages) == 11 and "trend_timeline" in stages and "exclusive_rows" in stages
+    timeline = spark.read.parquet(f"{out}/stages/trend_timeline")
+    assert timeline.count() == final.count()
