@@ -240,3 +240,16 @@ def test_text_files_load_with_quarantine(spark, scratch_dir):
     bad = delimited.quarantined_lines(classified).collect()
     assert [(r.reason, r.line) for r in bad] == [("field_count", "1\t7\tkw")]
     assert bad[0].file.endswith(".txt")
+
+
+def test_generic_select_where_and_order_limit(spark):
+    from demandcast.operators import relational
+
+    df = spark.createDataFrame([(1, 5), (2, 9), (3, 9), (4, 1)], "id long, volume long")
+    picked = relational.select_where(df, ["id", "volume * 2 AS doubled"], "volume > 4").orderBy("id").collect()
+    assert [(r.id, r.doubled) for r in picked] == [(1, 10), (2, 18), (3, 18)]
+    assert relational.select_where(df).count() == 4
+    top = relational.order_limit(df, [F.col("volume").desc(), F.col("id").asc()], 3, "position").collect()
+    assert [(r.id, r.position) for r in top] == [(2, 1), (3, 2), (1, 3)]
+    with pytest.raises(ValueError):
+        relational.order_limit(df, [F.col("id")], None, "position")
