@@ -7,10 +7,23 @@ moving the texts themselves.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.llm import mixing, quality
-from demandcast.session import read_table
+from demandcast.llm import extraction, mixing, quality, token_records, warc
+from demandcast.session import job_dir, read_table
+
+
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A folder for one run's files, under the shared folder that all executors reach."""
+    return f"{job_dir(spark, job)}/{uuid.uuid4().hex}"
+
+
+def default_tokenizer() -> str:
+    """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -23,3 +36,23 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def mixture_shares(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the default mixture takes of every document."""
     return mixing.document_mixture(read_table(spark, source_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return extraction.page_texts(read_table(spark, source_dir, "pages"))
+
+
+def token_record_digests(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Encode all documents in ascending id order, then digest the records read back from the files."""
+    tokenizer_path = tokenizer_path or default_tokenizer()
+    folder = new_folder(spark, "token_records")
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    manifest = token_records.write_records(docs, folder, tokenizer_path)
+    return token_records.record_digests(spark, manifest, folder)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all pages to deduplicated web archives, then list the records read back from them."""
+    folder = new_folder(spark, "web_archives")
+    return warc.archive_records(warc.write_archives(read_table(spark, source_dir, "pages"), folder), folder)
