@@ -19,10 +19,12 @@ import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,8 +35,9 @@ from demandcast.llm.storage import new_file, open_file
 MASK = 0xA282EAD8
 # A space inside a run of white space: only there can a token reach across it.
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-DOCS_AT_ONCE = 500
-PIECES_KEPT = 2_000_000
+DOCS_AT_ONCE = 250
+PIECES_AT_ONCE = 5_000
+PIECES_KEPT = 700_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -102,7 +105,10 @@ class Encoder:
     def _learn(self) -> None:
         """Encode the pieces seen for the first time.  A tuple marks a text's first piece, without a space before."""
         if new := self._pieces.new:
-            found = self._whole([p[0] if isinstance(p, tuple) else f" {p}" for p in new])
+            found = []
+            for low in range(0, len(new), PIECES_AT_ONCE):
+                part = new[low : low + PIECES_AT_ONCE]
+                found += self._whole([p[0] if isinstance(p, tuple) else f" {p}" for p in part])
             self._ids = np.concatenate([self._ids, *found])
             self._ends = np.append(self._ends, self._ends[-1] + np.cumsum([len(ids) for ids in found]))
             self._pieces.new = []
@@ -128,6 +134,12 @@ class Encoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def encoder_for(path: str) -> Encoder:
+    """The worker process's encoder, which keeps what it has learned from one task to the next."""
+    return Encoder(path)
+
+
 MANIFEST = "shard int, n_records long, n_tokens long"
 
 
@@ -146,24 +158,26 @@ def write_records(
     if in_order:
         rows = rows.repartitionByRange("key").sortWithinPartitions("key")
 
-    def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shard, encoder = TaskContext.get().partitionId(), Encoder(tokenizer_path)
+    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, encoder = TaskContext.get().partitionId(), encoder_for(tokenizer_path)
         end = np.array([end_id], encoder.id_type)
         offsets, n_tokens = [0], 0
         with new_file(folder, f"tokens-{shard:05d}.rec") as out:
             for batch in batches:
-                for low in range(0, len(batch), DOCS_AT_ONCE):
-                    part = batch.iloc[low : low + DOCS_AT_ONCE]
-                    for name, ids in zip(part["key"], encoder.encode(part["text"].tolist())):
-                        record = frame(None if pd.isna(name) else int(name), np.concatenate([ids, end]))
+                for low in range(0, batch.num_rows, DOCS_AT_ONCE):
+                    part = batch.slice(low, DOCS_AT_ONCE)
+                    texts = part.column("text").to_pylist()
+                    for name, ids in zip(part.column("key").to_pylist(), encoder.encode(texts)):
+                        record = frame(name, np.concatenate([ids, end]))
                         out.write(record)
                         offsets.append(offsets[-1] + len(record))
                         n_tokens += len(ids) + 1
         with new_file(folder, f"tokens-{shard:05d}.idx") as out:
             out.write(np.array(offsets, "<u8").tobytes())
-        yield pd.DataFrame({"shard": [shard], "n_records": [len(offsets) - 1], "n_tokens": [n_tokens]})
+        summary = {"shard": [shard], "n_records": [len(offsets) - 1], "n_tokens": [n_tokens]}
+        yield pa.RecordBatch.from_pydict(summary, pa.schema({"shard": pa.int32(), "n_records": pa.int64(), "n_tokens": pa.int64()}))
 
-    rows.mapInPandas(write, MANIFEST).write.mode("overwrite").parquet(f"{folder}/manifest")
+    rows.mapInArrow(write, MANIFEST).write.mode("overwrite").parquet(f"{folder}/manifest")
     return docs.sparkSession.read.parquet(f"{folder}/manifest")
 
 
