@@ -15,6 +15,7 @@ checksums from degenerating.
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 import zlib
@@ -37,7 +38,7 @@ MASK = 0xA282EAD8
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 DOCS_AT_ONCE = 250
 PIECES_AT_ONCE = 5_000
-PIECES_KEPT = 700_000
+PIECES_KEPT = 1_200_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -100,7 +101,7 @@ class Encoder:
         self._ends = np.zeros(1, np.int64)
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.id_type) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, self.id_type) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self) -> None:
         """Encode the pieces seen for the first time.  A tuple marks a text's first piece, without a space before."""
@@ -136,7 +137,11 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def encoder_for(path: str) -> Encoder:
-    """The worker process's encoder, which keeps what it has learned from one task to the next."""
+    """The worker process's encoder, which keeps what it has learned from one task to the next.
+
+    It uses one thread: every core already runs a task.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(path)
 
 
