@@ -12,7 +12,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.llm import extraction, mixing, quality, token_records, warc
+from demandcast.llm import (
+    decontamination,
+    extraction,
+    licenses,
+    mixing,
+    quality,
+    similarity_join,
+    token_records,
+    warc,
+)
 from demandcast.session import job_dir, read_table
 
 
@@ -56,3 +65,20 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all pages to deduplicated web archives, then list the records read back from them."""
     folder = new_folder(spark, "web_archives")
     return warc.archive_records(warc.write_archives(read_table(spark, source_dir, "pages"), folder), folder)
+
+
+def license_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    return licenses.scan_licenses(read_table(spark, source_dir, "documents")).drop("matches")
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and the place."""
+    return decontamination.find_leaks(
+        read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark")
+    )
+
+
+def duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return similarity_join.near_duplicates(read_table(spark, source_dir, "documents"))
