@@ -8,9 +8,12 @@ through inverted lists of their rarest shingles, of which linked sets share
 at least one.  The boundary between small and large is where listing subsets
 starts to cost more than scanning lists.
 
-Work stays in proportion to what documents share: exact copies count as one,
-lists with the same members are scanned once, long lists are cut into blocks,
-and each list reports its linked members as a tree instead of all pairs.
+Work stays in proportion to what documents share.  Exact copies count as one,
+and lists with the same members are scanned once.  A scan first compares small
+parity sketches, which bound the similarity from above and rule out nearly all
+chance meetings; only the groups that remain are compared set by set.  Long
+lists and large groups are cut into blocks, and each reports its linked
+members as a tree instead of all pairs.
 """
 
 from __future__ import annotations
@@ -72,8 +75,18 @@ def _each_set(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, n
             yield ids[low : low + len(offsets) - 1], *_sets(data, offsets)
 
 
+def parity_sketch(members: np.ndarray) -> bytes:
+    """One bit for every one or two members: whether an odd number of them fall on it.
+
+    Two sketches differ in at most as many bits as the sets differ in members.
+    """
+    bits = max(64, 1 << int(len(members)).bit_length())
+    odd = np.bincount((members & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def set_summaries(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, sign_a, sign_b``: equal sets have equal sizes and signs."""
+    """``doc_id, n_shingles, sign_a, sign_b, sketch``: equal sets have equal sizes and signs."""
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, hashes, firsts in _each_set(batches):
@@ -81,11 +94,13 @@ def set_summaries(docs: DataFrame) -> DataFrame:
             for salt in (1, 2):
                 sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(salt))))
                 signs.append((sums[firsts[1:]] - sums[firsts[:-1]]).view(np.int64))
+            sketches = pa.array([parity_sketch(hashes[a:b]) for a, b in zip(firsts, firsts[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (ids, np.diff(firsts), *signs)], ["doc_id", "n_shingles", "sign_a", "sign_b"]
+                [*(pa.array(x) for x in (ids, np.diff(firsts), *signs)), sketches],
+                ["doc_id", "n_shingles", "sign_a", "sign_b", "sketch"],
             )
 
-    return docs.mapInArrow(summarize, "doc_id long, n_shingles long, sign_a long, sign_b long")
+    return docs.mapInArrow(summarize, "doc_id long, n_shingles long, sign_a long, sign_b long, sketch binary")
 
 
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -166,35 +181,117 @@ def meeting_keys(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     return docs.mapInArrow(keys, "key long, doc_id long")
 
 
-def linked_members(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links among the given sets, as one edge from each linked member to the smallest id of its component."""
-    sizes = np.array([len(s) for s in sets])
-    tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
-    tokens = tokens[counts > 1]
-    if not len(tokens):
-        return []
-    held = np.zeros((len(sets), -(-len(tokens) // 64) * 64), bool)
-    for n, members in enumerate(sets):
-        at = np.minimum(np.searchsorted(tokens, members), len(tokens) - 1)
-        held[n, at[tokens[at] == members]] = True
-    bits = np.packbits(held, axis=1).view(np.uint64)
-    waiting = np.arange(len(sets))
+def trees(ids: np.ndarray, linked) -> list[tuple[int, int]]:
+    """An edge from each linked id to the smallest of its component; ``linked(one, others)`` flags one's links."""
+    waiting = np.arange(len(ids))
     edges = []
     while len(waiting) > 1:
         component, reached, waiting = [], [waiting[0]], waiting[1:]
         while reached:
             component.append(one := reached.pop())
-            shared = np.bitwise_count(bits[waiting] & bits[one]).sum(axis=1, dtype=np.int64)
-            linked = 100 * shared >= percent * (sizes[waiting] + sizes[one] - shared)
-            reached.extend(waiting[linked])
-            waiting = waiting[~linked]
+            near = linked(one, waiting)
+            reached.extend(waiting[near])
+            waiting = waiting[~near]
         if len(component) > 1:
             least = ids[component].min()
             edges += [(int(i), int(least)) for i in ids[component] if i != least]
     return edges
 
 
-def linked_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def linked_sets(ids: np.ndarray, members: list[bytes], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Trees over the documents whose sets link."""
+    sets = [np.frombuffer(packed, np.uint64) for packed in members]
+    tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
+    tokens = tokens[counts > 1]
+    if not len(tokens):
+        return []
+    bits = np.zeros((len(sets), -(-len(tokens) // 64) * 8), np.uint8)
+    for n, own in enumerate(sets):
+        held = np.zeros(bits.shape[1] * 8, bool)
+        at = np.minimum(np.searchsorted(tokens, own), len(tokens) - 1)
+        held[at[tokens[at] == own]] = True
+        bits[n] = np.packbits(held)
+    bits = bits.view(np.uint64)
+
+    def linked(one: int, others: np.ndarray) -> np.ndarray:
+        shared = np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
+        return 100 * shared >= percent * (sizes[others] + sizes[one] - shared)
+
+    return trees(ids, linked)
+
+
+def possible_links(ids: np.ndarray, sketches: list[bytes], sizes: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Trees over documents whose sketches leave a link possible; no link is missed.
+
+    Sketches of two lengths are compared after folding the longer one, which
+    keeps its meaning.  Linked sets are never more than one length apart.
+    """
+    lengths = np.array([len(sketch) for sketch in sketches])
+    edges = []
+    for length in np.unique(lengths):
+        mine = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        longer = lengths[mine] > length
+        bits = np.empty((len(mine), length), np.uint8)
+        for n, (at, fold) in enumerate(zip(mine, longer)):
+            sketch = np.frombuffer(sketches[at], np.uint8)
+            bits[n] = sketch[:length] ^ sketch[length:] if fold else sketch
+        bits, own = bits.view(np.uint64), sizes[mine]
+
+        def linked(one: int, others: np.ndarray) -> np.ndarray:
+            apart = np.bitwise_count(bits[others] ^ bits[one]).sum(axis=1, dtype=np.int64)
+            total = own[others] + own[one]
+            fits = np.minimum(own[others], own[one]) * 100 >= percent * np.maximum(own[others], own[one])
+            return fits & ((100 + percent) * apart <= (100 - percent) * total) & ~(longer[others] & longer[one])
+
+        edges += trees(ids[mine], linked)
+    return edges
+
+
+def compare_groups(groups: DataFrame, details: DataFrame, find, percent: int) -> DataFrame:
+    """Edges ``a, b`` that ``find`` reports inside each group.
+
+    ``groups`` has ``group, members`` (their number) and ``doc_id``;
+    ``details`` has ``doc_id, detail, n_shingles``.  A group of more than
+    ``BLOCK_MEMBERS`` becomes blocks, and each pair of blocks is compared by
+    itself.
+    """
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
+    placed = (
+        groups.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .select(F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "doc_id")
+    )
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple] = []
+        current = None
+
+        def links() -> pa.RecordBatch:
+            ids, sizes, details = zip(*held)
+            edges = find(np.array(ids), details, np.array(sizes), percent)
+            a, b = zip(*edges) if edges else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+        for batch in batches:
+            for group, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                if group != current:
+                    if len(held) > 1:
+                        yield links()
+                    held, current = [], group
+                held.append(row)
+        if len(held) > 1:
+            yield links()
+
+    return (
+        placed.join(details, "doc_id")
+        .select("group", "doc_id", "n_shingles", "detail")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(compare, "a long, b long")
+    )
+
+
+def linked_documents(docs: DataFrame, summaries: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Edges ``a, b`` that connect exactly the documents which links connect; ``docs`` has no exact copies."""
     by_key = Window.partitionBy("key")
     member = F.xxhash64("doc_id")
@@ -203,52 +300,30 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .select(
             "doc_id",
             F.count(F.lit(1)).over(by_key).alias("members"),
-            F.bit_xor(member).over(by_key).alias("list_a"),
-            F.bit_xor(F.xxhash64(member, F.lit(1))).over(by_key).alias("list_b"),
+            F.bit_xor(member).over(by_key).alias("sign_a"),
+            F.bit_xor(F.xxhash64(member, F.lit(1))).over(by_key).alias("sign_b"),
         )
         .where("members > 1")
         .distinct()
+        .withColumn("group", F.xxhash64("sign_a", "sign_b"))
     )
-    lists = checkpointed(lists)
-    # A long list becomes blocks, and each pair of blocks is compared by itself.
-    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
-    placed = lists.withColumn("own", F.pmod(member, blocks).cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), blocks - 1))
+    sketches = summaries.select("doc_id", "n_shingles", F.col("sketch").alias("detail"))
+    groups = connected_components(compare_groups(lists, sketches, possible_links, percent))
+    groups = checkpointed(
+        groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")).withColumn(
+            "members", F.count(F.lit(1)).over(Window.partitionBy("group"))
+        )
     )
-    group = F.xxhash64("list_a", "list_b", F.least("own", "other"), F.greatest("own", "other"))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, hashes, firsts in _each_set(batches):
-            sets = [hashes[a:b].tobytes() for a, b in zip(firsts, firsts[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sets, pa.binary())], ["doc_id", "members"])
+            sets = pa.array([hashes[a:b].tobytes() for a, b in zip(firsts, firsts[1:])], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.diff(firsts)), sets], ["doc_id", "n_shingles", "detail"])
 
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list[int] = []
-        sets: list[np.ndarray] = []
-        current = None
-        edges: set[tuple[int, int]] = set()
-        for batch in batches:
-            for key, name, members in zip(*(column.to_pylist() for column in batch.columns)):
-                if key != current:
-                    if len(ids) > 1:
-                        edges.update(linked_members(np.array(ids), sets, percent))
-                    ids, sets, current = [], [], key
-                ids.append(name)
-                sets.append(np.frombuffer(members, np.uint64))
-        if len(ids) > 1:
-            edges.update(linked_members(np.array(ids), sets, percent))
-        a, b = zip(*edges) if edges else ((), ())
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    wanted = join_small(docs, lists.select("doc_id").distinct(), "doc_id", "left_semi")
-    return (
-        placed.select(group.alias("group"), "doc_id")
-        .join(wanted.mapInArrow(pack, "doc_id long, members binary"), "doc_id")
-        .select("group", "doc_id", "members")
-        .repartition("group")
-        .sortWithinPartitions("group")
-        .mapInArrow(compare, "a long, b long")
+    sets = join_small(docs, groups.select("doc_id"), "doc_id", "left_semi").mapInArrow(
+        pack, "doc_id long, n_shingles long, detail binary"
     )
+    return compare_groups(groups, sets, linked_sets, percent)
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -269,9 +344,9 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .where("copies > 1")
         .drop("copies")
     )
-    classes = checkpointed(join_small(summaries, repeated, signs, "left").withColumn("first", F.coalesce("first", "doc_id")))
+    classes = checkpointed(join_small(summaries.drop("sketch"), repeated, signs, "left").withColumn("first", F.coalesce("first", "doc_id")))
     copies = classes.where("first != doc_id or n_shingles = 0").select("doc_id")
-    links = linked_documents(join_small(texts, copies, "doc_id", "left_anti"), percent)
+    links = linked_documents(join_small(texts, copies, "doc_id", "left_anti"), summaries, percent)
     components = connected_components(links).withColumnRenamed("node", "first")
     return join_small(classes, components, "first", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")
