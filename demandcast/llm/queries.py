@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandcast.llm import (
     decontamination,
@@ -18,6 +19,7 @@ from demandcast.llm import (
     licenses,
     mixing,
     quality,
+    repeats,
     similarity_join,
     token_records,
     warc,
@@ -82,3 +84,9 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
 def duplicate_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return similarity_join.near_duplicates(read_table(spark, source_dir, "documents"))
+
+
+def repeats_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what remains."""
+    cut = repeats.remove_repeats(read_table(spark, source_dir, "documents"))
+    return cut.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
