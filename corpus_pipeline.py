@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandcast.llm import mixing, quality
+from demandcast.llm import decontamination, mixing, quality, similarity_join, token_records
+from demandcast.llm.queries import default_tokenizer, new_folder
 from demandcast.session import job_dir, read_table
 
 
@@ -18,14 +19,34 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -
     return quality.clean_documents(docs)
 
 
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Keep one document of each group of near-duplicates."""
+    return similarity_join.one_of_each(docs)
+
+
+def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Remove documents that contain an item of the ``benchmark`` table."""
+    return decontamination.without_leaks(docs, read_table(spark, source_dir, "benchmark"))
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source meets its target weight."""
     return mixing.mixed_documents(docs)
 
 
+def write_token_records(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+    """Write the mixture as token records, in its shuffled order; returns what the files hold per record."""
+    folder = new_folder(spark, "corpus_tokens")
+    manifest = token_records.write_records(docs, folder, default_tokenizer(), in_order=False)
+    return token_records.record_digests(spark, manifest, folder)
+
+
 STAGES = [
     ("quality rules", keep_good_documents),
+    ("near duplicates", keep_one_of_each),
+    ("benchmark decontamination", remove_benchmark_leaks),
     ("source mixing", mix_sources),
+    ("token records", write_token_records),
 ]
 
 
