@@ -27,8 +27,9 @@ from demandcast.llm.words import running_sums, span_hashes, text_slices
 from demandcast.session import checkpointed
 
 MIN_BYTES = 100
-PREFIX_BYTES = 32
-BROADCAST_SPANS = 500_000
+PREFIX_BYTES = 44
+# Spans of 16 bytes each, so at most 32 MB.
+BROADCAST_SPANS = 2_000_000
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
