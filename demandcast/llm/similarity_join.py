@@ -68,11 +68,11 @@ def _sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return hashes[new], np.append(0, np.cumsum(np.bincount(rows[new], minlength=n)))
 
 
-def _each_set(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _each_set(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows of ``batches``, some at a time, with the sets of their texts."""
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for low, data, offsets in text_slices(batch.column("text")):
-            yield ids[low : low + len(offsets) - 1], *_sets(data, offsets)
+            yield batch.slice(low, len(offsets) - 1), *_sets(data, offsets)
 
 
 def parity_sketch(members: np.ndarray) -> bytes:
@@ -89,14 +89,14 @@ def set_summaries(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, sign_a, sign_b, sketch``: equal sets have equal sizes and signs."""
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, hashes, firsts in _each_set(batches):
+        for rows, hashes, firsts in _each_set(batches):
             signs = []
             for salt in (1, 2):
                 sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(salt))))
                 signs.append((sums[firsts[1:]] - sums[firsts[:-1]]).view(np.int64))
             sketches = pa.array([parity_sketch(hashes[a:b]) for a, b in zip(firsts, firsts[1:])], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(x) for x in (ids, np.diff(firsts), *signs)), sketches],
+                [rows.column("doc_id"), *(pa.array(x) for x in (np.diff(firsts), *signs)), sketches],
                 ["doc_id", "n_shingles", "sign_a", "sign_b", "sketch"],
             )
 
@@ -156,7 +156,8 @@ def meeting_keys(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, counts = known.value
-        for ids, hashes, firsts in _each_set(batches):
+        for part, hashes, firsts in _each_set(batches):
+            ids = part.column("doc_id").to_numpy(zero_copy_only=False)
             sizes = np.diff(firsts)
             rows = np.repeat(np.arange(len(ids)), sizes)
             # Rarest first: shingles that are not known to be frequent, then by count; ties by hash.
@@ -247,11 +248,11 @@ def possible_links(ids: np.ndarray, sketches: list[bytes], sizes: np.ndarray, pe
     return edges
 
 
-def compare_groups(groups: DataFrame, details: DataFrame, find, percent: int) -> DataFrame:
+def compare_groups(groups: DataFrame, find, percent: int) -> DataFrame:
     """Edges ``a, b`` that ``find`` reports inside each group.
 
-    ``groups`` has ``group, members`` (their number) and ``doc_id``;
-    ``details`` has ``doc_id, detail, n_shingles``.  A group of more than
+    ``groups`` has ``group, members`` (their number), ``doc_id, n_shingles``
+    and ``detail``, a set or its sketch.  A group of more than
     ``BLOCK_MEMBERS`` becomes blocks, and each pair of blocks is compared by
     itself.
     """
@@ -259,7 +260,12 @@ def compare_groups(groups: DataFrame, details: DataFrame, find, percent: int) ->
     placed = (
         groups.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .select(F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "doc_id")
+        .select(
+            F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("group"),
+            "doc_id",
+            "n_shingles",
+            "detail",
+        )
     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,13 +288,7 @@ def compare_groups(groups: DataFrame, details: DataFrame, find, percent: int) ->
         if len(held) > 1:
             yield links()
 
-    return (
-        placed.join(details, "doc_id")
-        .select("group", "doc_id", "n_shingles", "detail")
-        .repartition("group")
-        .sortWithinPartitions("group")
-        .mapInArrow(compare, "a long, b long")
-    )
+    return placed.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a long, b long")
 
 
 def linked_documents(docs: DataFrame, summaries: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -308,7 +308,7 @@ def linked_documents(docs: DataFrame, summaries: DataFrame, percent: int = PERCE
         .withColumn("group", F.xxhash64("sign_a", "sign_b"))
     )
     sketches = summaries.select("doc_id", "n_shingles", F.col("sketch").alias("detail"))
-    groups = connected_components(compare_groups(lists, sketches, possible_links, percent))
+    groups = connected_components(compare_groups(lists.join(sketches, "doc_id"), possible_links, percent))
     groups = checkpointed(
         groups.select(F.col("node").alias("doc_id"), F.col("component").alias("group")).withColumn(
             "members", F.count(F.lit(1)).over(Window.partitionBy("group"))
@@ -316,14 +316,13 @@ def linked_documents(docs: DataFrame, summaries: DataFrame, percent: int = PERCE
     )
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, hashes, firsts in _each_set(batches):
+        for rows, hashes, firsts in _each_set(batches):
             sets = pa.array([hashes[a:b].tobytes() for a, b in zip(firsts, firsts[1:])], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.diff(firsts)), sets], ["doc_id", "n_shingles", "detail"])
+            yield rows.drop_columns("text").append_column("n_shingles", pa.array(np.diff(firsts))).append_column("detail", sets)
 
-    sets = join_small(docs, groups.select("doc_id"), "doc_id", "left_semi").mapInArrow(
-        pack, "doc_id long, n_shingles long, detail binary"
-    )
-    return compare_groups(groups, sets, linked_sets, percent)
+    schema = "doc_id long, group long, members long, n_shingles long, detail binary"
+    sets = join_small(docs, groups, "doc_id").select("doc_id", "group", "members", "text").mapInArrow(pack, schema)
+    return compare_groups(sets, linked_sets, percent)
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
