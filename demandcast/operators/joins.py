@@ -10,12 +10,8 @@ DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``small`` holds at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the side turns out to be large.
-    """
-    return small.limit(max_rows + 1).count() <= max_rows
+    """True when ``small`` holds at most ``max_rows`` rows; each task sends only its count."""
+    return small.count() <= max_rows
 
 
 def join_small(

@@ -228,10 +228,10 @@ def subsegment_monthly(tagged: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_keywords(collapsed: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct keyword names per segment and month (HyperLogLog++ sketch)."""
+def approx_distinct_keywords(collapsed: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct keyword names per segment and month (HyperLogLog sketch of ``2 ** sketch_bits`` slots)."""
     return collapsed.groupBy("segment", "month").agg(
-        F.approx_count_distinct("keyword", rsd=relative_error).cast("double").alias("keywords_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("keyword", sketch_bits)).cast("double").alias("keywords_estimate")
     )
 
 

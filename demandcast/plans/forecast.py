@@ -170,7 +170,7 @@ class ForecastStages:
     def trend(self) -> DataFrame:
         """The trend table as written to and read back from storage."""
         path = f"{job_dir(self.spark, 'forecast', self.work_dir)}/trend"
-        return replace_slice(self.trend_computed, path, {"as_of": self.config.as_of})
+        return checkpointed(replace_slice(self.trend_computed, path, {"as_of": self.config.as_of}))
 
     @cached_property
     def forecasts(self) -> DataFrame:
@@ -345,7 +345,7 @@ def demand_forecast(
         tables = stages.stage_tables()
         with ThreadPoolExecutor(max_workers=4) as pool:
             list(pool.map(lambda name: write_partition(tables[name], f"{root}/stages/{name}", slice_key), tables))
-    return replace_slice(stages.final, f"{root}/final", slice_key)
+    return checkpointed(replace_slice(stages.final, f"{root}/final", slice_key))
 
 
 def forecast_backtest(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):

@@ -24,5 +24,5 @@ def write_delimited(df: DataFrame, path: str, separator: str = TAB) -> DataFrame
 
     Returns the written lines as read back (column ``line``).
     """
-    to_lines(df, separator).write.mode("overwrite").text(path)
-    return df.sparkSession.read.text(path).select(F.col("value").alias("line"))
+    to_lines(df, separator).write.mode("overwrite").text(path, lineSep="\n")
+    return df.sparkSession.read.text(path, lineSep="\n").select(F.col("value").alias("line"))

@@ -4,18 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _literal(value):
-    if isinstance(value, dt.date):
-        return F.expr(f"DATE '{value.isoformat()}'")
-    return F.lit(value)
-
-
 def _partition_path(path: str, partition: dict) -> str:
     parts = [f"{key}={value.isoformat() if isinstance(value, dt.date) else value}" for key, value in partition.items()]
     return "/".join([path.rstrip("/"), *parts])
@@ -24,28 +16,15 @@ def _partition_path(path: str, partition: dict) -> str:
 def write_partition(df: DataFrame, path: str, partition: dict) -> None:
     """Write ``df`` as the slice ``partition`` of the table at ``path``.
 
-    Dynamic partition overwrite replaces that slice (a rerun leaves exactly
-    one copy) and leaves every other slice untouched.
+    The slice's own folder is replaced, also by an empty result, and every
+    other slice stays untouched.
     """
-    stamped = df
-    for key, value in partition.items():
-        stamped = stamped.withColumn(key, _literal(value))
-    (
-        stamped.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition.keys())
-        .parquet(path)
-    )
+    df.drop(*partition).write.mode("overwrite").parquet(_partition_path(path, partition))
 
 
 def read_partition(spark: SparkSession, path: str, partition: dict, schema: StructType) -> DataFrame:
-    """Read one slice back, without its partition columns; empty if it was never written."""
-    try:
-        return spark.read.schema(schema).parquet(_partition_path(path, partition))
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
-            raise
-        return spark.createDataFrame([], schema)
+    """Read one slice back, without its partition columns; raises if it was never written."""
+    return spark.read.schema(schema).parquet(_partition_path(path, partition))
 
 
 def replace_slice(df: DataFrame, path: str, partition: dict) -> DataFrame:

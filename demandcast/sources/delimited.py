@@ -30,7 +30,7 @@ LINE_KEYS = ("file", "line_no")
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of text files, with the file each came from."""
-    return spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.input_file_name().alias("file"), F.col("value").alias("line"))
 
 
 def field_count_profile(lines: DataFrame, separator: str = TAB) -> DataFrame:

@@ -9,8 +9,8 @@ DEFAULT_FETCH_SIZE = "10000"
 
 
 def connection_properties(url: str, properties: dict | None = None) -> dict:
-    """Connection properties with a sane fetch size; MySQL zero dates arrive as null."""
-    merged = {"fetchsize": DEFAULT_FETCH_SIZE, **(properties or {})}
+    """Connection properties with a sane fetch size; date-times without zone stay so; MySQL zero dates arrive as null."""
+    merged = {"fetchsize": DEFAULT_FETCH_SIZE, "preferTimestampNTZ": "true", **(properties or {})}
     if url.startswith("jdbc:mysql:"):
         merged.setdefault("zeroDateTimeBehavior", "CONVERT_TO_NULL")
     return merged
