@@ -21,7 +21,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,7 @@ MASK = 0xA282EAD8
 INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
 DOCS_AT_ONCE = 250
 PIECES_AT_ONCE = 5_000
-PIECES_KEPT = 1_200_000
+PIECES_KEPT = 400_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -85,20 +85,37 @@ class Encoder:
 
     Byte-level BPE never joins text across a space that borders on a
     non-space, so a text's ids are those of its space-separated pieces in a
-    row.  Each distinct piece goes through the tokenizer once; texts where a
-    token might span a space go through it whole.
+    row.  What a piece encodes to is remembered; texts where a token might span
+    a space go through the tokenizer whole.  Past ``PIECES_KEPT`` pieces the
+    less used half is forgotten, so memory stays bounded and common words stay
+    known.
     """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._forget()
-
-    def _forget(self) -> None:
         self._pieces = _Pieces()
         self._ids = np.empty(0, self.id_type)
         self._ends = np.zeros(1, np.int64)
+        self._uses = np.empty(0, np.int32)
+
+    def _joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of numbered pieces in a row, and where each piece's end."""
+        lengths = np.diff(self._ends)[numbers]
+        ends = np.cumsum(lengths)
+        taken = np.repeat(self._ends[numbers] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+        return self._ids[taken], np.append(0, ends)
+
+    def _forget_rare(self) -> None:
+        """Forget the half of the pieces that the fewest calls have used."""
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2])
+        is_kept = np.zeros(len(self._uses), bool)
+        is_kept[kept] = True
+        pieces = _Pieces()
+        pieces.update(zip(compress(self._pieces, is_kept.tolist()), range(len(kept))))
+        self._ids, self._ends = self._joined(kept)
+        self._pieces, self._uses = pieces, self._uses[kept]
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, self.id_type) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -112,11 +129,12 @@ class Encoder:
                 found += self._whole([p[0] if isinstance(p, tuple) else f" {p}" for p in part])
             self._ids = np.concatenate([self._ids, *found])
             self._ends = np.append(self._ends, self._ends[-1] + np.cumsum([len(ids) for ids in found]))
+            self._uses = np.append(self._uses, np.zeros(len(new), np.int32))
             self._pieces.new = []
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self._pieces) > PIECES_KEPT:
-            self._forget()
+            self._forget_rare()
         whole = {n for n, text in enumerate(texts) if INNER_SPACE.search(text)}
         split = [[] if n in whole else text.split(" ") for n, text in enumerate(texts)]
         for pieces in split:
@@ -124,14 +142,13 @@ class Encoder:
                 pieces[0] = (pieces[0],)
         numbers = np.fromiter(map(self._pieces.__getitem__, chain.from_iterable(split)), np.int64)
         self._learn()
-        lengths = np.diff(self._ends)[numbers]
-        ends = np.cumsum(lengths)
-        taken = np.repeat(self._ends[numbers] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-        ids = self._ids[taken]
-        at = np.append(0, ends)[np.cumsum([0, *map(len, split)])]
+        self._uses[numbers] += 1
+        ids, ends = self._joined(numbers)
+        at = ends[np.cumsum([0, *map(len, split)])]
         out = [ids[low:high] for low, high in zip(at, at[1:])]
-        for n, found in zip(sorted(whole), self._whole([texts[n] for n in sorted(whole)])):
-            out[n] = found
+        for n in whole:
+            # One at a time: the tokenizer's own result takes many times the text's size.
+            [out[n]] = self._whole([texts[n]])
         return out
 
 
