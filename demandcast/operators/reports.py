@@ -14,7 +14,7 @@ from demandcast.functions.dates import month_start, parse_datetime_text
 from demandcast.functions.numeric import ratio
 from demandcast.operators.feeds import FEED_COLUMNS
 from demandcast.operators.forecast import forecast_recursive
-from demandcast.operators.joins import join_small
+from demandcast.operators.joins import join_null_safe, join_small
 
 
 def _sum_or_zero(column) -> F.Column:
@@ -83,7 +83,10 @@ def feed_overlap_reconciliation(old: DataFrame, new: DataFrame, merged: DataFram
 
 
 def feed_duplicate_audit(feeds_by_name: dict[str, DataFrame]) -> DataFrame:
-    """Per feed: rows, distinct seven-column tuples, distinct ids, ids seen in several tuples."""
+    """Per feed: rows, distinct seven-column tuples, distinct ids, ids seen in several tuples.
+
+    An empty feed has a row of zeros.
+    """
     labelled = None
     for name, feed in feeds_by_name.items():
         part = feed.select(F.lit(name).alias("feed"), *FEED_COLUMNS)
@@ -92,12 +95,14 @@ def feed_duplicate_audit(feeds_by_name: dict[str, DataFrame]) -> DataFrame:
     per_id = tuples.groupBy("feed", "id").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_tuples")
     )
-    return per_id.groupBy("feed").agg(
+    counts = per_id.groupBy("feed").agg(
         F.sum("_rows").alias("rows"),
         F.sum("_tuples").alias("distinct_rows"),
         F.count("id").alias("ids"),
         F.count(F.when(F.col("id").isNotNull() & (F.col("_tuples") >= 2), 1)).alias("ids_with_variants"),
     )
+    names = labelled.sparkSession.createDataFrame([(name,) for name in feeds_by_name], "feed string")
+    return names.join(counts, "feed", "left").fillna(0)
 
 
 def segment_yoy_growth(series: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def segment_yoy_growth(series: DataFrame) -> DataFrame:
     previous = series.select(
         "segment", F.add_months("month", 12).alias("month"), F.col("volume").alias("prev_year_volume")
     )
-    joined = series.join(previous, ["segment", "month"], "left")
+    joined = join_null_safe(series, previous, ["segment", "month"], "left")
     growth = ratio(F.col("volume"), F.col("prev_year_volume")) - 1
     return joined.select("segment", "month", "volume", "prev_year_volume", growth.alias("growth"))
 
@@ -130,7 +135,7 @@ def segment_month_gaps(series: DataFrame) -> DataFrame:
     calendar = spans.select(
         "segment", F.explode(F.expr("sequence(_first, _last, INTERVAL 1 MONTH)")).alias("month")
     )
-    return calendar.join(series.select("segment", "month"), ["segment", "month"], "left_anti")
+    return join_null_safe(calendar, series.select("segment", "month"), ["segment", "month"], "left_anti")
 
 
 def orphan_volume_report(monthly: DataFrame, paths: DataFrame) -> DataFrame:
@@ -281,21 +286,19 @@ def keyword_capture_gaps(monthly: DataFrame) -> DataFrame:
     key = ["keyword_id", "keyword"]
     spans = monthly.groupBy(*key).agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
     calendar = spans.select(*key, F.explode(F.expr("sequence(_first, _last, INTERVAL 1 MONTH)")).alias("month"))
-    return calendar.join(monthly.select(*key, "month"), key + ["month"], "left_anti")
+    return join_null_safe(calendar, monthly.select(*key, "month"), key + ["month"], "left_anti")
 
 
 def segment_forecast_bands(final: DataFrame, backtest: DataFrame, segment_bound: int | None = None) -> DataFrame:
     """Forecast rows with a band of plus or minus the segment's backtest error, re-seasonalized.
 
     ``spread = trunc(mean_abs_error * season_ratio)``; ``lower`` is floored at
-    0.  Segments without a backtest (too short a history) get null bounds, as
-    does a null segment name, which like every segment join here matches
-    nothing.  The backtest has one row per segment, so ``segment_bound``
-    proves its size.
+    0.  Segments without a backtest (too short a history) get null bounds.
+    The backtest has one row per segment, so ``segment_bound`` proves its size.
     """
     forecasts = final.where(F.col("flag") == "forecast")
     errors = backtest.select("segment", "mean_abs_error")
-    joined = join_small(forecasts, errors, "segment", "left", row_bound=segment_bound)
+    joined = join_small(forecasts, errors, ["segment"], "left", row_bound=segment_bound, null_safe=True)
     spread = (F.col("mean_abs_error") * F.col("season_ratio")).try_cast("bigint")
     return joined.select(
         "segment",

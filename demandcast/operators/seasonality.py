@@ -46,6 +46,13 @@ def _index_bound(segment_bound: int | None) -> int | None:
     return None if segment_bound is None else 12 * segment_bound
 
 
+def _with_ratio(keyed: DataFrame, index: DataFrame, segment_bound: int | None) -> DataFrame:
+    """Add each row's seasonal ratio; the segment without a name has its own, like any other."""
+    key = ["segment", "month_of_year"]
+    bound = _index_bound(segment_bound)
+    return join_small(keyed, _index_lookup(index), key, "left", row_bound=bound, null_safe=True)
+
+
 def deseasonalize(series: DataFrame, index: DataFrame, segment_bound: int | None = None) -> DataFrame:
     """``trend = trunc(volume / season_ratio)``, 0 when the ratio is 0 or null.
 
@@ -53,9 +60,7 @@ def deseasonalize(series: DataFrame, index: DataFrame, segment_bound: int | None
     (``segment_bound``) it is broadcast without counting it again.
     """
     keyed = series.withColumn("month_of_year", F.month("month"))
-    joined = join_small(
-        keyed, _index_lookup(index), ["segment", "month_of_year"], "left", row_bound=_index_bound(segment_bound)
-    )
+    joined = _with_ratio(keyed, index, segment_bound)
     trend = truncate_to_long(ratio(F.col("volume"), F.col("season_ratio")))
     return joined.select(
         "segment", "month", "volume", "season_ratio", trend.alias("trend"), F.lit("actual").alias("flag")
@@ -65,9 +70,7 @@ def deseasonalize(series: DataFrame, index: DataFrame, segment_bound: int | None
 def reseasonalize(timeline: DataFrame, index: DataFrame, segment_bound: int | None = None) -> DataFrame:
     """``volume = trunc(trend * season_ratio)``; a missing or null ratio counts as 1.0."""
     keyed = timeline.withColumn("month_of_year", F.month("month"))
-    joined = join_small(
-        keyed, _index_lookup(index), ["segment", "month_of_year"], "left", row_bound=_index_bound(segment_bound)
-    )
+    joined = _with_ratio(keyed, index, segment_bound)
     season = F.coalesce(F.col("season_ratio"), F.lit(1.0))
     return joined.select(
         "segment",

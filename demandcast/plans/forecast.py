@@ -59,6 +59,9 @@ class ForecastStages:
         self.config = config
         self.work_dir = work_dir
         self.spark = old_feed.sparkSession
+        # Set when the tables before the multiplicity stage are saved too, so
+        # that they come from one saved table and not from the raw feeds again.
+        self.keep_tagged = False
 
     @classmethod
     def from_tables(
@@ -113,7 +116,8 @@ class ForecastStages:
     # allocation --------------------------------------------------------
     @cached_property
     def tagged(self) -> DataFrame:
-        return allocation.tag_volumes(self.keyword_monthly, self.paths)
+        tagged = allocation.tag_volumes(self.keyword_monthly, self.paths)
+        return checkpointed(tagged) if self.keep_tagged else tagged
 
     @cached_property
     def collapsed(self) -> DataFrame:

@@ -104,7 +104,7 @@ trend AS (
                 ELSE CAST(trunc(s.volume / i.season_ratio) AS BIGINT) END AS trend,
            'actual' AS flag
     FROM series s LEFT JOIN season i
-      ON s.segment = i.segment AND CAST(month(s.month) AS INTEGER) = i.month_of_year
+      ON s.segment IS NOT DISTINCT FROM i.segment AND CAST(month(s.month) AS INTEGER) = i.month_of_year
 ),
 ranked AS (
     SELECT *, rank() OVER (PARTITION BY segment ORDER BY month DESC) AS position FROM trend
@@ -138,7 +138,7 @@ final AS (
     SELECT t.segment, t.month, t.trend, coalesce(i.season_ratio, 1.0) AS season_ratio,
            CAST(trunc(t.trend * coalesce(i.season_ratio, 1.0)) AS BIGINT) AS volume, t.flag
     FROM timeline t LEFT JOIN season i
-      ON t.segment = i.segment AND CAST(month(t.month) AS INTEGER) = i.month_of_year
+      ON t.segment IS NOT DISTINCT FROM i.segment AND CAST(month(t.month) AS INTEGER) = i.month_of_year
 )
 """
 
@@ -224,6 +224,6 @@ SELECT f.segment, f.month, f.volume,
        CASE WHEN b.mean_abs_error IS NOT NULL
             THEN greatest(f.volume - CAST(trunc(b.mean_abs_error * f.season_ratio) AS BIGINT), 0) END AS lower,
        f.volume + CAST(trunc(b.mean_abs_error * f.season_ratio) AS BIGINT) AS upper
-FROM final f LEFT JOIN backtest b ON f.segment = b.segment
+FROM final f LEFT JOIN backtest b ON f.segment IS NOT DISTINCT FROM b.segment
 WHERE f.flag = 'forecast'
 """

@@ -60,9 +60,9 @@ tuples AS (
     GROUP BY feed, id, keyword_id, keyword, observed_at, volume, created_at, modified_at
 ),
 per_id AS (SELECT feed, id, sum(copies) AS rows, count(*) AS variants FROM tuples GROUP BY feed, id)
-SELECT feed, CAST(sum(rows) AS BIGINT) AS rows, CAST(sum(variants) AS BIGINT) AS distinct_rows,
+SELECT feed, CAST(coalesce(sum(rows), 0) AS BIGINT) AS rows, CAST(coalesce(sum(variants), 0) AS BIGINT) AS distinct_rows,
        count(id) AS ids, count(*) FILTER (WHERE id IS NOT NULL AND variants >= 2) AS ids_with_variants
-FROM per_id GROUP BY feed
+FROM (VALUES ('old'), ('new')) AS feeds(feed) LEFT JOIN per_id USING (feed) GROUP BY feed
 """
 
 SEGMENT_YOY_GROWTH_SQL = FORECAST_CTES + """
@@ -70,7 +70,7 @@ SELECT s.segment, s.month, s.volume, p.volume AS prev_year_volume,
        CASE WHEN p.volume IS NULL OR p.volume = 0 THEN NULL
             ELSE CAST(s.volume AS DOUBLE) / p.volume - 1 END AS growth
 FROM series s LEFT JOIN series p
-  ON s.segment = p.segment AND CAST(p.month + INTERVAL 12 MONTH AS DATE) = s.month
+  ON s.segment IS NOT DISTINCT FROM p.segment AND CAST(p.month + INTERVAL 12 MONTH AS DATE) = s.month
 """
 
 SEGMENT_SHARE_OF_SEARCH_SQL = FORECAST_CTES + """
@@ -93,7 +93,7 @@ SEGMENT_MONTH_GAPS_SQL = FORECAST_CTES + """
 SELECT s.segment, CAST(m.month AS DATE) AS month
 FROM spans s, LATERAL (SELECT unnest(generate_series(CAST(s.first_month AS TIMESTAMP),
                                                       CAST(s.last_month AS TIMESTAMP), INTERVAL 1 MONTH)) AS month) m
-WHERE NOT EXISTS (SELECT 1 FROM series x WHERE x.segment = s.segment AND x.month = CAST(m.month AS DATE))
+WHERE NOT EXISTS (SELECT 1 FROM series x WHERE x.segment IS NOT DISTINCT FROM s.segment AND x.month = CAST(m.month AS DATE))
 """
 
 ORPHAN_KEYWORD_VOLUME_SQL = FORECAST_CTES + """
@@ -181,7 +181,7 @@ FROM spans s, LATERAL (SELECT unnest(generate_series(CAST(s.first_month AS TIMES
                                                       CAST(s.last_month AS TIMESTAMP), INTERVAL 1 MONTH)) AS month) m
 WHERE NOT EXISTS (
     SELECT 1 FROM keyword_monthly k
-    WHERE k.keyword_id = s.keyword_id AND k.keyword = s.keyword AND k.month = CAST(m.month AS DATE)
+    WHERE k.keyword_id IS NOT DISTINCT FROM s.keyword_id AND k.keyword IS NOT DISTINCT FROM s.keyword AND k.month = CAST(m.month AS DATE)
 )
 """
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, ForecastConfig, utc_date_of
 from demandcast.operators import feeds
+from demandcast.operators.joins import join_null_safe
 from demandcast.plans.forecast import ForecastStages
 from demandcast.plans.ingest import import_snapshot
 from demandcast.session import checkpointed, job_dir, read_table
@@ -57,6 +58,7 @@ def publish_run(
 ) -> DataFrame:
     """Publish one run's result tables, and with ``save_stages`` every stage table."""
     stages = ForecastStages.from_tables(spark, source_dir, ForecastConfig(as_of=utc_date_of(run_ts)))
+    stages.keep_tagged = save_stages
     return publish_stages(stages, job_dir(spark, "published", out_dir, source_dir), run_ts, save_stages)
 
 
@@ -92,6 +94,7 @@ def nightly_forecast_run(
         work_dir=f"{root}/work",
         merged=merged,
     )
+    stages.keep_tagged = save_stages
     publish_stages(stages, f"{root}/published", run_ts, save_stages).collect()
     run_slice = {"run_date": as_of, "run_ts": run_ts}
     final = read_partition(spark, f"{root}/published/demand_forecast", run_slice, stages.final.schema)
@@ -138,7 +141,7 @@ def forecast_run_compare(
     curr = final(curr_as_of).select(
         "segment", "month", F.col("volume").alias("volume_curr"), F.col("flag").alias("flag_curr")
     )
-    joined = prev.join(curr, ["segment", "month"], "full_outer")
+    joined = join_null_safe(prev, curr, ["segment", "month"], "full_outer")
     return joined.select(
         "segment",
         "month",

@@ -30,5 +30,5 @@ SELECT coalesce(p.segment, c.segment) AS segment, coalesce(p.month, c.month) AS
        p.volume AS volume_prev, p.flag AS flag_prev, c.volume AS volume_curr, c.flag AS flag_curr,
        c.volume - p.volume AS change
 FROM ({_PREVIOUS_RUN} SELECT * FROM final) p
-FULL OUTER JOIN ({_CURRENT_RUN} SELECT * FROM final) c ON p.segment = c.segment AND p.month = c.month
+FULL OUTER JOIN ({_CURRENT_RUN} SELECT * FROM final) c ON p.segment IS NOT DISTINCT FROM c.segment AND p.month = c.month
 """

@@ -9,9 +9,11 @@ to it, and a restarted query resumes after the last committed batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from demandcast.session import job_dir
 
@@ -58,6 +60,19 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
         raise
 
 
+def load_once(spark: SparkSession, path: str, load: Callable[[], int]) -> int:
+    """Run ``load`` unless an earlier run finished it; returns the number it gave then or now.
+
+    The number is written last, so a load that was cut short runs again whole.
+    """
+    done = read_or_empty(spark, path, StructType([StructField("value", LongType())])).first()
+    if done is not None:
+        return done["value"]
+    value = load()
+    spark.range(1).select(F.lit(value).cast("long").alias("value")).write.mode("overwrite").parquet(path)
+    return value
+
+
 def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
     """Join condition equating every listed column, null equal to null."""
     condition = None

@@ -19,9 +19,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from demandcast.config import DEFAULT_AS_OF, ForecastConfig
 from demandcast.operators import feeds
 from demandcast.operators.feeds import FEED_COLUMNS
-from demandcast.plans.forecast import merge_feeds
 from demandcast.session import read_table
 from demandcast.streaming.common import (
+    load_once,
     month_key,
     null_safe_match,
     read_or_empty,
@@ -51,9 +51,6 @@ class DistinctRowLog:
     def rows(self) -> DataFrame:
         return read_or_empty(self.spark, self.path, self.schema)
 
-    def has_batch(self, batch_id: int) -> bool:
-        return self.rows().where(F.col("batch_id") == batch_id).limit(1).count() > 0
-
     def append(self, rows: DataFrame, batch_id: int, first: bool = False) -> DataFrame:
         """Store the rows of ``rows`` not stored by an earlier batch; return the rows stored now.
 
@@ -90,8 +87,7 @@ def stream_merge_into(
     the last committed batch.
     """
     log = DistinctRowLog(spark, f"{state_dir}/merged", start_rows.schema)
-    if not log.has_batch(BASE_BATCH):
-        log.append(start_rows, BASE_BATCH, first=True)
+    load_once(spark, f"{state_dir}/loaded", lambda: log.append(start_rows, BASE_BATCH, first=True).count())
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         log.append(batch, batch_id)
@@ -123,39 +119,41 @@ def _monthly_schema(feed_schema: StructType) -> StructType:
 
 
 def stream_monthly_sums(
-    spark: SparkSession, incoming: DataFrame, feed_schema: StructType, config: ForecastConfig, state_dir: str
+    spark: SparkSession,
+    incoming: DataFrame,
+    feed_schema: StructType,
+    config: ForecastConfig,
+    state_dir: str,
+    start_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep keyword monthly sums of a stream of merged-feed rows; return the sums table.
-
-    Each batch stores its unseen in-window rows in a distinct-row log, then
-    recomputes the sums of exactly the months it touched from that log and
-    replaces those month partitions of the output.  An exact repeat of a
-    seen row is not counted again; a row arriving months late updates its
-    month.  Both writes are idempotent, so a replayed batch changes nothing.
+    """Keep keyword monthly sums of a stream of feed rows current; return the sums table.
+
+    Each batch stores its unseen in-window rows in a distinct-row log and
+    writes the sums of just those rows; a month's sum is the total over its
+    batches.  An exact repeat of a seen row is not counted again, and a row
+    arriving months late adds to its month.  Both writes replace the batch's
+    own partitions, so a replayed batch changes nothing.  ``start_rows`` are
+    counted once, before the first batch.
     """
     log = DistinctRowLog(spark, f"{state_dir}/seen", feed_schema)
-    out_path = f"{state_dir}/keyword_monthly"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        in_window = feeds.trailing_months(batch, config)
-        stored = log.append(in_window, batch_id)
-        months = [row[0] for row in stored.select(month_key()).distinct().collect()]
-        if not months:
-            return
-        affected = log.rows().where(F.col("observed_month").isin(months))
-        sums = affected.groupBy("keyword_id", "keyword", F.col("observed_month").alias("month")).agg(
-            F.sum("volume").alias("volume")
-        )
-        write_batch(sums, out_path, ["month"])
+    out_path = f"{state_dir}/batch_sums"
+    key = ["keyword_id", "keyword"]
+
+    def update(batch: DataFrame, batch_id: int, first: bool = False) -> None:
+        stored = log.append(feeds.trailing_months(batch, config), batch_id, first)
+        sums = stored.groupBy(*key, month_key().alias("month")).agg(F.sum("volume").alias("volume"))
+        write_batch(sums.withColumn("batch_id", F.lit(batch_id).cast("long")), out_path, ["month", "batch_id"])
 
+    def load_start() -> int:
+        if start_rows is not None:
+            update(start_rows, BASE_BATCH, first=True)
+        return BASE_BATCH
+
+    load_once(spark, f"{state_dir}/loaded", load_start)
     run_to_completion(incoming.writeStream.foreachBatch(update), f"{state_dir}/checkpoint")
+    month = F.to_date(F.concat(F.col("month"), F.lit("-01"))).alias("month")
     sums = read_or_empty(spark, out_path, _monthly_schema(feed_schema))
-    return sums.select(
-        "keyword_id",
-        "keyword",
-        F.to_date(F.concat(F.col("month"), F.lit("-01"))).alias("month"),
-        "volume",
-    )
+    return sums.groupBy(*key, month).agg(F.sum("volume").alias("volume"))
 
 
 def stream_keyword_monthly(
@@ -165,21 +163,14 @@ def stream_keyword_monthly(
     max_files_per_trigger: int | None = None,
     out_dir: str | None = None,
 ) -> DataFrame:
-    """Monthly keyword sums kept current while the merged feed streams in.
+    """Monthly keyword sums kept current while new-feed captures stream in.
 
-    The merged feed is first produced by the batch merge job as files; those
-    files are then streamed, so the stream sees every merged row once.
+    Starts from the cut legacy feed; each later call adds the captures that
+    have arrived in the new feed since.
     """
     config = ForecastConfig(as_of=as_of)
+    old = read_table(spark, source_dir, "volume_feed_old")
+    incoming = stream_table(spark, source_dir, "volume_feed_new", old.schema, max_files_per_trigger)
     state_dir = stream_state_dir(spark, "keyword_monthly", source_dir, out_dir)
-    merged_path = f"{state_dir}/input/merged"
-    snapshot = f"{merged_path}/snapshot_date={DEFAULT_AS_OF.isoformat()}"
-    feed_schema = read_table(spark, source_dir, "volume_feed_new").select(*FEED_COLUMNS).schema
-    if read_or_empty(spark, snapshot, feed_schema).limit(1).count() == 0:
-        merge_feeds(spark, source_dir, out_dir=f"{state_dir}/input")
-    reader = spark.readStream.schema(feed_schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    incoming = reader.parquet(snapshot)
-    return stream_monthly_sums(spark, incoming, feed_schema, config, state_dir)
-
+    start = feeds.cut_before(old, config.import_cut)
+    return stream_monthly_sums(spark, incoming, old.schema, config, state_dir, start)

@@ -105,3 +105,27 @@ def test_line_stream_equals_batch_quarantine(spark, source):
     again = line_streams.stream_line_quarantine(spark, f"{work}/in", max_files_per_trigger=1, out_dir=state)
     classified = delimited.classify_feed_lines(read_table(spark, source, "feed_dump_lines"))
     assert _rows(streamed) == _rows(again) == _rows(delimited.quarantined_lines(classified))
+
+
+def test_monthly_sums_take_in_captures_that_arrive_later(spark, source):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _copy_tables(spark, source, f"{work}/in", parts=2, keep_parts=1)
+    feed_streams.stream_keyword_monthly(spark, f"{work}/in", out_dir=f"{work}/state")
+    later = read_table(spark, source, "volume_feed_new").where(F.pmod(F.xxhash64("id"), F.lit(2)) == 1)
+    later.write.mode("append").parquet(f"{work}/in/volume_feed_new.parquet")
+    sums = feed_streams.stream_keyword_monthly(spark, f"{work}/in", out_dir=f"{work}/state")
+    assert _rows(sums) == _rows(ForecastStages.from_tables(spark, source).keyword_monthly)
+
+
+def test_streams_repeat_a_first_load_that_was_cut_short(spark, source):
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    cells = read_table(spark, source, "member_cells")
+    half = cells.where(F.pmod(F.xxhash64("row_key"), F.lit(2)) == 0)
+    cell_streams.BucketedCells(spark, f"{work}/cells/cells", cells.schema, 512).apply(half, cell_streams.BASE_BATCH)
+    streamed = cell_streams.stream_cell_upsert(spark, source, buckets=512, out_dir=f"{work}/cells")
+    assert _rows(streamed) == _rows(cell_ops.cell_upsert(cells, read_table(spark, source, "member_puts")))
+
+    start = feeds.cut_before(read_table(spark, source, "volume_feed_old"), ForecastConfig().import_cut)
+    DistinctRowLog(spark, f"{work}/feeds/merged", start.schema).append(start.limit(20), feed_streams.BASE_BATCH, first=True)
+    merged = feed_streams.stream_merge_feeds(spark, source, out_dir=f"{work}/feeds")
+    assert _rows(merged) == _rows(ForecastStages.from_tables(spark, source).merged)
