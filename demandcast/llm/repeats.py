@@ -12,6 +12,10 @@ and neighbouring windows mostly share theirs, so one row stands for a run of
 some dozens of windows.  Runs that are equal as a whole are settled at once.
 Only where runs share an anchor but differ, at the edges of repeats, are
 their windows ranked one by one.
+
+Copies inside a slice of texts are settled where they are read.  A passage
+that a large share of all documents hold so sends one row per slice to its
+group, not one per copy.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcast.llm.words import running_sums, span_hashes, text_slices
+from demandcast.llm.words import mix, running_sums, span_hashes, text_slices
 from demandcast.session import checkpointed
 
 MIN_BYTES = 100
@@ -69,6 +73,36 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int, prefix: int)
     return texts, starts - offsets[texts], ends - starts, ranks[anchor[starts]], span_hashes(sums, starts, ends + length - 1)
 
 
+def settle_copies(
+    doc_ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray, names: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Find the runs of windows whose name also comes earlier in the same slice.
+
+    Neighbouring ones become one row.  Returns the rows that are left, their
+    numbers of windows, and which of them are such repeats.
+    """
+    order = np.lexsort((starts, doc_ids, names))
+    repeat = np.zeros(len(names), bool)
+    repeat[order[1:]] = names[order[1:]] == names[order[:-1]]
+    goes_on = repeat[1:] & repeat[:-1] & (doc_ids[1:] == doc_ids[:-1]) & (starts[1:] == starts[:-1] + sizes[:-1])
+    rows = np.flatnonzero(np.append(True, ~goes_on)[: len(names)])
+    return rows, np.add.reduceat(sizes, rows) if len(rows) else sizes, repeat[rows]
+
+
+def _scattered(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A group of its own for every settled row, so that they spread over all tasks."""
+    return mix(mix(doc_ids.astype(np.uint64)) + starts.astype(np.uint64))
+
+
+def _beyond_two_names(anchors: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Runs that two others of the slice, with the same anchor and other names, can stand for."""
+    order = np.lexsort((names, anchors))
+    ordered = anchors[order]
+    beyond = np.zeros(len(anchors), bool)
+    beyond[order[2:]] = ordered[2:] == ordered[:-2]
+    return beyond
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Unite touching spans ``doc_id, begin, end``: ``doc_id, spans``, the bounds of each as one packed row."""
 
@@ -115,15 +149,21 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, prefix: int = PREFI
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for low, data, offsets in text_slices(batch.column("text")):
                 texts, starts, sizes, anchors, names = window_runs(data, offsets, length, prefix)
+                rows, sizes, repeat = settle_copies(ids[low + texts], starts, sizes, names)
+                doc_ids, starts, anchors, names = ids[low + texts[rows]], starts[rows], anchors[rows], names[rows]
+                groups = np.where(repeat, _scattered(doc_ids, starts), anchors)
+                differ = _beyond_two_names(groups, names)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[low + texts]),
+                        pa.array(doc_ids),
                         pa.array(starts),
                         pa.array(sizes.astype(np.int32)),
-                        pa.array(anchors.view(np.int64)),
+                        pa.array(np.where(differ, names, groups).view(np.int64)),
                         pa.array(names.view(np.int64)),
+                        pa.array(repeat),
+                        pa.array(differ),
                     ],
-                    ["doc_id", "begin", "windows", "anchor", "name"],
+                    ["doc_id", "begin", "windows", "group", "name", "repeat", "differ"],
                 )
 
     def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,34 +178,41 @@ def repeated_spans(docs: DataFrame, length: int = MIN_BYTES, prefix: int = PREFI
                         at.append(np.arange(begin + a, begin + b))
                         owner.append(np.full(b - a, n))
                 at, owner = np.concatenate(at), np.concatenate(owner)
+                names, doc_ids, starts = span_hashes(sums, at, at + length), ids[low + owner], at - offsets[owner]
+                rows, sizes, repeat = settle_copies(doc_ids, starts, np.ones(len(at), np.int64), names)
+                doc_ids, starts = doc_ids[rows], starts[rows]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[low + owner]),
-                        pa.array(at - offsets[owner]),
-                        pa.array(span_hashes(sums, at, at + length).view(np.int64)),
+                        pa.array(doc_ids),
+                        pa.array(starts),
+                        pa.array(sizes.astype(np.int32)),
+                        pa.array(np.where(repeat, _scattered(doc_ids, starts), names[rows]).view(np.int64)),
+                        pa.array(repeat),
                     ],
-                    ["doc_id", "begin", "name"],
+                    ["doc_id", "begin", "windows", "name", "repeat"],
                 )
 
-    by_anchor = Window.partitionBy("anchor")
+    end = F.col("begin") + F.col("windows")
+    by_group = Window.partitionBy("group")
+    by_name = Window.partitionBy("group", "name").orderBy("doc_id", "begin")
     ranked = (
-        docs.mapInArrow(runs, "doc_id long, begin long, windows int, anchor long, name long")
-        .withColumn("differ", F.min("name").over(by_anchor) != F.max("name").over(by_anchor))
-        .withColumn("sharing", F.count(F.lit(1)).over(by_anchor))
-        .where("sharing > 1")
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("anchor", "name").orderBy("doc_id", "begin")) > 1)
+        docs.mapInArrow(runs, "doc_id long, begin long, windows int, group long, name long, repeat boolean, differ boolean")
+        .withColumn("differ", F.col("differ") | (F.min("name").over(by_group) != F.max("name").over(by_group)))
+        .withColumn("sharing", F.count(F.lit(1)).over(by_group))
+        .where("repeat or differ or sharing > 1")
+        .withColumn("repeat", F.col("repeat") | (F.row_number().over(by_name) > 1))
         .where("repeat or differ")
         .select("doc_id", "begin", "windows", "repeat")
     )
     ranked = checkpointed(ranked)
-    equal_runs = ranked.where("repeat").select("doc_id", "begin", (F.col("begin") + F.col("windows") + length - 1).alias("end"))
-    edges = checkpointed(_merged(ranked.where("not repeat").select("doc_id", "begin", (F.col("begin") + F.col("windows")).alias("end"))))
+    equal_runs = ranked.where("repeat").select("doc_id", "begin", (end + length - 1).alias("end"))
+    edges = checkpointed(_merged(ranked.where("not repeat").select("doc_id", "begin", end.alias("end"))))
     single = (
         _with_spans(docs, edges, "inner")
-        .mapInArrow(windows, "doc_id long, begin long, name long")
-        .withColumn("repeat", F.row_number().over(Window.partitionBy("name").orderBy("doc_id", "begin")) > 1)
-        .where("repeat")
-        .select("doc_id", "begin", (F.col("begin") + length).alias("end"))
+        .mapInArrow(windows, "doc_id long, begin long, windows int, name long, repeat boolean")
+        .withColumn("first", F.row_number().over(Window.partitionBy("name").orderBy("doc_id", "begin")) == 1)
+        .where("repeat or not first")
+        .select("doc_id", "begin", (end + length - 1).alias("end"))
     )
     return checkpointed(_merged(equal_runs.union(single)))
 

@@ -88,6 +88,19 @@ def test_repeated_passages_match_byte_by_byte_search(docs):
     assert found == expected
 
 
+def test_passage_in_most_documents_is_cut_once_known(spark):
+    # Made up: one passage between different words in every document, over several tasks and in no order of ids.
+    texts = {n: f"{n * 7919} begins {PASSAGE[:400]} ends {n * 104729}" for n in range(400)}
+    rows = [(n, texts[n]) for n in sorted(texts, key=lambda n: n * 37 % 101)]
+    found = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
+    seen = set()
+    for n, text in texts.items():
+        windows = [text[at : at + 100] for at in range(len(text) - 99)]
+        gone = {at + k for at, window in enumerate(windows) if window in seen for k in range(100)}
+        seen.update(windows)
+        assert found[n] == "".join(c for at, c in enumerate(text) if at not in gone)
+
+
 def test_quality_measures_match_plain_counts(docs):
     for row in quality.clean_lines(docs).collect():
         text = TEXTS[row.doc_id] or ""
