@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -31,12 +33,23 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=None, help="as-of date, yyyy-mm-dd")
     parser.add_argument("--save-stages", action="store_true", help="also publish every stage table")
     parser.add_argument("--jdbc-url", default=None, help="read source tables over JDBC instead of --source")
+    parser.add_argument("--jdbc-properties", type=Path, default=None, help="JSON file with the connection's user, password and so on")
+    parser.add_argument("--text-source", action="store_true", help="nightly: --source holds folders of tab-separated text")
+    parser.add_argument("--text-output", action="store_true", help="nightly: publish the results as tab-separated text too")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"demandcast-{args.command}").getOrCreate()
     if args.command == "nightly":
         result = runs.nightly_forecast_run(
-            spark, args.source, run_ts=args.run_ts, save_stages=args.save_stages, out_dir=args.out, jdbc_url=args.jdbc_url
+            spark,
+            args.source,
+            run_ts=args.run_ts,
+            save_stages=args.save_stages,
+            out_dir=args.out,
+            jdbc_url=args.jdbc_url,
+            jdbc_properties=json.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else None,
+            text_source=args.text_source,
+            as_text=args.text_output,
         )
     elif args.command == "publish":
         result = runs.publish_run(spark, args.source, run_ts=args.run_ts, save_stages=args.save_stages, out_dir=args.out)

@@ -44,11 +44,13 @@ def cell_get(cells: DataFrame, keys: DataFrame, columns: list[tuple[str, str]])
     """For each row key, the current value of each named ``(family, qualifier)`` column.
 
     Output columns are named after the qualifiers; a missing cell is null.
+    Only versions of the wanted rows reach the search for the newest one.
     """
+    keys = keys.select("row_key").distinct()
     wanted = F.lit(False)
     for family, qualifier in columns:
         wanted = wanted | ((F.col("family") == family) & (F.col("qualifier") == qualifier))
-    current = newest_versions(cells.where(wanted))
+    current = newest_versions(cells.where(wanted).join(keys, "row_key", "left_semi"))
     pivoted = current.groupBy("row_key").agg(
         *[
             F.max(F.when((F.col("family") == family) & (F.col("qualifier") == qualifier), F.col("value"))).alias(
@@ -57,7 +59,7 @@ def cell_get(cells: DataFrame, keys: DataFrame, columns: list[tuple[str, str]])
             for family, qualifier in columns
         ]
     )
-    return keys.select("row_key").distinct().join(pivoted, "row_key", "left")
+    return keys.join(pivoted, "row_key", "left")
 
 
 def cell_prefix_scan(

@@ -13,6 +13,14 @@ from demandcast.functions.dates import month_start, ntz_literal
 # Columns of a volume feed, in file order.
 FEED_COLUMNS = ["id", "keyword_id", "keyword", "observed_at", "volume", "created_at", "modified_at"]
 
+# Month of ``observed_at``, by which stored feeds are split.
+OBSERVED_MONTH = "observed_month"
+
+
+def with_observed_month(feed: DataFrame) -> DataFrame:
+    """The feed with the month that its stored form is split by."""
+    return feed.withColumn(OBSERVED_MONTH, month_start(F.col("observed_at")))
+
 
 def cut_before(feed: DataFrame, cut: dt.date) -> DataFrame:
     """Captures observed before ``cut``; a null ``observed_at`` is cut too."""
@@ -32,8 +40,12 @@ def merge_feeds(old: DataFrame, new: DataFrame) -> DataFrame:
 def trailing_months(feed: DataFrame, config: ForecastConfig) -> DataFrame:
     """Rows observed in the ``history_months`` full months before the as-of month.
 
-    The bounds are literals, so the predicate reaches the Parquet scan.
+    The bounds are literals, so the predicate reaches the Parquet scan; of a
+    feed stored by observed month only the window's months are read.
     """
+    if OBSERVED_MONTH in feed.columns:
+        month = F.col(OBSERVED_MONTH)
+        feed = feed.where((month >= F.lit(config.window_start)) & (month < F.lit(config.window_end))).drop(OBSERVED_MONTH)
     return feed.where(
         (F.col("observed_at") >= ntz_literal(config.window_start))
         & (F.col("observed_at") < ntz_literal(config.window_end))

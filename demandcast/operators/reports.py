@@ -41,44 +41,28 @@ def late_arrival_report(merged: DataFrame, late_after_days: int = 30) -> DataFra
     return report.where(F.col("rows") > 0)
 
 
-def feed_overlap_reconciliation(old: DataFrame, new: DataFrame, merged: DataFrame) -> DataFrame:
+def feed_overlap_reconciliation(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per observed month: rows and volume of the old, new and merged feeds, and tuples in both.
 
-    One pass over the three inputs tagged by source feeds a single
-    aggregation; the tuples present in both feeds come from one
-    ``intersect`` (set semantics, null equal to null).
+    One grouping by all seven columns counts each tuple's copies per feed; a
+    tuple is one row of the merged feed, however many copies it has.
     """
-    def tagged(df: DataFrame, source: str) -> DataFrame:
-        return df.where(F.col("observed_at").isNotNull()).select(
-            month_start(F.col("observed_at")).alias("month"), "volume", F.lit(source).alias("_source")
-        )
-
-    rows = tagged(old, "old").unionByName(tagged(new, "new")).unionByName(tagged(merged, "merged"))
-    per_source = []
-    for source in ("old", "new", "merged"):
-        is_source = F.col("_source") == source
-        per_source += [
-            F.count(F.when(is_source, 1)).alias(f"{source}_rows"),
-            _sum_or_zero(F.when(is_source, F.col("volume"))).alias(f"{source}_volume"),
-        ]
-    totals = rows.groupBy("month").agg(*per_source)
-    both = (
-        old.select(*FEED_COLUMNS)
-        .intersect(new.select(*FEED_COLUMNS))
-        .where(F.col("observed_at").isNotNull())
-        .groupBy(month_start(F.col("observed_at")).alias("month"))
-        .agg(F.count(F.lit(1)).alias("both_rows"))
+    tagged = old.select(*FEED_COLUMNS, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+        new.select(*FEED_COLUMNS, F.lit(0).alias("_old"), F.lit(1).alias("_new"))
     )
-    joined = totals.join(both, "month", "left")
-    return joined.select(
-        "month",
-        "old_rows",
-        "new_rows",
-        "merged_rows",
-        F.coalesce("both_rows", F.lit(0).cast("bigint")).alias("both_rows"),
-        "old_volume",
-        "new_volume",
-        "merged_volume",
+    tuples = (
+        tagged.where(F.col("observed_at").isNotNull())
+        .groupBy(*FEED_COLUMNS)
+        .agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    )
+    return tuples.groupBy(month_start(F.col("observed_at")).alias("month")).agg(
+        F.sum("_old").alias("old_rows"),
+        F.sum("_new").alias("new_rows"),
+        F.count(F.lit(1)).alias("merged_rows"),
+        F.count(F.when((F.col("_old") > 0) & (F.col("_new") > 0), 1)).alias("both_rows"),
+        _sum_or_zero(F.col("volume") * F.col("_old")).alias("old_volume"),
+        _sum_or_zero(F.col("volume") * F.col("_new")).alias("new_volume"),
+        _sum_or_zero(F.col("volume")).alias("merged_volume"),
     )
 
 

@@ -215,9 +215,10 @@ def stages_for(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS
 
 def merge_feeds(spark: SparkSession, source_dir: str, snapshot_date: dt.date = DEFAULT_AS_OF, out_dir=None):
     """Merge the imported feeds without exact duplicates; write it as the snapshot's merged table."""
-    merged = stages_for(spark, source_dir).merged
+    merged = feeds.with_observed_month(stages_for(spark, source_dir).merged)
     path = f"{job_dir(spark, 'snapshots', out_dir, source_dir)}/merged"
-    return replace_slice(merged, path, {"snapshot_date": snapshot_date})
+    stored = replace_slice(merged, path, {"snapshot_date": snapshot_date}, split_by=feeds.OBSERVED_MONTH)
+    return stored.drop(feeds.OBSERVED_MONTH)
 
 
 def trailing_months(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):

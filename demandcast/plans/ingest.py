@@ -22,6 +22,7 @@ from demandcast.sinks.delimited import write_delimited
 from demandcast.sinks.tables import replace_slice
 from demandcast.sources import delimited
 from demandcast.sources.jdbc import read_jdbc_table
+from demandcast.sources.text_tables import read_text_table
 from demandcast.sources.views import named_view as register_view
 
 SNAPSHOT_TABLES = ["taxonomy", "volume_feed_old", "volume_feed_new"]
@@ -30,10 +31,11 @@ SNAPSHOT_TABLES = ["taxonomy", "volume_feed_old", "volume_feed_new"]
 SOURCE_FEED_NAMES = ["id", "type_id", "type_name", "gmt_target", "search_count", "gmt_created", "gmt_modified"]
 
 
-def _source_tables(spark, source_dir, jdbc_url=None, jdbc_properties=None) -> dict[str, DataFrame]:
+def _source_tables(spark, source_dir, jdbc_url=None, jdbc_properties=None, text_source=False) -> dict[str, DataFrame]:
     if jdbc_url:
         return {name: read_jdbc_table(spark, jdbc_url, name, properties=jdbc_properties) for name in SNAPSHOT_TABLES}
-    return {name: read_table(spark, source_dir, name) for name in SNAPSHOT_TABLES}
+    read = read_text_table if text_source else read_table
+    return {name: read(spark, source_dir, name) for name in SNAPSHOT_TABLES}
 
 
 def import_snapshot(
@@ -43,15 +45,16 @@ def import_snapshot(
     out_dir: str | None = None,
     jdbc_url: str | None = None,
     jdbc_properties: dict | None = None,
+    text_source: bool = False,
 ) -> dict[str, DataFrame]:
     """Copy the taxonomy and both feeds into one dated snapshot; return the copies as read back.
 
     The legacy feed is cut to captures observed before the import cut; the
     other two tables are copied whole.  With ``jdbc_url`` the tables are
     read from the source database in parallel id ranges, otherwise from
-    ``source_dir``.  A rerun for the same date replaces only that snapshot.
+    ``source_dir``, as tab-separated text with ``text_source``.  A rerun for the same date replaces only that snapshot.
     """
-    tables = _source_tables(spark, source_dir, jdbc_url, jdbc_properties)
+    tables = _source_tables(spark, source_dir, jdbc_url, jdbc_properties, text_source)
     tables["volume_feed_old"] = feeds.cut_before(tables["volume_feed_old"], ForecastConfig().import_cut)
     root = job_dir(spark, "snapshots", out_dir, source_dir)
 
@@ -95,15 +98,22 @@ def delimited_sink(spark: SparkSession, source_dir: str, out_dir=None):
 
 
 def load_feed_lines(lines: DataFrame, path: str, load: str) -> dict[str, DataFrame]:
-    """Classify raw lines once and write valid rows and quarantined lines as one slice.
+    """Classify raw lines once; write good ones as typed rows and bad ones with a reason and their text.
 
-    Both outputs sit in the ``load`` slice of one table (the reason column
-    tells them apart), so a single pass over the lines writes them and a
-    rerun of the same load replaces both at once.
+    Both are parts of the ``load`` slice, split by ``status``, so a single
+    pass over the lines writes them and a rerun of the same load replaces
+    both at once.  Good rows do not keep their raw text.
     """
-    classified = delimited.classify_feed_lines(lines)
-    loaded = replace_slice(classified, path, {"load": load})
-    return {"valid": delimited.valid_feed_rows(loaded), "quarantine": delimited.quarantined_lines(loaded)}
+    bad = F.col("reason").isNotNull()
+    classified = delimited.classify_feed_lines(lines).select(
+        "*", F.when(bad, "quarantine").otherwise("valid").alias("status")
+    )
+    classified = classified.withColumn("line", F.when(bad, F.col("line")))
+    loaded = replace_slice(classified, path, {"load": load}, split_by="status")
+    return {
+        "valid": loaded.where("status = 'valid'").select(*delimited.FEED_FIELDS),
+        "quarantine": delimited.quarantined_lines(loaded.where("status = 'quarantine'")),
+    }
 
 
 def feed_lines_quarantine(spark: SparkSession, source_dir: str, load: str = "feed_dump_lines", out_dir=None):

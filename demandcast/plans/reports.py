@@ -24,7 +24,7 @@ def feed_overlap_reconciliation(spark: SparkSession, source_dir: str):
     """Old, new and merged feeds reconciled month by month."""
     stages = stages_for(spark, source_dir)
     old = feeds.cut_before(stages.old_feed, stages.config.import_cut)
-    return reports.feed_overlap_reconciliation(old, stages.new_feed, stages.merged)
+    return reports.feed_overlap_reconciliation(old, stages.new_feed)
 
 
 def feed_duplicate_audit(spark: SparkSession, source_dir: str):

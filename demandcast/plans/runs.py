@@ -15,19 +15,22 @@ from demandcast.operators.joins import join_null_safe
 from demandcast.plans.forecast import ForecastStages
 from demandcast.plans.ingest import import_snapshot
 from demandcast.session import checkpointed, job_dir, read_table
-from demandcast.sinks.tables import read_partition, replace_slice, write_partition
+from demandcast.sinks.delimited import write_delimited
+from demandcast.sinks.tables import partition_path, read_partition, replace_slice, write_partition
+from demandcast.sources.text_tables import read_text_table
 
 
 # Tables written at the same time when a run is published.
 PUBLISH_CONCURRENCY = 4
 
 
-def publish_stages(stages: ForecastStages, root: str, run_ts: int, save_stages: bool) -> DataFrame:
+def publish_stages(stages: ForecastStages, root: str, run_ts: int, save_stages: bool, as_text: bool = False) -> DataFrame:
     """Write the trend and final tables (and optionally every stage table) for one run.
 
     Each table gets the slice ``run_date=<date>/run_ts=<ts>`` of its own
     folder under ``root``; other runs' slices stay untouched and a rerun of
-    the same ``run_ts`` replaces only its own.  Returns ``(stage, rows)``
+    the same ``run_ts`` replaces only its own.  With ``as_text`` the same
+    slices are also written as tab-separated text under ``<root>/text``.  Returns ``(stage, rows)``
     counted on what was written.
     """
     spark = stages.spark
@@ -39,6 +42,8 @@ def publish_stages(stages: ForecastStages, root: str, run_ts: int, save_stages:
     def publish(name: str) -> DataFrame:
         write_partition(tables[name], f"{root}/{name}", run_slice)
         written = read_partition(spark, f"{root}/{name}", run_slice, tables[name].schema)
+        if as_text:
+            write_delimited(written, partition_path(f"{root}/text/{name}", run_slice))
         return written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("stage"), "rows")
 
     # The tables are independent jobs over checkpointed inputs; submitting a
@@ -70,32 +75,37 @@ def nightly_forecast_run(
     out_dir: str | None = None,
     jdbc_url: str | None = None,
     jdbc_properties: dict | None = None,
+    text_source: bool = False,
+    as_text: bool = False,
 ) -> DataFrame:
     """The nightly job: import, merge feeds, forecast and publish; return the published forecast.
 
     Steps run in order and each writes an idempotent slice keyed by the run,
     so an error stops the run with that error, and restarting with the same
     ``run_ts`` redoes the steps and leaves one copy of this run's outputs.
+    With ``text_source`` the input tables are folders of tab-separated text;
+    with ``as_text`` the results are published in that form too.
     """
     as_of = utc_date_of(run_ts)
     root = job_dir(spark, "nightly", out_dir, source_dir)
-    copies = import_snapshot(spark, source_dir, as_of, f"{root}/snapshots", jdbc_url, jdbc_properties)
+    copies = import_snapshot(spark, source_dir, as_of, f"{root}/snapshots", jdbc_url, jdbc_properties, text_source)
     merged = replace_slice(
-        feeds.merge_feeds(copies["volume_feed_old"], copies["volume_feed_new"]),
+        feeds.with_observed_month(feeds.merge_feeds(copies["volume_feed_old"], copies["volume_feed_new"])),
         f"{root}/snapshots/merged",
         {"snapshot_date": as_of},
+        split_by=feeds.OBSERVED_MONTH,
     )
     stages = ForecastStages(
         copies["volume_feed_old"],
         copies["volume_feed_new"],
         copies["taxonomy"],
-        read_table(spark, source_dir, "segment_renames"),
+        (read_text_table if text_source else read_table)(spark, source_dir, "segment_renames"),
         ForecastConfig(as_of=as_of),
         work_dir=f"{root}/work",
         merged=merged,
     )
     stages.keep_tagged = save_stages
-    publish_stages(stages, f"{root}/published", run_ts, save_stages).collect()
+    publish_stages(stages, f"{root}/published", run_ts, save_stages, as_text).collect()
     run_slice = {"run_date": as_of, "run_ts": run_ts}
     final = read_partition(spark, f"{root}/published/demand_forecast", run_slice, stages.final.schema)
     return final.select("*", F.lit(as_of).alias("run_date"), F.lit(run_ts).cast("bigint").alias("run_ts"))

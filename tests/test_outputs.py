@@ -122,3 +122,34 @@ def test_forecast_saves_every_stage_table(spark, sf0001):
     assert len(stages) == 11 and "trend_timeline" in stages and "exclusive_rows" in stages
     timeline = spark.read.parquet(f"{out}/stages/trend_timeline")
     assert timeline.count() == final.count()
+
+
+def test_nightly_run_from_text_publishes_the_same_forecast_as_text(spark, sf0001):
+    from demandcast.__main__ import main
+    from demandcast.sinks.delimited import to_lines, write_delimited
+    from demandcast.sources.delimited import trim_columns
+
+    source = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ["volume_feed_old", "volume_feed_new", "taxonomy", "segment_renames"]:
+        # Loading text trims every field, so both runs start from trimmed tables.
+        table = trim_columns(read_table(spark, sf0001, name))
+        table.write.parquet(f"{source}/{name}.parquet")
+        write_delimited(table, f"{source}/text/{name}")
+    main(["nightly", "--source", f"{source}/text", "--out", f"{source}/a", "--text-source", "--text-output"])
+    main(["nightly", "--source", source, "--out", f"{source}/b"])
+    run = "demand_forecast/run_date=2016-03-15/run_ts=1458000000"
+    expected = to_lines(spark.read.parquet(f"{source}/b/published/{run}")).collect()
+    found = spark.read.text(f"{source}/a/published/text/{run}").collect()
+    assert sorted(r.value for r in found) == sorted(r.line for r in expected) and expected
+
+
+def test_good_and_bad_lines_are_stored_apart_and_replaced_together(spark):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    good, bad = "1\t2\tcoat\t2015-02-01 00:00:00\t5\tnull\tnull", "1\t2\tcoat"
+    lines = spark.createDataFrame([("f", 1, good), ("f", 2, bad)], "file string, line_no long, line string")
+    loaded = ingest_jobs.load_feed_lines(lines, out, "first")
+    assert [r.keyword for r in loaded["valid"].collect()] == ["coat"]
+    assert [(r.line_no, r.reason, r.line) for r in loaded["quarantine"].collect()] == [(2, "field_count", bad)]
+    assert sorted(x for x in os.listdir(f"{out}/load=first") if "=" in x) == ["status=quarantine", "status=valid"]
+    again = ingest_jobs.load_feed_lines(lines.where("line_no = 0"), out, "first")
+    assert again["valid"].count() == again["quarantine"].count() == 0

@@ -2,7 +2,9 @@
 no single-partition exchanges, and filters and projections reach the Parquet scan."""
 
 import contextlib
+import datetime as dt
 import io
+import tempfile
 
 import pytest
 
@@ -11,7 +13,8 @@ from demandcast.plans import cells as cell_jobs
 from demandcast.plans import forecast as forecast_jobs
 from demandcast.plans import ingest as ingest_jobs
 from demandcast.plans import reports as report_jobs
-from demandcast.operators import cells
+from demandcast.config import ForecastConfig
+from demandcast.operators import cells, feeds
 from demandcast.session import read_table
 
 LAZY_JOBS = [
@@ -61,6 +64,17 @@ def test_window_filter_reaches_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(observed_at" in plan and "LessThan(observed_at" in plan
 
 
+def test_stored_feed_is_read_by_month(spark, sf001):
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    forecast_jobs.merge_feeds(spark, sf001, out_dir=out)
+    stored = spark.read.parquet(f"{out}/merged/snapshot_date=2016-03-15")
+    config = ForecastConfig(as_of=dt.date(2016, 3, 15), history_months=2)
+    rows = feeds.trailing_months(stored, config)
+    assert "PartitionFilters: [isnotnull(observed_month" in plan_text(rows)
+    merged = forecast_jobs.stages_for(spark, sf001).merged
+    assert rows.count() == feeds.trailing_months(merged, config).count() > 0
+
+
 def test_projection_prunes_columns(spark, sf001):
     plan = plan_text(ingest_jobs.select_where(spark, sf001))
     assert "ReadSchema: struct<keyword_id:bigint,keyword:string,observed_at:timestamp_ntz,volume:bigint>" in plan
