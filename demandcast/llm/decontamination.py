@@ -1,18 +1,16 @@
 """Find benchmark items inside documents.
 
-A window as long as most of a benchmark item slides over every document, one
-word at a time, and gets a 64-bit SimHash of its words.  The fingerprints of
-the items' own windows are indexed by each quarter of their bits: two
-fingerprints that differ in at most three bits agree in at least one quarter,
-so looking up all four finds every pair within that radius.  Only then are the
-aligned passage and the item compared exactly, by their weighted five-word
-shingles.
+A passage contains an item when their weighted five-word shingles are similar
+enough.  It then shares so much of the item's weight that the rest is lighter
+than a few of the item's shingles together: at least one of those few stands in
+the passage, unedited.  So documents are searched for these leading shingles,
+of each item the ones that the fewest other items use.  Around each place where
+one stands, every passage of the item's length is compared exactly.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -24,131 +22,138 @@ from pyspark.sql import functions as F
 from demandcast.llm.words import ALPHANUMERIC, Words, hash_words, shingles, split_words, text_slices
 from demandcast.operators.joins import join_small
 
-RADIUS = 3
-QUARTERS = 4
+SHINGLE_WORDS = 5
 ITEMS_AT_ONCE = 20_000
-WORDS_AT_ONCE = 8_192
-LONGEST_WINDOW = 255
-_BIT_VALUES = (1 << np.arange(8, dtype=np.uint8))[None, :, None]
 
 
-def window_length(n_words: int) -> int:
-    """Words in the window for an item: a step of a geometric scale, at most about nine tenths of the item.
-
-    The few lengths keep the passes over a document few; being a little
-    shorter than the item leaves room for an edit near either end.
-    """
-    room = min(LONGEST_WINDOW, max(math.floor(0.9 * n_words), min(n_words, 5)))
-    return max(math.floor(5 * 1.25**k) for k in range(20) if math.floor(5 * 1.25**k) <= room) if room >= 5 else room
-
-
-def fingerprints(hashes: np.ndarray, lengths: Iterable[int]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """SimHashes of all windows of each length over a row of word hashes: length, first window, hashes.
-
-    A bit is set when more than half of the window's words have it set.
-    """
-    lengths = sorted(lengths)
-    for low in range(0, len(hashes), WORDS_AT_ONCE):
-        part = hashes[low : low + WORDS_AT_ONCE + lengths[-1] - 1]
-        bits = np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-        # Counts modulo 256 suffice: no window holds more words.
-        sums = np.zeros((64, len(part) + 1), np.uint8)
-        np.cumsum(bits.T, axis=1, dtype=np.uint8, out=sums[:, 1:])
-        for length in lengths:
-            n = min(len(part) - length + 1, WORDS_AT_ONCE)
-            if n > 0:
-                ones = sums[:, length : length + n] - sums[:, :n]
-                packed = np.bitwise_or.reduce((ones > length // 2).reshape(8, 8, n) * _BIT_VALUES, axis=1)
-                yield length, low, np.ascontiguousarray(packed.T).view(np.uint64).ravel()
+def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers ``first, first + 1, ...`` of each range, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(firsts - np.cumsum(sizes) + sizes, sizes)
 
 
 @dataclass(frozen=True)
 class _Index:
-    """Fingerprints of item windows of one length, found by any quarter of their bits."""
+    """Shingles of items, all of ``size`` words, and the items that each one leads to."""
 
-    prints: np.ndarray
-    items: np.ndarray
-    shifts: np.ndarray
-    order: np.ndarray
+    size: int
+    tokens: np.ndarray
+    # Items that a token leads to: ``led[firsts[token] : firsts[token + 1]]``.
     firsts: np.ndarray
+    led: np.ndarray
+    # By item: its place in the benchmark, its shingles, and how many of them a similar passage shares at least.
+    items: np.ndarray
+    lengths: np.ndarray
+    needed: np.ndarray
+    # By item: its distinct tokens, sorted, and how often it has each.
+    weights: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def build(cls, entries: list[tuple[int, int, int]]) -> _Index:
-        prints, items, shifts = (np.array(x, t) for x, t in zip(zip(*entries), (np.uint64, np.int64, np.int64)))
-        quarters = prints.view(np.uint16).reshape(-1, QUARTERS).T
-        order = np.argsort(quarters, axis=1, kind="stable")
-        sizes = np.stack([np.bincount(q, minlength=1 << 16) for q in quarters])
-        return cls(prints, items, shifts, order, np.pad(np.cumsum(sizes, axis=1), ((0, 0), (1, 0))))
-
-    def within(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a found fingerprint and an indexed one that differ in at most ``RADIUS`` bits."""
-        pairs = []
-        quarters = found.view(np.uint16).reshape(-1, QUARTERS)
-        for k in range(QUARTERS):
-            first = self.firsts[k][quarters[:, k]]
-            size = self.firsts[k][quarters[:, k].astype(np.int64) + 1] - first
-            hit = np.flatnonzero(size)
-            window = np.repeat(hit, size[hit])
-            ends = np.cumsum(size[hit])
-            entry = self.order[k][np.arange(len(window)) + np.repeat(first[hit] - ends + size[hit], size[hit])]
-            near = np.bitwise_count(found[window] ^ self.prints[entry]) <= RADIUS
-            pairs.append((window[near], entry[near]))
-        return tuple(np.concatenate(side) for side in zip(*pairs))
-
-
-def _weights(hashes: np.ndarray) -> Counter:
-    n = len(hashes)
-    none = np.zeros(n, np.int64)
-    return Counter(shingles(Words(none, none, hashes, np.array([0, n])))[0].tolist())
-
-
-def similarity(one: Counter, other: Counter) -> float:
-    """Weighted Jaccard similarity: shared weight over all weight."""
-    shared = sum((one & other).values())
-    return shared / max(1, sum(one.values()) + sum(other.values()) - shared)
+    def build(cls, size: int, items: list[int], hashed: list[np.ndarray], threshold: float) -> _Index:
+        own = []
+        for hashes in hashed:
+            none = np.zeros(len(hashes), np.int64)
+            own.append(shingles(Words(none, none, hashes, np.array([0, len(hashes)])), size)[0])
+        tokens, at = np.unique(np.concatenate(own), return_inverse=True)
+        lengths = np.array([len(found) for found in own])
+        # The small allowance keeps rounding from asking for one more than the threshold does.
+        needed = np.maximum(1, np.ceil(threshold * lengths - 1e-9)).astype(np.int64)
+        weights = [np.unique(found, return_counts=True) for found in np.split(at, np.cumsum(lengths)[:-1])]
+        users = np.bincount(np.concatenate([found for found, _ in weights]), minlength=len(tokens))
+        leading = []
+        for (found, counts), length, least in zip(weights, lengths, needed):
+            order = np.argsort(users[found], kind="stable")
+            before = np.cumsum(counts[order]) - counts[order]
+            leading.append(found[order][before <= length - least])
+        led = np.repeat(np.arange(len(items)), [len(found) for found in leading])
+        leading = np.concatenate(leading)
+        firsts = np.append(0, np.cumsum(np.bincount(leading, minlength=len(tokens))))
+        led = led[np.argsort(leading, kind="stable")]
+        return cls(size, tokens, firsts, led, np.array(items), lengths, needed, weights)
+
+    def search(self, words: Words, threshold: float) -> Iterator[tuple[int, int, int, float]]:
+        """Text, item, first word and similarity of the most similar passage, for each text and item that reach the threshold."""
+        hashes, rows_first = shingles(words, self.size)
+        at = np.minimum(np.searchsorted(self.tokens, hashes), len(self.tokens) - 1)
+        known = self.tokens[at] == hashes
+        place = np.flatnonzero(known)
+        token = at[place]
+        sizes = self.firsts[token + 1] - self.firsts[token]
+        item = self.led[_ranges(self.firsts[token], sizes)]
+        place = np.repeat(place, sizes)
+        row = np.searchsorted(rows_first, place, "right") - 1
+        low = np.maximum(place - self.lengths[item] + 1, rows_first[row])
+        high = np.minimum(place + self.lengths[item], rows_first[row + 1])
+        # Where fewer shingles of any item stand nearby than this one needs, no passage reaches the threshold.
+        before = np.append(0, np.cumsum(known))
+        near = before[high] - before[low] >= self.needed[item]
+        row, item, low, high = row[near], item[near], low[near], high[near]
+        order = np.lexsort((high, low, item, row))
+        row, item, low, high = row[order], item[order], low[order], high[order]
+        # Overlapping stretches of one text and item are searched as one.
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])
+        starts = np.flatnonzero(new)
+        best: dict[tuple[int, int], tuple[float, int]] = {}
+        for first, last in zip(starts, np.append(starts[1:], len(row)) - 1):
+            key, begin, end = (int(row[first]), int(item[first])), int(low[first]), int(high[last])
+            tokens = np.where(known[begin:end], at[begin:end], -1)
+            text = (int(rows_first[key[0]]) - begin, int(rows_first[key[0] + 1]) - begin)
+            score, start = most_similar(tokens, text, *self.weights[key[1]], int(self.lengths[key[1]]))
+            if score >= threshold:
+                found = (score, -(start - text[0]))
+                best[key] = max(best.get(key, found), found)
+        for (text, item), (score, start) in best.items():
+            yield text, int(self.items[item]), -start, score
+
+
+def most_similar(
+    tokens: np.ndarray, text: tuple[int, int], own: np.ndarray, counts: np.ndarray, length: int
+) -> tuple[float, int]:
+    """Weighted Jaccard similarity and start of the most similar passage, the first of equals.
+
+    ``tokens`` is a stretch of a text that begins and ends at ``text``, counted
+    from the stretch; ``own`` are the item's distinct tokens, ``counts`` how
+    often it has each, ``length`` times in all.  Passages are as long as the item, or
+    shorter where the text begins or ends.
+    """
+    at = np.minimum(np.searchsorted(own, tokens), len(own) - 1)
+    place = np.flatnonzero(own[at] == tokens)
+    at = at[place]
+    # A passage that begins at or before an earlier token of the same kind may have enough of them already.
+    since = place - length + 1
+    order = np.argsort(at, kind="stable")
+    sorted_at, nth = at[order], np.arange(len(at))
+    earlier = nth - counts[sorted_at]
+    full = (earlier >= 0) & (sorted_at[earlier] == sorted_at)
+    since[order[full]] = np.maximum(since[order[full]], place[order[earlier[full]]] + 1)
+    # Passages may begin up to ``length - 1`` places before the stretch.
+    shift = length - 1
+    change = np.bincount(since + shift, minlength=len(tokens) + length + 1)
+    change = change - np.bincount(place + 1 + shift, minlength=len(change))
+    shared = np.cumsum(change)[:-1]
+    starts = np.arange(len(shared)) - shift
+    sizes = np.maximum(np.minimum(starts + length, text[1]) - np.maximum(starts, text[0]), 0)
+    scores = shared / (length + sizes - shared)
+    best = int(np.argmax(scores))
+    return float(scores[best]), max(int(starts[best]), text[0])
 
 
 def _find(docs: DataFrame, items: list[tuple[int, str]], threshold: float) -> DataFrame:
-    hashed = [hash_words(text.lower(), ALPHANUMERIC) for _, text in items]
-    entries: dict[int, list[tuple[int, int, int]]] = {}
-    for n, hashes in enumerate(hashed):
-        if len(hashes):
-            for length, low, prints in fingerprints(hashes, [window_length(len(hashes))]):
-                entries.setdefault(length, []).extend((int(p), n, low + k) for k, p in enumerate(prints))
-    indexes = {length: _Index.build(found) for length, found in entries.items()}
-    weights = [_weights(hashes) for hashes in hashed]
     ids = [item_id for item_id, _ in items]
+    by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for n, (_, text) in enumerate(items):
+        hashes = hash_words(text.lower(), ALPHANUMERIC)
+        if len(hashes):
+            by_size.setdefault(min(len(hashes), SHINGLE_WORDS), []).append((n, hashes))
+    indexes = [_Index.build(size, *map(list, zip(*own)), threshold) for size, own in by_size.items()]
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, rows = batch.column("doc_id").to_pylist(), []
             for low, data, offsets in text_slices(batch.column("text")):
                 words = split_words(data, offsets, ALPHANUMERIC)
-                seen = set()
-                for length, start, prints in fingerprints(words.hashes, indexes) if indexes else ():
-                    index = indexes[length]
-                    window, entry = index.within(prints)
-                    if not len(window):
-                        continue
-                    window = window + start
-                    row = np.searchsorted(words.firsts, window, "right") - 1
-                    inside = window + length <= words.firsts[row + 1]
-                    seen.update(
-                        zip(
-                            row[inside].tolist(),
-                            index.items[entry[inside]].tolist(),
-                            (window - index.shifts[entry])[inside].tolist(),
-                        )
-                    )
-                best: dict[tuple[int, int], tuple[float, int]] = {}
-                for row, item, at in seen:
-                    first = max(at, words.firsts[row])
-                    passage = words.hashes[first : min(at + len(hashed[item]), words.firsts[row + 1])]
-                    score = similarity(_weights(passage), weights[item])
-                    if score >= threshold:
-                        found = (score, -int(first - words.firsts[row]))
-                        best[row, item] = max(best.get((row, item), found), found)
-                rows += [(names[low + row], ids[item], -at, score) for (row, item), (score, at) in sorted(best.items())]
+                found = sorted(match for index in indexes for match in index.search(words, threshold))
+                rows += [(names[low + row], ids[item], at, score) for row, item, at, score in found]
             columns = list(zip(*rows)) or [[]] * 4
             types = (pa.int64(), pa.int64(), pa.int64(), pa.float64())
             yield pa.RecordBatch.from_arrays(
@@ -164,8 +169,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``.  One
     row per document and item, at the most similar passage (the first of
-    equals); case and punctuation do not count.  Null texts and items without
-    words match nothing.  The benchmark is sent to the tasks in blocks of
+    equals) of as many words as the item has, or fewer where the document
+    begins or ends; case and punctuation do not count.  Null texts and items
+    without words match nothing.  The benchmark is sent to the tasks in blocks of
     about ``ITEMS_AT_ONCE`` items, each of which passes over all documents.
     """
     blocks = max(1, math.ceil(benchmark.count() / ITEMS_AT_ONCE))

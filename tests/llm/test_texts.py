@@ -1,8 +1,9 @@
 """Operators that judge or cut whole texts, against plain-Python readings of the same rules."""
 
+import random
 import re
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -132,6 +133,37 @@ def test_benchmark_items_are_found_and_clean_documents_stay(spark, docs):
     assert not {r.doc_id for r in left.collect()} & {6, 7, 8, 9, 10}
 
 
+def test_reworded_items_match_comparison_of_every_passage(spark):
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
+    pieces = lambda text: Counter(tuple(text[k : k + 5]) for k in range(max(1, len(text) - 4)))
+    items = {n: words(length) for n, length in enumerate([1, 4, 5, 12, 20, 59, 59, 100, 100, 200, 200])}
+    items[11] = words(6) * 5
+    texts = {}
+    for n, item in items.items():
+        # One phrase in the middle reworded, from none of the item to about a fifth; some texts begin or end inside it.
+        for edited in {0, 1, len(item) // 30, len(item) // 17, len(item) // 12, len(item) // 5}:
+            at = (len(item) - edited) // 2
+            passage = item[:at] + words(edited) + item[at + edited :]
+            texts[len(texts)] = words(30) + passage + words(30)
+            texts[len(texts)] = passage[len(item) // 10 :] + words(9)
+            texts[len(texts)] = words(9) + passage[: len(item) - len(item) // 10]
+    expected = {}
+    for (d, text), (i, item) in product(texts.items(), items.items()):
+        own = pieces(item)
+        if len(item) >= 5 and (own & pieces(text)).total() < 0.8 * own.total():
+            continue  # No part of the text can share more than all of it does.
+        for at in range(1 - len(item), len(text)):
+            passage = pieces(text[max(0, at) : at + len(item)])
+            score = (own & passage).total() / (own | passage).total()
+            if score >= 0.8 and score > expected.get((d, i), (0, 0))[1]:
+                expected[d, i] = (max(0, at), score)
+    docs = spark.createDataFrame([(d, " ".join(text)) for d, text in texts.items()], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.first_word, r.similarity) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == expected
+
+
 @pytest.mark.parametrize(
     "run", [similarity_join.near_duplicates, repeats.remove_repeats, quality.clean_lines, licenses.scan_licenses]
 )
