@@ -1,7 +1,9 @@
 """Find licence notices in documents by set-similarity join with templates.
 
-A document's text blocks (sentences and lines) match a template when they
-contain at least a given share of its distinct words.  Template words are
+A document's text blocks (sentences, and headings or lists between blank lines)
+match a template when they contain at least a given share of its distinct words.
+A notice may be wrapped over several lines; its words then stand close
+together, while those of a long list may only add up by chance.  Template words are
 ordered by how often the whole corpus uses them, rarest first: a block that
 meets the threshold must hold one of the first few, so nearly all blocks are
 passed over after a look-up.  Blocks that have too few words, or whose first
@@ -12,6 +14,7 @@ dropped next; the rest are counted exactly.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
@@ -48,6 +51,8 @@ TEMPLATES = {
     ),
     "mpl-2": ("subject to the terms of the mozilla public license v 2 0",),
 }
+# Over how many words a notice of one word may be spread when it runs over several lines.
+WRAPPED_SPREAD = 2
 MATCH = "struct<label: string, first_word: bigint, last_word: bigint, containment: double>"
 SCHEMA = (
     "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -66,6 +71,26 @@ def _positions(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray,
     return known, at[known]
 
 
+def most_together(places: np.ndarray, lines: np.ndarray, kinds: np.ndarray, spread: int) -> int:
+    """Most kinds of words that stand on one line, or within ``spread`` words across lines.
+
+    Words are given by their ascending places, their lines and their kinds.
+    """
+    held: Counter = Counter()
+    most = first = 0
+    rows = list(zip(places.tolist(), lines.tolist(), kinds.tolist()))
+    for place, line, kind in rows:
+        held[kind] += 1
+        while rows[first][1] != line and place - rows[first][0] >= spread:
+            gone = rows[first][2]
+            held[gone] -= 1
+            if not held[gone]:
+                del held[gone]
+            first += 1
+        most = max(most, len(held))
+    return most
+
+
 def template_word_counts(docs: DataFrame, templates: Mapping[str, Iterable[str]]) -> np.ndarray:
     """How often all documents use each template word, in the vocabulary's order."""
     vocabulary = _vocabulary(templates)
@@ -108,12 +133,13 @@ def scan_licenses(
     sets = []
     for label, texts in templates.items():
         for text in texts:
-            own = np.unique(_positions(vocabulary, hash_words(text, ALPHANUMERIC))[1])
+            hashes = hash_words(text, ALPHANUMERIC)
+            own = np.unique(_positions(vocabulary, hashes)[1])
             own = own[np.argsort(rank[own])]
-            sets.append((label, own, math.ceil(containment * len(own))))
+            sets.append((label, own, math.ceil(containment * len(own)), WRAPPED_SPREAD * len(hashes)))
     # A block that holds enough of a set holds one of its rarest words, up to here.
     leading = np.zeros(len(vocabulary), bool)
-    for _, own, needed in sets:
+    for _, own, needed, _ in sets:
         leading[own[: len(own) - needed + 1]] = True
     sequences = [(hash_words(phrase, ALPHANUMERIC), label) for phrase, label in phrases.items()]
 
@@ -134,9 +160,11 @@ def scan_licenses(
                 matches: list[list[dict]] = [[] for _ in range(n)]
                 known, token = _positions(vocabulary, words.hashes)
                 if leading[token].any():
-                    # A block ends at a newline, at a full stop before white space, and with its text.
+                    # A block ends at a line without words, at a full stop before white space, and with its text.
                     stops = np.isin(data, np.frombuffer(b".!?", np.uint8))
-                    breaks = data == 10
+                    breaks = np.zeros(len(data), bool)
+                    newlines = np.flatnonzero(data == 10)
+                    breaks[newlines[1:][np.diff(np.searchsorted(words.starts, newlines)) == 0]] = True
                     breaks[1:] |= stops[:-1] & ~NOT_SPACE[data[1:]]
                     block = np.cumsum(breaks)[words.starts] + rows
                     first_of_block = np.flatnonzero(np.diff(block, prepend=-1))
@@ -146,7 +174,7 @@ def scan_licenses(
                     candidate[block[known[leading[token]]]] = True
                     chosen = candidate[block[known]]
                     pairs = np.unique(np.stack([block[known[chosen]], token[chosen]]), axis=1)
-                    for label, own, needed in sets:
+                    for label, own, needed, spread in sets:
                         place = np.full(len(vocabulary), len(own))
                         place[own] = np.arange(len(own))
                         at = place[pairs[1]]
@@ -157,7 +185,14 @@ def scan_licenses(
                         lengths = end_of_block[blocks] - first_of_block[blocks]
                         possible = (lengths >= needed) & (len(own) - first_match >= needed)
                         shared = np.bincount(group, minlength=len(blocks))
-                        for b, share in zip(blocks[possible & (shared >= needed)], shared[possible & (shared >= needed)]):
+                        for b in blocks[possible & (shared >= needed)]:
+                            inside = slice(*np.searchsorted(known, (first_of_block[b], end_of_block[b])))
+                            inside = np.arange(inside.start, inside.stop)[place[token[inside]] < len(own)]
+                            places = known[inside]
+                            lines = np.searchsorted(newlines, words.starts[places])
+                            share = most_together(places, lines, token[inside], spread)
+                            if share < needed:
+                                continue
                             row = rows[first_of_block[b]]
                             start = words.firsts[row]
                             matches[row].append(

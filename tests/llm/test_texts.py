@@ -133,6 +133,30 @@ def test_benchmark_items_are_found_and_clean_documents_stay(spark, docs):
     assert not {r.doc_id for r in left.collect()} & {6, 7, 8, 9, 10}
 
 
+def test_notices_wrapped_over_lines_are_found(spark):
+    # Made up: documents with the usual wording of each licence, the second time as a comment in source code.
+    notices = {
+        "mit": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software.""",
+        "bsd": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:""",
+        "gpl": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    }
+    texts = [(label, f"Title\n\n{notice}\n\nMore text") for label, notice in notices.items()]
+    texts += [(label, "/*\r\n * " + text.replace("\n", "\r\n * ") + "\r\n */") for label, text in texts]
+    # Words of one notice in separate paragraphs are no notice.
+    texts.append(("", notices["bsd"].replace("\n", "\n\n")))
+    rows = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in licenses.scan_licenses(rows).collect()} == {n: label for n, (label, _) in enumerate(texts)}
+
+
 def test_reworded_items_match_comparison_of_every_passage(spark):
     rng = random.Random(5)
     words = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
