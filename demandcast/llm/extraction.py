@@ -3,8 +3,9 @@
 The standard library's HTML parser streams a page's events.  They are cut
 into lines at block elements, and each line gets the ratio of its text to the
 tags it needed.  The ratios are smoothed with a Gaussian, lines above a
-threshold form the content clusters, and the smallest page element that holds
-them is the content region.  All of that region's own text is kept, short
+threshold form the content clusters.  The content region is the article that
+holds nearly all of them, or on a page without one the smallest element that
+holds all of them and all main headings.  All of that region's own text is kept, short
 lines too; menus, adverts, forms and other furniture inside it are not.
 """
 
@@ -44,7 +45,7 @@ CLOSED_BY_NEXT = {"p": "p", "li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr"
 
 SMOOTHING_WIDTH = 2.0
 THRESHOLD_SHARE = 0.5
-REGION_SHARE = 0.8
+ARTICLE_SHARE = 0.8
 
 
 class _Line:
@@ -165,28 +166,19 @@ def main_text(html: str | None) -> str:
         return ""
     smooth = _smoothed([len(line.text) / max(1, line.tags) for line in lines])
     threshold = THRESHOLD_SHARE * sum(smooth) / len(smooth)
-    held: dict[int, int] = {}
-    total = 0
-    for line, ratio in zip(lines, smooth):
-        if ratio >= threshold:
-            total += len(line.text)
-            for region in line.regions:
-                held[region] = held.get(region, 0) + len(line.text)
+    content = [line for line, ratio in zip(lines, smooth) if ratio >= threshold]
+    held = dict.fromkeys(parser.articles, 0)
+    for line in content:
+        for region in parser.articles.intersection(line.regions):
+            held[region] += len(line.text)
     # Regions are numbered in page order, so of nested ones the innermost has the largest number.
-    region = max(r for r, chars in held.items() if chars >= REGION_SHARE * total)
-    path = next(line.regions for line in lines if region in line.regions)
-    path = path[: path.index(region) + 1]
-    outer = [r for r in path if r in parser.articles]
-    if outer:
-        region = outer[-1]
-    elif not any(line.heading for line in lines if region in line.regions):
-        # The headline may stand just outside the element with the paragraphs.
-        for parent in reversed(path[:-1]):
-            inside = [line for line in lines if parent in line.regions]
-            if any(line.heading for line in inside):
-                if sum(len(line.text) for line in inside) * REGION_SHARE <= total:
-                    region = parent
-                break
+    marked = [r for r, chars in held.items() if chars >= ARTICLE_SHARE * sum(len(line.text) for line in content)]
+    if marked:
+        region = max(marked)
+    else:
+        # The headline and short sections may be too short for a cluster; their headings show where they stand.
+        content += [line for line in lines if line.heading]
+        region = max(set.intersection(*(set(line.regions) for line in content)))
     return "\n".join(line.text for line in lines if region in line.regions)
 
 

@@ -203,3 +203,12 @@ def test_main_text_keeps_the_article_only():
         </article><footer>&copy; us</footer>"""
     assert main_text(page) == "Head & line\nFirst bold part.\nSecond."
     assert main_text(None) == main_text("") == main_text("<p></p>") == ""
+
+
+def test_main_text_keeps_short_sections_beside_a_long_one():
+    # Made up: a page without an article element.
+    long = "".join(f"<p>Paragraph {n} of the long section says quite a lot about its subject, at some length.</p>" for n in range(20))
+    page = f"""<body><nav><a>Home</a></nav><div><h1>Headline</h1><div><h2>Long</h2>{long}</div>
+        <div><h2>Short</h2><p>A brief remark.</p></div></div><footer>us</footer></body>"""
+    lines = main_text(page).split("\n")
+    assert lines[:2] == ["Headline", "Long"] and lines[-2:] == ["Short", "A brief remark."] and len(lines) == 24
