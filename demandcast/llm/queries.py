@@ -18,6 +18,7 @@ from demandcast.llm import (
     extraction,
     licenses,
     mixing,
+    packing,
     quality,
     repeats,
     similarity_join,
@@ -32,9 +33,9 @@ def new_folder(spark: SparkSession, job: str) -> str:
     return f"{job_dir(spark, job)}/{uuid.uuid4().hex}"
 
 
-def default_tokenizer() -> str:
-    """The byte-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file, by default the byte-level BPE, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -63,6 +64,13 @@ def token_record_digests(spark: SparkSession, source_dir: str, tokenizer_path: s
     return token_records.record_digests(spark, manifest, folder)
 
 
+def packed_pieces(spark: SparkSession, source_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Pack all documents into training sequences, then list the pieces read back from them."""
+    tokenizer_path = tokenizer_path or default_tokenizer("word_bpe_49k.json")
+    docs = read_table(spark, source_dir, "documents")
+    return packing.piece_digests(packing.pack_documents(docs, new_folder(spark, "packed"), tokenizer_path))
+
+
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all pages to deduplicated web archives, then list the records read back from them."""
     folder = new_folder(spark, "web_archives")

@@ -15,13 +15,9 @@ checksums from degenerating.
 
 from __future__ import annotations
 
-import os
-import re
 import struct
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from itertools import chain, compress
 
 import numpy as np
 import pandas as pd
@@ -29,16 +25,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from demandcast.llm.encoding import encoder_for
 from demandcast.llm.storage import new_file, open_file
 
 MASK = 0xA282EAD8
-# A space inside a run of white space: only there can a token reach across it.
-INNER_SPACE = re.compile(r"\s (?:\s|\Z)")
-DOCS_AT_ONCE = 250
-PIECES_AT_ONCE = 5_000
-PIECES_KEPT = 400_000
 
 
 def masked_crc(data: bytes) -> int:
@@ -68,100 +59,6 @@ def read_frame(source) -> tuple[int | None, np.ndarray] | None:
     return (key if has_key else None), np.frombuffer(data, f"<u{width}", offset=10)
 
 
-class _Pieces(dict):
-    """Numbers pieces in the order they are first asked for, and lists the new ones."""
-
-    def __init__(self) -> None:
-        self.new: list = []
-
-    def __missing__(self, piece):
-        self.new.append(piece)
-        self[piece] = number = len(self)
-        return number
-
-
-class Encoder:
-    """Encodes whole texts with a byte-level BPE tokenizer file.
-
-    Byte-level BPE never joins text across a space that borders on a
-    non-space, so a text's ids are those of its space-separated pieces in a
-    row.  What a piece encodes to is remembered; texts where a token might span
-    a space go through the tokenizer whole.  Past ``PIECES_KEPT`` pieces the
-    less used half is forgotten, so memory stays bounded and common words stay
-    known.
-    """
-
-    def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._pieces = _Pieces()
-        self._ids = np.empty(0, self.id_type)
-        self._ends = np.zeros(1, np.int64)
-        self._uses = np.empty(0, np.int32)
-
-    def _joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of numbered pieces in a row, and where each piece's end."""
-        lengths = np.diff(self._ends)[numbers]
-        ends = np.cumsum(lengths)
-        taken = np.repeat(self._ends[numbers] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
-        return self._ids[taken], np.append(0, ends)
-
-    def _forget_rare(self) -> None:
-        """Forget the half of the pieces that the fewest calls have used."""
-        kept = np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2])
-        is_kept = np.zeros(len(self._uses), bool)
-        is_kept[kept] = True
-        pieces = _Pieces()
-        pieces.update(zip(compress(self._pieces, is_kept.tolist()), range(len(kept))))
-        self._ids, self._ends = self._joined(kept)
-        self._pieces, self._uses = pieces, self._uses[kept]
-
-    def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, self.id_type) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self) -> None:
-        """Encode the pieces seen for the first time.  A tuple marks a text's first piece, without a space before."""
-        if new := self._pieces.new:
-            found = []
-            for low in range(0, len(new), PIECES_AT_ONCE):
-                part = new[low : low + PIECES_AT_ONCE]
-                found += self._whole([p[0] if isinstance(p, tuple) else f" {p}" for p in part])
-            self._ids = np.concatenate([self._ids, *found])
-            self._ends = np.append(self._ends, self._ends[-1] + np.cumsum([len(ids) for ids in found]))
-            self._uses = np.append(self._uses, np.zeros(len(new), np.int32))
-            self._pieces.new = []
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self._pieces) > PIECES_KEPT:
-            self._forget_rare()
-        whole = {n for n, text in enumerate(texts) if INNER_SPACE.search(text)}
-        split = [[] if n in whole else text.split(" ") for n, text in enumerate(texts)]
-        for pieces in split:
-            if pieces:
-                pieces[0] = (pieces[0],)
-        numbers = np.fromiter(map(self._pieces.__getitem__, chain.from_iterable(split)), np.int64)
-        self._learn()
-        self._uses[numbers] += 1
-        ids, ends = self._joined(numbers)
-        at = ends[np.cumsum([0, *map(len, split)])]
-        out = [ids[low:high] for low, high in zip(at, at[1:])]
-        for n in whole:
-            # One at a time: the tokenizer's own result takes many times the text's size.
-            [out[n]] = self._whole([texts[n]])
-        return out
-
-
-@lru_cache(maxsize=1)
-def encoder_for(path: str) -> Encoder:
-    """The worker process's encoder, which keeps what it has learned from one task to the next.
-
-    It uses one thread: every core already runs a task.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Encoder(path)
-
-
 MANIFEST = "shard int, n_records long, n_tokens long"
 
 
@@ -171,7 +68,8 @@ def write_records(
     """Encode every whole text and write shards to ``folder``; returns their manifest, read back.
 
     ``docs`` has an integer ``key`` and ``text``.  Null and empty texts give a
-    record with only ``end_id``; equal keys keep a record each.  With
+    record with only ``end_id``; equal keys keep a record each.  A special
+    token's string inside a text is encoded as ordinary text.  With
     ``in_order`` the shards and the records inside them ascend by key (null
     first); without it, rows stay as they come, which keeps a mixture's
     shuffled order.  The manifest lists ``shard, n_records, n_tokens``.
@@ -186,14 +84,12 @@ def write_records(
         offsets, n_tokens = [0], 0
         with new_file(folder, f"tokens-{shard:05d}.rec") as out:
             for batch in batches:
-                for low in range(0, batch.num_rows, DOCS_AT_ONCE):
-                    part = batch.slice(low, DOCS_AT_ONCE)
-                    texts = part.column("text").to_pylist()
-                    for name, ids in zip(part.column("key").to_pylist(), encoder.encode(texts)):
-                        record = frame(name, np.concatenate([ids, end]))
-                        out.write(record)
-                        offsets.append(offsets[-1] + len(record))
-                        n_tokens += len(ids) + 1
+                ids, ends = encoder.encode(batch.column("text"))
+                for name, low, high in zip(batch.column("key").to_pylist(), np.append(0, ends), ends):
+                    record = frame(name, np.concatenate([ids[low:high], end]))
+                    out.write(record)
+                    offsets.append(offsets[-1] + len(record))
+                    n_tokens += int(high - low) + 1
         with new_file(folder, f"tokens-{shard:05d}.idx") as out:
             out.write(np.array(offsets, "<u8").tobytes())
         summary = {"shard": [shard], "n_records": [len(offsets) - 1], "n_tokens": [n_tokens]}

@@ -4,10 +4,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from demandcast.llm import chat, mixing, token_records, warc
+from demandcast.llm.encoding import Encoder
 from demandcast.llm.queries import default_tokenizer, new_folder
 
 # Made up: white space where tokens may span a space, control strings, text beyond ASCII.
@@ -18,8 +20,8 @@ def test_encoder_agrees_with_the_tokenizer():
     plain = Tokenizer.from_file(default_tokenizer())
     plain.encode_special_tokens = True
     texts = [text or "" for text in TEXTS]
-    found = token_records.Encoder(default_tokenizer()).encode(texts)
-    assert [ids.tolist() for ids in found] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+    ids, ends = Encoder(default_tokenizer()).encode(pa.array(texts))
+    assert [ids[low:high].tolist() for low, high in zip([0, *ends], ends)] == [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
 
 
 def test_token_records_keep_order_and_index(spark):
