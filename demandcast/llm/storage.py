@@ -31,3 +31,10 @@ def open_file(folder: str, name: str) -> NativeFile:
     """Open ``<folder>/<name>`` for reading at any position."""
     system, path = fs.FileSystem.from_uri(folder)
     return system.open_input_file(f"{path}/{name}")
+
+
+def file_names(folder: str) -> list[str]:
+    """Names of the complete files in ``folder``, in order; none if it does not exist."""
+    system, path = fs.FileSystem.from_uri(folder)
+    found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
+    return sorted(info.base_name for info in found if info.is_file and not info.base_name.startswith("."))
