@@ -72,13 +72,13 @@ def segment_weights(exclusive: DataFrame) -> DataFrame:
 
 
 def attach_weights(shared: DataFrame, weights: DataFrame, segment_bound: int | None = None) -> DataFrame:
-    """Shared rows with their segment's weight; weightless segments drop out.
+    """Shared rows with their segment's weight; weightless segments drop out, one without a name does not.
 
     ``weights`` has one row per segment, so at most ``segment_bound`` rows
     when the segments have been counted; it is broadcast once its size is
     proven, so ``shared`` is not shuffled by segment.
     """
-    return join_small(shared, weights, "segment", "inner", row_bound=segment_bound).select(
+    return join_small(shared, weights, ["segment"], "inner", row_bound=segment_bound, null_safe=True).select(
         "segment", "keyword", "month", "volume", "weight"
     )
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.functions.dates import ntz_literal
+from demandcast.session import checkpointed
 
 CELL_KEY = ["row_key", "family", "qualifier"]
 CELL_COLUMNS = CELL_KEY + ["version_ts", "seq", "value"]
@@ -119,3 +120,47 @@ def cell_row_view(cells: DataFrame) -> DataFrame:
     newest = cells.groupBy("row_key", key).agg(F.max(F.struct("version_ts", "seq", "value")).alias("_v"))
     entry = F.struct(F.col("key"), F.col("_v.value").alias("value"))
     return newest.groupBy("row_key").agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+
+
+def _changes(versions: DataFrame, group: list[str]) -> DataFrame:
+    """Versions with the value before, in time order within each group, and whether they are the group's first."""
+    in_order = Window.partitionBy(*group).orderBy("version_ts", "seq", "value")
+    return versions.withColumns(
+        {"_before": F.lag("value").over(in_order), "_first": F.row_number().over(in_order) == 1}
+    )
+
+
+def cell_change_history(cells: DataFrame, long_history: int = 1_000_000) -> DataFrame:
+    """Every change of a cell's value: the version that made it, the value before and the new one.
+
+    A cell's first version counts as a change from null.  Writes that repeat
+    the current value, and repeated rows, give no row.  Versions are ordered by
+    time, ties by ``seq``.
+
+    Cells with more than ``long_history`` versions are sorted into ranges that
+    several tasks share; each range's first version is then compared with the
+    last one before it.  All other cells take one shuffle.
+    """
+    cells = cells.select(*CELL_COLUMNS)
+    long_cells = checkpointed(cells.groupBy(*CELL_KEY).count().where(F.col("count") > long_history).drop("count"))
+    # At most one in ``long_history`` rows starts such a cell.
+    n_long = long_cells.count()
+    found = _changes(cells if n_long == 0 else cells.join(long_cells, CELL_KEY, "left_anti"), CELL_KEY)
+    if n_long:
+        ranges = cells.join(long_cells, CELL_KEY, "left_semi").repartitionByRange(*CELL_KEY, "version_ts", "seq", "value")
+        compared = _changes(checkpointed(ranges.withColumn("_range", F.spark_partition_id())), ["_range", *CELL_KEY])
+        # One row per range and cell in it; ranges and long cells are both few.
+        newest = F.max(F.struct("version_ts", "seq", "value"))["value"]
+        lasts = compared.groupBy("_range", *CELL_KEY).agg(newest.alias("_last"))
+        by_range = Window.partitionBy(*CELL_KEY).orderBy("_range")
+        lasts = lasts.select("_range", *CELL_KEY, F.lag("_last").over(by_range).alias("_carried"), F.row_number().over(by_range).alias("_n"))
+        compared = compared.join(lasts, ["_range", *CELL_KEY])
+        carried = F.col("_first") & (F.col("_n") > 1)
+        found = found.unionByName(
+            compared.withColumns(
+                {"_before": F.when(carried, F.col("_carried")).otherwise(F.col("_before")), "_first": F.col("_first") & ~carried}
+            ).select(*found.columns)
+        )
+    return found.where(F.col("_first") | ~F.col("value").eqNullSafe(F.col("_before"))).select(
+        *CELL_KEY, "version_ts", "seq", F.col("_before").alias("old_value"), F.col("value").alias("new_value")
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcast.config import ForecastConfig
-from demandcast.functions.dates import month_start, ntz_literal
+from demandcast.functions.dates import month_start, ntz_literal, parse_datetime_text
 
 # Columns of a volume feed, in file order.
 FEED_COLUMNS = ["id", "keyword_id", "keyword", "observed_at", "volume", "created_at", "modified_at"]
@@ -37,6 +37,25 @@ def merge_feeds(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.select(*FEED_COLUMNS).unionByName(new.select(*FEED_COLUMNS)).distinct()
 
 
+def flag_superseded(merged: DataFrame) -> DataFrame:
+    """Add ``superseded``: whether the feed holds a later version of the same capture.
+
+    Versions of a capture share its ``id``; a missing or unreadable
+    ``modified_at`` is earlier than any time.  Rows that share the latest time
+    all stay current, and so do rows without an id.  Only ids with different
+    times take part in the join, so a hot id or many unrevised captures cost
+    no more than their partial aggregation.
+    """
+    modified = parse_datetime_text(F.col("modified_at"))
+    times = merged.select("id", modified.alias("_time")).where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max("_time").alias("_latest"), F.min("_time").alias("_first"), F.count_if(F.col("_time").isNull()).alias("_unknown")
+    )
+    revised = times.where((F.col("_first") < F.col("_latest")) | (F.col("_latest").isNotNull() & (F.col("_unknown") > 0)))
+    flagged = merged.join(revised.select("id", "_latest"), "id", "left")
+    older = F.col("_latest").isNotNull() & (modified.isNull() | (modified < F.col("_latest")))
+    return flagged.withColumn("superseded", older).drop("_latest")
+
+
 def trailing_months(feed: DataFrame, config: ForecastConfig) -> DataFrame:
     """Rows observed in the ``history_months`` full months before the as-of month.
 

@@ -6,6 +6,8 @@ bounded by the calendar (months) or by distinct values, never by raw rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -113,6 +115,26 @@ def segment_top_keywords(recombined: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("segment", F.col("rank").cast("int").alias("rank"), "keyword", "total_volume")
 
 
+def segment_rising_keywords(recombined: DataFrame, window_end: dt.date, k: int = 10) -> DataFrame:
+    """The ``k`` keywords per segment that gained most volume in the last twelve months over the twelve before.
+
+    ``window_end`` is the first day after the last month.  Months without a
+    row count as 0, and only keywords that gained are ranked.
+    """
+    months_ago = F.months_between(F.lit(window_end), "month")
+    recent = F.coalesce(F.sum(F.when(months_ago <= 12, F.col("volume"))), F.lit(0))
+    earlier = F.coalesce(F.sum(F.when(months_ago > 12, F.col("volume"))), F.lit(0))
+    totals = (
+        recombined.where((months_ago > 0) & (months_ago <= 24))
+        .groupBy("segment", "keyword")
+        .agg(earlier.alias("earlier_volume"), recent.alias("recent_volume"))
+        .withColumn("gain", F.col("recent_volume") - F.col("earlier_volume"))
+    )
+    order = Window.partitionBy("segment").orderBy(F.col("gain").desc(), F.col("keyword").asc())
+    ranked = totals.where(F.col("gain") > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("segment", F.col("rank").cast("int").alias("rank"), "keyword", "earlier_volume", "recent_volume", "gain")
+
+
 def segment_month_gaps(series: DataFrame) -> DataFrame:
     """Calendar months missing strictly between each segment's first and last month."""
     spans = series.groupBy("segment").agg(F.min("month").alias("_first"), F.max("month").alias("_last"))

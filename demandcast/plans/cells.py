@@ -75,3 +75,8 @@ def cell_snapshot_as_of(spark: SparkSession, source_dir: str, at: dt.datetime =
 def cell_row_view(spark: SparkSession, source_dir: str):
     """Each member row as a map of column name to current value."""
     return cells.cell_row_view(read_table(spark, source_dir, "member_cells"))
+
+
+def cell_change_history(spark: SparkSession, source_dir: str):
+    """Audit trail of the member table: every change of a value, with the value before and after."""
+    return cells.cell_change_history(read_table(spark, source_dir, "member_cells"))

@@ -66,3 +66,14 @@ SELECT row_key, map_from_entries(list(struct_pack(k := family || ':' || qualifie
 FROM newest GROUP BY row_key
 """
 )
+
+CELL_CHANGES_SQL = """
+WITH versions AS (SELECT DISTINCT * FROM member_cells),
+compared AS (
+    SELECT *, lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY version_ts, seq) AS old_value,
+           row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version_ts, seq) AS position
+    FROM versions
+)
+SELECT row_key, family, qualifier, version_ts, seq, old_value, value AS new_value
+FROM compared WHERE position = 1 OR value <> old_value
+"""

@@ -37,7 +37,14 @@ from demandcast.sinks.tables import replace_slice, write_partition
 
 
 class ForecastStages:
-    """Every intermediate table of one forecast run, built lazily from the inputs."""
+    """Every intermediate table of one forecast run, built lazily from the inputs.
+
+    ``monthly`` gives the monthly keyword sums instead of the feeds.  With a
+    column ``run`` it holds those of several runs, ``runs`` at most, which go
+    through every stage side by side: segments and keywords then are structs
+    of the run and the name, so no stage mixes two runs.  :func:`by_run` takes
+    such names apart.
+    """
 
     def __init__(
         self,
@@ -49,10 +56,12 @@ class ForecastStages:
         work_dir: str | None = None,
         merged: DataFrame | None = None,
         monthly: DataFrame | None = None,
+        runs: int = 1,
     ):
         self.old_feed = old_feed
         self.merged_input = merged
         self.monthly_input = monthly
+        self.runs = runs
         self.new_feed = new_feed
         self.taxonomy_rows = taxonomy_rows
         self.renames = renames
@@ -111,12 +120,18 @@ class ForecastStages:
         twelve, per segment, so this one cheap count proves their size.
         """
         level = F.col("level") == self.config.segment_level
-        return self.taxonomy_rows.where(level).count()
+        return self.taxonomy_rows.where(level).count() * self.runs
 
     # allocation --------------------------------------------------------
     @cached_property
     def tagged(self) -> DataFrame:
-        tagged = allocation.tag_volumes(self.keyword_monthly, self.paths)
+        monthly = self.keyword_monthly
+        several = "run" in monthly.columns
+        if several:
+            monthly = monthly.withColumn("keyword", F.struct("run", F.col("keyword").alias("name")))
+        tagged = allocation.tag_volumes(monthly, self.paths)
+        if several:
+            tagged = tagged.withColumn("segment", F.struct("keyword.run", F.col("segment").alias("name")))
         return checkpointed(tagged) if self.keep_tagged else tagged
 
     @cached_property
@@ -205,6 +220,12 @@ class ForecastStages:
         }
 
 
+def by_run(table: DataFrame) -> DataFrame:
+    """A table of several runs with the columns ``run`` and ``segment`` in place of their struct."""
+    rest = [name for name in table.columns if name != "segment"]
+    return table.select("segment.run", F.col("segment.name").alias("segment"), *rest)
+
+
 def stages_for(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> ForecastStages:
     """The forecast stages over the tables in ``source_dir`` for one as-of date."""
     return ForecastStages.from_tables(spark, source_dir, ForecastConfig(as_of=as_of))

@@ -62,7 +62,7 @@ weights AS (
 ),
 weighted AS (
     SELECT s.segment, s.keyword, s.month, s.volume, w.weight
-    FROM shared s JOIN weights w ON s.segment = w.segment
+    FROM shared s JOIN weights w ON s.segment IS NOT DISTINCT FROM w.segment
 ),
 totals AS (
     SELECT *, CAST(sum(weight) OVER (PARTITION BY keyword, month) AS BIGINT) AS total_weight
@@ -181,7 +181,7 @@ FINAL_FORECAST_SQL = FORECAST_CTES + "SELECT * FROM final"
 ORDERED_FINAL_FORECAST_SQL = FORECAST_CTES + """
 SELECT *, row_number() OVER (ORDER BY segment COLLATE "C", month) AS row_no FROM final
 """
-_BACKTEST_CTES = """
+BACKTEST_CTES = """
 , numbered AS (
     SELECT segment, month, trend,
            row_number() OVER (PARTITION BY segment ORDER BY month DESC) AS position,
@@ -208,7 +208,7 @@ held_actuals AS (
 )
 """
 
-_BACKTEST_SELECT = """
+BACKTEST_SELECT = """
 SELECT f.segment,
        avg(CAST(abs(f.forecast - a.actual) AS DOUBLE)) AS mean_abs_error,
        avg(CASE WHEN a.actual <> 0 THEN CAST(abs(f.forecast - a.actual) AS DOUBLE) / abs(a.actual) END)
@@ -217,9 +217,9 @@ FROM held_forecasts f JOIN held_actuals a ON f.segment IS NOT DISTINCT FROM a.se
 GROUP BY f.segment
 """
 
-BACKTEST_ERRORS_SQL = FORECAST_CTES + _BACKTEST_CTES + _BACKTEST_SELECT
+BACKTEST_ERRORS_SQL = FORECAST_CTES + BACKTEST_CTES + BACKTEST_SELECT
 
-FORECAST_BANDS_SQL = FORECAST_CTES + _BACKTEST_CTES + ", backtest AS (" + _BACKTEST_SELECT + """)
+FORECAST_BANDS_SQL = FORECAST_CTES + BACKTEST_CTES + ", backtest AS (" + BACKTEST_SELECT + """)
 SELECT f.segment, f.month, f.volume,
        CASE WHEN b.mean_abs_error IS NOT NULL
             THEN greatest(f.volume - CAST(trunc(b.mean_abs_error * f.season_ratio) AS BIGINT), 0) END AS lower,

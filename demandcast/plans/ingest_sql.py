@@ -13,7 +13,7 @@ split_lines AS (
 """
 
 
-def _trim(expression: str) -> str:
+def trim_sql(expression: str) -> str:
     return f"regexp_replace({expression}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 
 
@@ -23,7 +23,7 @@ DELIMITED_FEED_FIELDS_SQL = (
     "WITH "
     + _SPLIT_LINES
     + "SELECT file, line_no, "
-    + ", ".join(f"{_trim(f'parts[{i + 1}]')} AS {name}" for i, name in enumerate(_FIELDS))
+    + ", ".join(f"{trim_sql(f'parts[{i + 1}]')} AS {name}" for i, name in enumerate(_FIELDS))
     + " FROM split_lines WHERE len(parts) = 7"
 )
 
@@ -33,8 +33,8 @@ FIELD_COUNT_PROFILE_SQL = (
 )
 
 TRIMMED_TAXONOMY_SQL = f"""
-SELECT id, status, sort, level, {_trim('parent_code')} AS parent_code, {_trim('name')} AS name,
-       {_trim('value')} AS value, added_at, {_trim('added_ip')} AS added_ip, {_trim('code')} AS code
+SELECT id, status, sort, level, {trim_sql('parent_code')} AS parent_code, {trim_sql('name')} AS name,
+       {trim_sql('value')} AS value, added_at, {trim_sql('added_ip')} AS added_ip, {trim_sql('code')} AS code
 FROM taxonomy
 """
 
@@ -55,12 +55,12 @@ FROM volume_feed_new
 
 _INTEGER = "'^-?[0-9]+$'"
 
-_TYPED_LINES = (
+TYPED_LINES_CTES = (
     _SPLIT_LINES
     + """,
 trimmed AS (
     SELECT file, line_no, line, len(parts) AS n, """
-    + ", ".join(f"{_trim(f'parts[{i + 1}]')} AS t_{name}" for i, name in enumerate(_FIELDS))
+    + ", ".join(f"{trim_sql(f'parts[{i + 1}]')} AS t_{name}" for i, name in enumerate(_FIELDS))
     + f"""
     FROM split_lines
 ),
@@ -89,11 +89,11 @@ valid_rows AS (
 """
 )
 
-QUARANTINED_FEED_LINES_SQL = "WITH " + _TYPED_LINES + """
+QUARANTINED_FEED_LINES_SQL = "WITH " + TYPED_LINES_CTES + """
 SELECT file, line_no, reason, line FROM classified WHERE reason IS NOT NULL
 """
 
-TEXT_FEED_KEYWORD_MONTHLY_SQL = "WITH " + _TYPED_LINES + """
+TEXT_FEED_KEYWORD_MONTHLY_SQL = "WITH " + TYPED_LINES_CTES + """
 SELECT keyword_id, keyword, CAST(date_trunc('month', observed_at) AS DATE) AS month,
        CAST(sum(volume) AS BIGINT) AS volume
 FROM valid_rows

@@ -49,6 +49,12 @@ def segment_top_keywords(spark: SparkSession, source_dir: str, k: int = 10, as_o
     return reports.segment_top_keywords(stages_for(spark, source_dir, as_of).recombined, k)
 
 
+def segment_rising_keywords(spark: SparkSession, source_dir: str, k: int = 10, as_of: dt.date = DEFAULT_AS_OF):
+    """Keywords whose volume grew most over the last year in each segment."""
+    stages = stages_for(spark, source_dir, as_of)
+    return reports.segment_rising_keywords(stages.recombined, stages.config.window_end, k)
+
+
 def segment_month_gaps(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF):
     """Months missing inside each segment's series."""
     return reports.segment_month_gaps(stages_for(spark, source_dir, as_of).series)

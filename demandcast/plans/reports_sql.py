@@ -211,3 +211,20 @@ SELECT segment, keyword, CAST(last_month + to_months(step) AS DATE) AS month,
        xs[len(xs)] AS volume, 'forecast' AS flag
 FROM keyword_steps WHERE step >= 1
 """
+
+RISING_KEYWORDS_SQL = FORECAST_CTES + """
+, gains AS (
+    SELECT segment, keyword,
+           CAST(coalesce(sum(volume) FILTER (WHERE month < DATE '2015-03-01'), 0) AS BIGINT) AS earlier_volume,
+           CAST(coalesce(sum(volume) FILTER (WHERE month >= DATE '2015-03-01'), 0) AS BIGINT) AS recent_volume
+    FROM recombined WHERE month >= DATE '2014-03-01' GROUP BY segment, keyword
+),
+rising AS (
+    SELECT segment, keyword, earlier_volume, recent_volume, recent_volume - earlier_volume AS gain
+    FROM gains WHERE recent_volume > earlier_volume
+)
+SELECT segment, CAST(row_number() OVER (PARTITION BY segment ORDER BY gain DESC, keyword) AS INTEGER) AS rank,
+       keyword, earlier_volume, recent_volume, gain
+FROM rising
+QUALIFY rank <= 10
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from demandcast.plans.ingest import import_snapshot
 from demandcast.session import checkpointed, job_dir, read_table
 from demandcast.sinks.delimited import write_delimited
 from demandcast.sinks.tables import partition_path, read_partition, replace_slice, write_partition
+from demandcast.sources.delimited import merged_feed_lines, trim_columns, written_rows
 from demandcast.sources.text_tables import read_text_table
 
 
@@ -111,6 +112,56 @@ def nightly_forecast_run(
     return final.select("*", F.lit(as_of).alias("run_date"), F.lit(run_ts).cast("bigint").alias("run_ts"))
 
 
+MONTH_TEXT = "yyyy-MM"
+
+
+def _text_copy(table: DataFrame, path: str) -> DataFrame:
+    """Replace ``path`` with the table as tab-separated text, months as ``yyyy-MM``; the rows as read back."""
+    return written_rows(write_delimited(table, path, date_format=MONTH_TEXT), table.schema, MONTH_TEXT)
+
+
+class TextForecastStages(ForecastStages):
+    """Forecast stages that keep the trend table as tab-separated text."""
+
+    @cached_property
+    def trend(self) -> DataFrame:
+        return checkpointed(_text_copy(self.trend_computed, f"{self.work_dir}/trend"))
+
+
+def delimited_forecast_run(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    save_stages: bool = False,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The whole forecast from exported text to published text; returns the final forecast as read back.
+
+    The export files hold both feeds.  Their good lines make up the merged
+    feed, and bad ones are left out.  Under ``out_dir`` the run replaces
+    ``merged``, ``trend`` and ``final``, and with ``save_stages`` every stage
+    table under ``stages``, also by empty ones.
+    """
+    root = job_dir(spark, "text_forecast", out_dir, source_dir)
+    merged = merged_feed_lines(read_table(spark, source_dir, "feed_dump_lines"))
+    merged = written_rows(write_delimited(merged, f"{root}/merged"), merged.schema)
+    stages = TextForecastStages(
+        merged,
+        merged,
+        trim_columns(read_table(spark, source_dir, "taxonomy")),
+        read_table(spark, source_dir, "segment_renames"),
+        ForecastConfig(as_of=as_of),
+        work_dir=root,
+        merged=merged,
+    )
+    stages.keep_tagged = save_stages
+    final = checkpointed(_text_copy(stages.final, f"{root}/final"))
+    if save_stages:
+        for name, table in stages.stage_tables().items():
+            _text_copy(table, f"{root}/stages/{name}")
+    return final
+
+
 def _months_between(first: dt.date, last: dt.date) -> int:
     return (last.year - first.year) * 12 + last.month - first.month
 
@@ -143,7 +194,7 @@ def forecast_run_compare(
             work_dir=job_dir(spark, "forecast", None, source_dir),
             monthly=monthly,
         )
-        return replace_slice(stages.final, f"{job_dir(spark, 'forecast', None, source_dir)}/final", {"as_of": as_of})
+        return checkpointed(replace_slice(stages.final, f"{job_dir(spark, 'forecast', None, source_dir)}/final", {"as_of": as_of}))
 
     prev = final(prev_as_of).select(
         "segment", "month", F.col("volume").alias("volume_prev"), F.col("flag").alias("flag_prev")

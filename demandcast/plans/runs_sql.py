@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the run-level jobs at their default parameters."""
 
 from demandcast.plans.forecast_sql import FORECAST_CTES, FORECAST_CTES_TEMPLATE
+from demandcast.plans.ingest_sql import TRIMMED_TAXONOMY_SQL, TYPED_LINES_CTES
 
 PUBLISHED_ROW_COUNTS_SQL = FORECAST_CTES + """
 SELECT 'deseasonalize' AS stage, count(*) AS rows FROM trend
@@ -32,3 +33,23 @@ SELECT coalesce(p.segment, c.segment) AS segment, coalesce(p.month, c.month) AS
 FROM ({_PREVIOUS_RUN} SELECT * FROM final) p
 FULL OUTER JOIN ({_CURRENT_RUN} SELECT * FROM final) c ON p.segment IS NOT DISTINCT FROM c.segment AND p.month = c.month
 """
+
+_MERGED_LINES = """
+WITH text_rows AS (
+    SELECT DISTINCT t_id, t_keyword_id, t_keyword, t_observed_at, t_volume, t_created_at, t_modified_at
+    FROM (WITH """ + TYPED_LINES_CTES + """ SELECT * FROM classified WHERE reason IS NULL)
+),
+text_taxonomy AS (""" + TRIMMED_TAXONOMY_SQL + """),
+merged AS (
+    SELECT CAST(t_id AS BIGINT) AS id, CAST(t_keyword_id AS BIGINT) AS keyword_id, nullif(t_keyword, 'null') AS keyword,
+           TRY_CAST(nullif(t_observed_at, 'null') AS TIMESTAMP) AS observed_at, CAST(t_volume AS BIGINT) AS volume
+    FROM text_rows
+),
+window_rows AS ("""
+
+# The forecast's stages with the good text lines as merged feed and the taxonomy as loaded from text.
+TEXT_FORECAST_SQL = (
+    _MERGED_LINES
+    + FORECAST_CTES.split("window_rows AS (", 1)[1].replace("FROM taxonomy", "FROM text_taxonomy").replace("JOIN taxonomy", "JOIN text_taxonomy")
+    + "SELECT * FROM final"
+)

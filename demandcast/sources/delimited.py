@@ -102,6 +102,17 @@ def classify_feed_lines(lines: DataFrame, separator: str = TAB) -> DataFrame:
     count_ok = F.size("_fields") == len(FEED_FIELDS)
     # Out-of-range positions read as null, so short lines never raise under ANSI mode.
     text = {name: trim_low(F.get(F.col("_fields"), i)) for i, name in enumerate(FEED_FIELDS)}
+    typed, bad_field = _typed_feed_fields(text)
+    return fields.select(
+        *[c for c in LINE_KEYS if c in lines.columns],
+        "line",
+        F.when(~count_ok, "field_count").otherwise(bad_field).alias("reason"),
+        *[F.when(count_ok, column).alias(name) for name, column in typed.items()],
+    )
+
+
+def _typed_feed_fields(text: dict[str, Column]) -> tuple[dict[str, Column], Column]:
+    """A feed line's trimmed text fields as typed columns, and the first reason why one is bad."""
     typed = {
         "id": _integer(text["id"]),
         "keyword_id": _integer(text["keyword_id"]),
@@ -113,17 +124,11 @@ def classify_feed_lines(lines: DataFrame, separator: str = TAB) -> DataFrame:
     }
     date_ok = (text["observed_at"] == NULL_TEXT) | typed["observed_at"].isNotNull()
     reason = (
-        F.when(~count_ok, "field_count")
-        .when(typed["id"].isNull() | typed["keyword_id"].isNull(), "bad_id")
+        F.when(typed["id"].isNull() | typed["keyword_id"].isNull(), "bad_id")
         .when(typed["volume"].isNull(), "bad_volume")
         .when(~date_ok, "bad_date")
     )
-    return fields.select(
-        *[c for c in LINE_KEYS if c in lines.columns],
-        "line",
-        reason.alias("reason"),
-        *[F.when(count_ok, column).alias(name) for name, column in typed.items()],
-    )
+    return typed, reason
 
 
 def _rows_where(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
@@ -141,6 +146,33 @@ def valid_feed_rows(classified: DataFrame) -> DataFrame:
     return _rows_where(classified, F.col("reason").isNull(), FEED_FIELDS)
 
 
+def merged_feed_lines(lines: DataFrame, separator: str = TAB) -> DataFrame:
+    """Typed rows of the good lines; lines equal in all trimmed fields count once, wherever they stand."""
+    text = delimited_scan(lines, FEED_FIELDS, separator, keep=()).distinct()
+    typed, bad_field = _typed_feed_fields({name: F.col(name) for name in FEED_FIELDS})
+    judged = text.select(bad_field.alias("reason"), *[column.alias(name) for name, column in typed.items()])
+    return valid_feed_rows(judged)
+
+
+def written_rows(lines: DataFrame, schema: StructType, date_format: str = "yyyy-MM-dd", separator: str = TAB) -> DataFrame:
+    """Rows of a table that was written as delimited text, one line each: fields typed, none trimmed.
+
+    Fields are counted from the line's end, so a first field may hold separators.
+    """
+    parts, n = F.split("line", f"\\Q{separator}\\E", -1), len(schema)
+    columns = []
+    for place, field in enumerate(schema.fields):
+        text = F.element_at("_parts", place - n)
+        if place == 0:
+            text = F.array_join(F.slice("_parts", 1, F.size("_parts") - n + 1), separator)
+        text = F.when(text != NULL_TEXT, text)
+        if field.dataType.typeName() == "date":
+            columns.append(F.to_date(text, date_format).alias(field.name))
+        else:
+            columns.append(text.cast(field.dataType).alias(field.name))
+    return lines.select(parts.alias("_parts")).select(*columns)
+
+
 def quarantined_lines(classified: DataFrame) -> DataFrame:
     """Bad lines with their reason and raw text (and their file and line number when known)."""
     keys = [c for c in LINE_KEYS if c in classified.columns]

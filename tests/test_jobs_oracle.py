@@ -9,6 +9,8 @@ from demandcast.plans import calendar_sql
 from demandcast.plans import forecast_sql
 from demandcast.plans import cells as cell_jobs
 from demandcast.plans import cells_sql
+from demandcast.plans import evaluation as evaluation_jobs
+from demandcast.plans import evaluation_sql
 from demandcast.plans import ingest as ingest_jobs
 from demandcast.plans import ingest_sql
 from demandcast.plans import reports as report_jobs
@@ -33,6 +35,9 @@ JOBS = [
     (cell_jobs.cell_drop_family, cells_sql.CELLS_WITHOUT_CONTACT_SQL),
     (cell_jobs.cell_snapshot_as_of, cells_sql.CELLS_AS_OF_END_2015_SQL),
     (cell_jobs.cell_row_view, cells_sql.CURRENT_ROW_MAPS_SQL),
+    (cell_jobs.cell_change_history, cells_sql.CELL_CHANGES_SQL),
+    (evaluation_jobs.segment_forecast_accuracy_trend, evaluation_sql.ACCURACY_TREND_SQL),
+    (evaluation_jobs.forecast_revision_impact, evaluation_sql.REVISION_IMPACT_SQL),
     (ingest_jobs.jdbc_snapshot, ingest_sql.OLD_FEED_SNAPSHOT_SQL),
     (ingest_jobs.delimited_scan, ingest_sql.DELIMITED_FEED_FIELDS_SQL),
     (ingest_jobs.field_count_profile, ingest_sql.FIELD_COUNT_PROFILE_SQL),
@@ -46,12 +51,14 @@ JOBS = [
     (run_jobs.publish_run, runs_sql.PUBLISHED_ROW_COUNTS_SQL),
     (run_jobs.nightly_forecast_run, runs_sql.NIGHTLY_PUBLISHED_FORECAST_SQL),
     (run_jobs.forecast_run_compare, runs_sql.RUN_COMPARISON_SQL),
+    (run_jobs.delimited_forecast_run, runs_sql.TEXT_FORECAST_SQL),
     (report_jobs.late_arrival_report, reports_sql.LATE_ARRIVALS_PER_MONTH_SQL),
     (report_jobs.feed_overlap_reconciliation, reports_sql.FEED_RECONCILIATION_SQL),
     (report_jobs.feed_duplicate_audit, reports_sql.FEED_DUPLICATES_SQL),
     (report_jobs.segment_yoy_growth, reports_sql.SEGMENT_YOY_GROWTH_SQL),
     (report_jobs.segment_share_of_search, reports_sql.SEGMENT_SHARE_OF_SEARCH_SQL),
     (report_jobs.segment_top_keywords, reports_sql.SEGMENT_TOP_TEN_KEYWORDS_SQL),
+    (report_jobs.segment_rising_keywords, reports_sql.RISING_KEYWORDS_SQL),
     (report_jobs.segment_month_gaps, reports_sql.SEGMENT_MONTH_GAPS_SQL),
     (report_jobs.orphan_volume_report, reports_sql.ORPHAN_KEYWORD_VOLUME_SQL),
     (report_jobs.taxonomy_integrity_report, reports_sql.TAXONOMY_INTEGRITY_SQL),
