@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandcast.llm.numbering import NUMBER, with_row_numbers
 from demandcast.llm.words import ALPHANUMERIC, Words, hash_words, shingles, split_words, text_slices
 from demandcast.operators.joins import join_small
 
@@ -184,6 +185,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item."""
-    leaked = find_leaks(docs, benchmark, threshold).select("doc_id").distinct()
-    return join_small(docs, leaked, "doc_id", "left_anti")
+    """``docs`` without the documents that contain a benchmark item, whether or not their ids are distinct or known."""
+    rows, _ = with_row_numbers(docs)
+    leaks = find_leaks(rows.select(F.col(NUMBER).alias("doc_id"), "text"), benchmark, threshold)
+    leaked = leaks.select(F.col("doc_id").alias(NUMBER)).distinct()
+    return join_small(rows, leaked, NUMBER, "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,26 +31,98 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Notices by label; a block need not hold all of a notice's words.
+
+
+@dataclass(frozen=True)
+class Notice:
+    """A licence notice: a block need not hold all its words, but those in ``needs`` and none in ``bars``."""
+
+    text: str
+    needs: str = ""
+    bars: str = ""
+
+
+def _creative_commons() -> dict[str, tuple[Notice, ...]]:
+    """Notices of the licences that combine attribution with further terms, in short and in full."""
+    terms = {"nc": "noncommercial", "nd": "noderivatives", "sa": "sharealike"}
+    # Terms are also written as two words or with a last letter less.
+    spelled = "non commercial noderivs noderivative share derivatives derivs"
+    found = {}
+    for chosen in ((), ("sa",), ("nc",), ("nc", "sa"), ("nd",), ("nc", "nd")):
+        others = [term for term in terms if term not in chosen]
+        short, full = " ".join(["by", *chosen]), " ".join(["attribution", *(terms[t] for t in chosen)])
+        barred = " ".join([*others, *(terms[t] for t in others), *(() if chosen else (spelled,))])
+        found["-".join(["cc-by", *chosen])] = (
+            Notice(f"licensed under cc {short} 4 0", f"cc {short}", barred),
+            Notice(f"licensed under a creative commons {full} license", f"creative commons {full}", barred),
+        )
+    return found
+
+
+# Notices by label.  Names of licences are needed words; words of their sister licences are barred.
 TEMPLATES = {
-    "apache-2": ("licensed under the apache license version 2 0",),
+    "agpl": (Notice("licensed under the gnu affero general public license version 3", "affero public"),),
+    "apache-2": (Notice("licensed under the apache license version 2 0", "apache 2"),),
+    "artistic-2": (Notice("licensed under the artistic license 2 0", "artistic 2"),),
+    "boost": (Notice("distributed under the boost software license version 1 0", "boost software"),),
     "bsd": (
-        "redistribution and use in source and binary forms with or without modification are permitted provided "
-        "that the following conditions are met",
+        Notice(
+            "redistribution and use in source and binary forms with or without modification are permitted provided "
+            "that the following conditions are met",
+            "redistribution binary",
+        ),
+        Notice("released under the bsd license", "bsd"),
     ),
-    "cc-by": ("licensed under a creative commons attribution license",),
-    "cc-by-nc": ("licensed under cc by nc 4 0",),
+    "cc0": (
+        Notice("licensed under cc0 1 0 universal", "cc0"),
+        Notice("dedicated to the public domain under creative commons zero", "creative commons zero"),
+    ),
+    "epl-2": (Notice("made available under the terms of the eclipse public license 2 0", "eclipse 2"),),
     "gpl": (
-        "licensed under the gnu general public license version 3",
-        "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
-        "the free software foundation",
+        Notice("licensed under the gnu general public license version 3", "gnu general public", "affero lesser library"),
+        Notice(
+            "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+            "the free software foundation",
+            "gnu general public",
+            "affero lesser library",
+        ),
+    ),
+    "isc": (
+        Notice(
+            "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+            "granted provided that the above copyright notice and this permission notice appear in all copies",
+            "permission fee",
+        ),
+        Notice("released under the isc license", "isc"),
+    ),
+    "lgpl": (
+        Notice("licensed under the gnu lesser general public license version 3", "lesser public", "affero"),
+        Notice("licensed under the gnu library general public license version 2", "library public", "affero"),
     ),
     "mit": (
-        "released under the mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-        "documentation files to deal in the software without restriction",
+        Notice("released under the mit license", "mit"),
+        Notice(
+            "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+            "documentation files to deal in the software without restriction",
+            "permission charge",
+        ),
+    ),
+    "mpl-2": (
+        Notice("subject to the terms of the mozilla public license v 2 0", "mozilla 2"),
+        Notice("licensed under the mozilla public license version 2 0", "mozilla 2"),
     ),
-    "mpl-2": ("subject to the terms of the mozilla public license v 2 0",),
+    "unlicense": (
+        Notice("this is free and unencumbered software released into the public domain", "unencumbered software"),
+    ),
+    "zlib": (
+        Notice(
+            "this software is provided as is without any express or implied warranty in no event will the authors be "
+            "held liable for any damages arising from the use of this software",
+            "authors arising",
+            "copyright holders",
+        ),
+    ),
+    **_creative_commons(),
 }
 # Over how many words a notice of one word may be spread when it runs over several lines.
 WRAPPED_SPREAD = 2
@@ -60,8 +133,8 @@ SCHEMA = (
 )
 
 
-def _vocabulary(templates: Mapping[str, Iterable[str]]) -> np.ndarray:
-    return np.unique(np.concatenate([hash_words(text, ALPHANUMERIC) for texts in templates.values() for text in texts]))
+def _vocabulary(templates: Mapping[str, Iterable[Notice]]) -> np.ndarray:
+    return np.unique(np.concatenate([hash_words(notice.text, ALPHANUMERIC) for own in templates.values() for notice in own]))
 
 
 def _positions(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +164,7 @@ def most_together(places: np.ndarray, lines: np.ndarray, kinds: np.ndarray, spre
     return most
 
 
-def template_word_counts(docs: DataFrame, templates: Mapping[str, Iterable[str]]) -> np.ndarray:
+def template_word_counts(docs: DataFrame, templates: Mapping[str, Iterable[Notice]]) -> np.ndarray:
     """How often all documents use each template word, in the vocabulary's order."""
     vocabulary = _vocabulary(templates)
 
@@ -114,7 +187,7 @@ def template_word_counts(docs: DataFrame, templates: Mapping[str, Iterable[str]]
 def scan_licenses(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
-    templates: Mapping[str, Iterable[str]] = TEMPLATES,
+    templates: Mapping[str, Iterable[Notice]] = TEMPLATES,
     containment: float = 0.8,
 ) -> DataFrame:
     """Licence labels of every document; ``docs`` has ``doc_id, text``.
@@ -131,15 +204,16 @@ def scan_licenses(
     rank = np.empty(len(order), np.int64)
     rank[order] = np.arange(len(order))
     sets = []
-    for label, texts in templates.items():
-        for text in texts:
-            hashes = hash_words(text, ALPHANUMERIC)
+    for label, notices in templates.items():
+        for notice in notices:
+            hashes = hash_words(notice.text, ALPHANUMERIC)
             own = np.unique(_positions(vocabulary, hashes)[1])
             own = own[np.argsort(rank[own])]
-            sets.append((label, own, math.ceil(containment * len(own)), WRAPPED_SPREAD * len(hashes)))
+            named = hash_words(notice.needs, ALPHANUMERIC), hash_words(notice.bars, ALPHANUMERIC)
+            sets.append((label, own, math.ceil(containment * len(own)), WRAPPED_SPREAD * len(hashes), *named))
     # A block that holds enough of a set holds one of its rarest words, up to here.
     leading = np.zeros(len(vocabulary), bool)
-    for _, own, needed, _ in sets:
+    for _, own, needed, *_ in sets:
         leading[own[: len(own) - needed + 1]] = True
     sequences = [(hash_words(phrase, ALPHANUMERIC), label) for phrase, label in phrases.items()]
 
@@ -174,7 +248,7 @@ def scan_licenses(
                     candidate[block[known[leading[token]]]] = True
                     chosen = candidate[block[known]]
                     pairs = np.unique(np.stack([block[known[chosen]], token[chosen]]), axis=1)
-                    for label, own, needed, spread in sets:
+                    for label, own, needed, spread, names, barred in sets:
                         place = np.full(len(vocabulary), len(own))
                         place[own] = np.arange(len(own))
                         at = place[pairs[1]]
@@ -186,6 +260,9 @@ def scan_licenses(
                         possible = (lengths >= needed) & (len(own) - first_match >= needed)
                         shared = np.bincount(group, minlength=len(blocks))
                         for b in blocks[possible & (shared >= needed)]:
+                            held = words.hashes[first_of_block[b] : end_of_block[b]]
+                            if not np.isin(names, held).all() or np.isin(barred, held).any():
+                                continue
                             inside = slice(*np.searchsorted(known, (first_of_block[b], end_of_block[b])))
                             inside = np.arange(inside.start, inside.stop)[place[token[inside]] < len(own)]
                             places = known[inside]

@@ -195,7 +195,8 @@ def draw_mixture(sizes: DataFrame, config: MixtureConfig = MixtureConfig()) -> M
     )
     blocks = checkpointed(blocks)
 
-    # One block per source is cut: its documents enter in random order while they fit.
+    # One block per source is cut: its documents enter in random order while they fit,
+    # and the smallest of the others too when that ends nearer to the target.
     cut = blocks.where("room is not null").select(F.col("rank").alias("_rank"), F.col("block").alias("_block"), "room")
     kind = sizes.schema["doc_id"].dataType.simpleString()
     picks = (
@@ -212,7 +213,9 @@ def draw_mixture(sizes: DataFrame, config: MixtureConfig = MixtureConfig()) -> M
                     f"""aggregate(entries, named_struct('room', room, 'ids', cast(array() as array<{kind}>)),
                         (s, e) -> if(e.size <= s.room,
                             named_struct('room', s.room - e.size, 'ids', concat(s.ids, array(e.doc_id))), s),
-                        s -> s.ids)"""
+                        s -> concat(s.ids, transform(slice(array_sort(transform(
+                            filter(entries, e -> e.size < 2 * s.room and not array_contains(s.ids, e.doc_id)),
+                            e -> named_struct('size', e.size, 'id', e.doc_id))), 1, 1), e -> e.id)))"""
                 )
             ).alias("doc_id"),
         )

@@ -100,13 +100,19 @@ def _keeps_line(rules: QualityRules):
 def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Judge every line and document of ``docs``, which has a ``text`` column.
 
-    Adds the struct ``quality``: ``n_words, word_chars, n_symbols,
+    Adds, or puts in place of a column of that name, the struct ``quality``: ``n_words, word_chars, n_symbols,
     n_dup_lines`` (lines with a word that equal an earlier one),
     ``n_repeat_words`` (words in repeated three-word windows),
     ``base_failed``, ``kept`` and ``clean_text`` (the lines that passed).
     Null, empty and blank texts have no words and fail the base limits.
     No row is dropped and no text is cut before it is judged.
     """
+    columns = [F.col(f"_row.`{name}`") for name in docs.columns if name.lower() != "quality"]
+    return _judged(docs, rules).select(*columns, "quality")
+
+
+def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """Rows of ``docs`` as the struct ``_row``, and what :func:`clean_lines` finds."""
     text = F.coalesce("text", F.lit(""))
     judged = _settled(
         docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_row"), text.alias("_text")),
@@ -137,7 +143,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     kept = ~base_failed & (left >= F.col("word_chars") * (1 - rules.max_lost))
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     quality = F.struct(*measures, base_failed.alias("base_failed"), kept.alias("kept"), "clean_text")
-    return judged.select("_row.*", quality.alias("quality"))
+    return judged.select("_row", quality.alias("quality"))
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -145,7 +151,8 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     Keeps the columns of ``docs``.
     """
-    judged = clean_lines(docs, rules).where("quality.kept").withColumn("text", F.col("quality.clean_text"))
+    kept = _judged(docs, rules).where("quality.kept")
+    changed = {"text": F.col("quality.clean_text")}
     if "n_chars" in docs.columns:
-        judged = judged.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return judged.select(*[F.col(f"`{name}`") for name in docs.columns])
+        changed["n_chars"] = F.length("quality.clean_text").cast(docs.schema["n_chars"].dataType)
+    return kept.select(*[changed.get(name, F.col(f"_row.`{name}`")).alias(name) for name in docs.columns])

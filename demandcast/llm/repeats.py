@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandcast.llm.numbering import NUMBER, with_row_numbers
 from demandcast.llm.words import mix, running_sums, span_hashes, text_slices
 from demandcast.session import checkpointed
 
@@ -223,8 +224,13 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     Texts count as UTF-8 bytes, a null text as none; ``kept`` holds the bytes
     that remain, as binary, since a cut may fall inside a character.  The
     first occurrence of a passage stays, and passages are judged on the input.
+    Rows that share a ``doc_id`` are documents of their own, so of a repeated
+    row one copy stays whole; rows without an id come after all others.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows, _ = with_row_numbers(docs.select("doc_id", "text"))
+    texts = rows.select(
+        F.col(NUMBER).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.col("doc_id").cast("long").alias("name")
+    )
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -241,13 +247,13 @@ def remove_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
             n_bytes, n_removed, n_spans, rest = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc_id"),
+                    batch.column("name"),
                     *(pa.array(x, pa.int64()) for x in (n_bytes, n_removed, n_spans)),
                     pa.array(rest, pa.binary()),
                 ],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    return _with_spans(texts, repeated_spans(texts, length), "left").mapInArrow(
+    return _with_spans(texts, repeated_spans(texts.drop("name"), length), "left").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcast.llm.components import connected_components
+from demandcast.llm.numbering import NUMBER, with_row_numbers
 from demandcast.llm.words import mix, shingles, split_words, text_slices
 from demandcast.operators.joins import join_small
 from demandcast.session import checkpointed
@@ -325,15 +326,8 @@ def linked_documents(docs: DataFrame, summaries: DataFrame, percent: int = PERCE
     return compare_groups(sets, linked_sets, percent)
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every document; ``docs`` has ``doc_id, text``.
-
-    ``component_id`` is the smallest ``doc_id`` that links reach, the
-    document's own included.  Case A-Z does not count.  A text of fewer than
-    five words is one shingle; null and blank texts have none and link with
-    nothing.
-    """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+def _components(texts: DataFrame, percent: int) -> DataFrame:
+    """:func:`near_duplicates` of documents with distinct ids and without null texts."""
     summaries = checkpointed(set_summaries(texts))
     signs = ["n_shingles", "sign_a", "sign_b"]
     repeated = (
@@ -352,7 +346,33 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
+def _numbered_texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(NUMBER).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every document; ``docs`` has ``doc_id, text``.
+
+    ``component_id`` is the smallest ``doc_id`` that links reach, the
+    document's own included.  Case A-Z does not count.  A text of fewer than
+    five words is one shingle; null and blank texts have none and link with
+    nothing.  Rows that share a ``doc_id``, or have none, are documents of
+    their own and keep a row each.
+    """
+    rows, distinct = with_row_numbers(docs.select("doc_id", "text"))
+    found = _components(_numbered_texts(rows), percent)
+    if distinct:
+        return found
+    names = rows.select(F.col(NUMBER).alias("number"), F.col("doc_id").cast("long").alias("name"))
+    found = found.join(names.toDF("doc_id", "own"), "doc_id").join(names.toDF("component_id", "least"), "component_id")
+    return found.select(F.col("own").alias("doc_id"), "n_shingles", F.col("least").alias("component_id"))
+
+
 def one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document, the smallest ``doc_id``, of each group that links connect."""
-    others = near_duplicates(docs, percent).where("component_id != doc_id").select("doc_id")
-    return join_small(docs, others, "doc_id", "left_anti")
+    """``docs`` with one document, the smallest ``doc_id``, of each group that links connect.
+
+    Of repeated rows one stays, unless their text has no words.
+    """
+    rows, _ = with_row_numbers(docs)
+    others = _components(_numbered_texts(rows), percent).where("component_id != doc_id").select(F.col("doc_id").alias(NUMBER))
+    return join_small(rows, others, NUMBER, "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])

@@ -78,6 +78,18 @@ def test_chat_text_reads_back_and_masks_answers(spark):
     assert got.n_tokens_attached == 12 and [a.uri for a in got.attachments] == ["i"] * 3
 
 
+def test_small_sources_come_near_their_targets(spark):
+    # Made up: twenty sources of ten documents of very different sizes.
+    rows = [(20 * n + s, f"s{s:02d}", " ".join(["w"] * (1 + (n * 37 + s * 11) % 97))) for s in range(20) for n in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    shares = mixing.document_mixture(docs).collect()
+    for source in {row.source for row in shares}:
+        own = [row for row in shares if row.source == source]
+        # The smallest documents decide how near a source can come.
+        assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2
+        assert all(row.taken <= 2 * row.size for row in own)
+
+
 def test_mixture_meets_targets_and_splits_all_blocks(spark):
     rows = [(n, "w " * (n % 7), [None, "a", "b", "b", "b"][n % 5], "x") for n in range(3000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, extra string")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandcast.llm import decontamination, licenses, quality, repeats, similarity_join
 from demandcast.llm.extraction import main_text
@@ -157,6 +158,47 @@ the Free Software Foundation, either version 3 of the License, or
     assert {r.doc_id: r.labels for r in licenses.scan_licenses(rows).collect()} == {n: label for n, (label, _) in enumerate(texts)}
 
 
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("Released under the Apache License.", ""),
+        ("Released under the BSD license.", "bsd"),
+        ("Licensed under CC BY 4.0.", "cc-by"),
+        ("Licensed under CC BY-NC-SA 4.0.", "cc-by-nc,cc-by-nc-sa"),
+        ("Licensed under a Creative Commons Attribution-NonCommercial license.", "cc-by-nc"),
+        ("Licensed under a Creative Commons Attribution-Non Commercial license.", ""),
+        ("Licensed under a Creative Commons Attribution license.", "cc-by"),
+        ("Licensed under the GNU Lesser General Public License version 3.", "lgpl"),
+        ("Licensed under the GNU Affero General Public License version 3.", "agpl"),
+        ("Licensed under the GNU General Public License version 3.", "gpl"),
+        ("Licensed under the Mozilla license version 2.0.", "mpl-2"),
+        ("Licensed under the Apache License, Version 2.0.", "apache-2"),
+        ("The music license was released under pressure.", ""),
+    ],
+)
+def test_sister_licences_are_told_apart(spark, text, labels):
+    docs = spark.createDataFrame([(1, f"Some text. {text} More text.")], "doc_id long, text string")
+    assert licenses.scan_licenses(docs).first().labels == labels
+
+
+def test_repeated_rows_and_missing_ids(spark):
+    # Made up: a row that occurs twice, one id with two texts, and rows without an id.
+    rows = [(5, PASSAGE), (5, PASSAGE), (7, "some other words of its own here"), (7, PASSAGE + " more"), (None, PASSAGE), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("quality", F.lit(1))
+    size = len(PASSAGE.encode())
+    cut = sorted((r.doc_id or 99, r.n_bytes, r.n_removed) for r in repeats.remove_repeats(docs).collect())
+    assert cut == [(5, size, 0), (5, size, size), (7, 32, 0), (7, size + 5, size), (99, 1, 0), (99, size, size)]
+    found = sorted((r.doc_id or 99, r.component_id or 99) for r in similarity_join.near_duplicates(docs).collect())
+    assert found == [(5, 5), (5, 5), (7, 5), (7, 7), (99, 5), (99, 99)]
+    kept = similarity_join.one_of_each(docs).collect()
+    assert sorted((r.doc_id or 99, r.text) for r in kept) == [(5, PASSAGE), (7, rows[2][1]), (99, "x")]
+    benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
+    clean = decontamination.without_leaks(docs, benchmark).collect()
+    assert sorted((r.doc_id or 99, r.text) for r in clean) == [(7, rows[2][1]), (99, "x")]
+    assert quality.clean_documents(docs).columns == docs.columns
+    assert quality.clean_lines(docs).columns == docs.columns
+
+
 def test_reworded_items_match_comparison_of_every_passage(spark):
     rng = random.Random(5)
     words = lambda n: [f"w{rng.randrange(3000)}" for _ in range(n)]
