@@ -9,6 +9,8 @@ replacement (a multivariate hypergeometric draw), so each shard holds the
 mixture's proportions up to chance and no block is lost or doubled.
 
 Everything runs as DataFrame operations over per-block and per-source sums.
+The tree draws counts, never single blocks, and its nodes spread over tasks as
+they multiply, so no task passes all blocks of the mixture or of one source.
 Draws come from hashes of ids, so a rerun gives the same mixture.
 """
 
@@ -23,6 +25,9 @@ from demandcast.operators.joins import join_small
 from demandcast.session import checkpointed
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+BLOCKS_PER_SPAN = 1024
+# Levels of the splitting tree between two spreadings of its nodes over tasks.
+LEVELS_PER_SPREAD = 8
 
 
 @dataclass(frozen=True)
@@ -82,48 +87,106 @@ def source_targets(sizes: DataFrame, config: MixtureConfig = MixtureConfig()) ->
     )
 
 
-def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
-    """Divide block quotas among ``2 ** levels`` shards: ``shard, rank, quota``.
+def halve_quotas(nodes: DataFrame, seed: int) -> DataFrame:
+    """Split every node of the tree in two; ``nodes`` has ``node, first, quota``.
 
-    ``quotas`` has one row with ``quota``, an array of blocks per source.
-    Each level halves every node: its blocks pass one by one, and each goes
-    left with probability (places left)/(blocks left), which draws the
-    sources' shares without replacement.
+    ``quota`` is an array of blocks per source and ``first`` the number of
+    each source's first block.  The left child takes half of all blocks, in
+    shares drawn without replacement: source by source, a hypergeometric count
+    out of the places and blocks that are left.  A count is drawn from the
+    weights of the possible ones, each found from the one before.  Only counts
+    within ten standard deviations are weighed; the others are rarer than a
+    double can tell from never.
     """
-    pick = "shiftrightunsigned(xxhash64({seed}L, node, s.i, u), 11) * 1.1102230246251565E-16D"
-    one_source = f"""
-        aggregate(
-            if(k > 0, sequence(1L, k), cast(array() as array<bigint>)),
-            named_struct('places', s.places, 'blocks', s.blocks),
-            (t, u) -> named_struct(
-                'places', if({pick.format(seed=seed)} * t.blocks < t.places, t.places - 1L, t.places),
-                'blocks', t.blocks - 1L))"""
-    left = f"""
-        aggregate(
-            quota,
-            named_struct('i', 0L, 'places', total div 2L, 'blocks', total, 'out', cast(array() as array<bigint>)),
-            (s, k) -> element_at(transform(array({one_source}), r -> named_struct(
-                'i', s.i + 1L, 'places', r.places, 'blocks', r.blocks,
-                'out', concat(s.out, array(s.places - r.places)))), 1),
-            s -> s.out)"""
-    nodes = quotas.select(F.lit(0).cast("long").alias("node"), "quota")
-    for _ in range(levels):
-        nodes = (
-            nodes.withColumn("total", F.expr("aggregate(quota, 0L, (a, k) -> a + k)"))
-            .withColumn("left", F.expr(left))
-            .select(
-                F.expr(
-                    """inline(array(
-                        named_struct('node', node * 2L, 'quota', left),
-                        named_struct('node', node * 2L + 1L, 'quota', zip_with(quota, left, (a, b) -> a - b))))"""
-                )
+    spread = """named_struct(
+        'mean', 1D * s.places * k / greatest(s.blocks, 1L),
+        'reach', 10D + 10D * sqrt(1D * s.places * k / greatest(s.blocks, 1L)
+            * (s.blocks - k) / greatest(s.blocks, 1L) * (s.blocks - s.places) / greatest(s.blocks, 1L)))"""
+    bounds = """named_struct(
+        'low', greatest(0L, s.places + k - s.blocks, floor(d.mean - d.reach)),
+        'high', least(k, s.places, ceil(d.mean + d.reach)))"""
+    chance = f"shiftrightunsigned(xxhash64({seed}L, node, s.i, x), 11) * 1.1102230246251565E-16D"
+    count = f"""aggregate(
+        sequence(b.low, b.high),
+        named_struct('weight', 1D, 'total', 0D, 'count', b.low),
+        (t, x) -> named_struct(
+            'weight', t.weight * (k - x) * (s.places - x) / ((x + 1D) * (s.blocks - k - s.places + x + 1L)),
+            'total', t.total + t.weight,
+            'count', if({chance} * (t.total + t.weight) < t.weight, x, t.count)),
+        t -> t.count)"""
+    left = f"""aggregate(
+        quota,
+        named_struct('i', 0L, 'places', total div 2L, 'blocks', total, 'out', cast(array() as array<bigint>)),
+        (s, k) -> element_at(transform(transform(transform(array({spread}), d -> {bounds}), b -> {count}), n -> named_struct(
+            'i', s.i + 1L, 'places', s.places - n, 'blocks', s.blocks - k, 'out', concat(s.out, array(n)))), 1),
+        s -> s.out)"""
+    return (
+        nodes.withColumn("total", F.expr("aggregate(quota, 0L, (a, k) -> a + k)"))
+        .withColumn("left", F.expr(left))
+        .select(
+            F.expr(
+                """inline(array(
+                    named_struct('node', node * 2L, 'first', first, 'quota', left),
+                    named_struct('node', node * 2L + 1L, 'first', zip_with(first, left, (a, b) -> a + b),
+                        'quota', zip_with(quota, left, (a, b) -> a - b))))"""
             )
         )
-    return nodes.select(F.col("node").alias("shard"), F.posexplode("quota").alias("position", "quota")).select(
-        "shard", (F.col("position") + 1).alias("rank"), "quota"
     )
 
 
+def split_quotas(quotas: DataFrame, levels: int, seed: int) -> DataFrame:
+    """Divide block quotas among ``2 ** levels`` shards: ``shard, rank, first, quota``.
+
+    ``quotas`` has one row with ``quota``, an array of blocks per source.  A
+    shard gets the ``quota`` blocks from number ``first`` on of each source.
+    """
+    tasks = int(quotas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes = quotas.select(F.lit(0).cast("long").alias("node"), F.expr("transform(quota, k -> 0L)").alias("first"), "quota")
+    for level in range(levels):
+        if level and level % LEVELS_PER_SPREAD == 0:
+            nodes = nodes.repartition(tasks, "node")
+        nodes = halve_quotas(nodes, seed)
+    return nodes.select(F.col("node").alias("shard"), F.posexplode(F.arrays_zip("first", "quota")).alias("position", "own")).select(
+        "shard", (F.col("position") + 1).alias("rank"), "own.*"
+    )
+
+
+def _with_places(blocks: DataFrame) -> DataFrame:
+    """Add what comes before each block in its source, and ``n_blocks``, the source's number of blocks.
+
+    ``begin`` counts words, ``place`` blocks and ``filled_place`` blocks with
+    words.  Spans of blocks are summed first, so that no task has to pass all
+    blocks of a large source.
+    """
+    counted = blocks.withColumns(
+        {
+            "begin": F.col("words"),
+            "place": F.lit(1).cast("long"),
+            "filled_place": (F.col("words") > 0).cast("long"),
+            "span": F.floor(F.col("block") / BLOCKS_PER_SPAN),
+        }
+    )
+    sums = ["begin", "place", "filled_place"]
+
+    def before(name: str, keys: list[str], order: str) -> Column:
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
+
+    spans = (
+        counted.groupBy("rank", "span")
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .select(
+            "rank",
+            "span",
+            F.sum("place").over(Window.partitionBy("rank")).alias("n_blocks"),
+            *[before(name, ["rank"], "span").alias(f"{name}_of_span") for name in sums],
+        )
+    )
+    placed = counted.withColumns({name: before(name, ["rank", "span"], "block") for name in sums})
+    placed = join_small(placed, spans, ["rank", "span"])
+    return placed.withColumns({name: F.col(name) + F.col(f"{name}_of_span") for name in sums})
+
+
 def _block(seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.greatest(F.lit(1), F.ceil(F.col("n_docs") / F.col("block_docs"))))
 
@@ -179,21 +242,20 @@ def draw_mixture(sizes: DataFrame, config: MixtureConfig = MixtureConfig()) -> M
 
     # Whole passes over the source, then blocks in order until the rest of the target is used up.
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
-    in_source = Window.partitionBy("rank").orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
-    blocks = (
-        placed.groupBy("source", "rank", "source_size", "target", "block")
-        .agg(F.sum("size").alias("words"))
+    partly = (F.col("words") > 0) & (F.col("begin") < F.col("rest"))
+    fits = F.col("begin") + F.col("words") <= F.col("rest")
+    blocks = checkpointed(
+        placed.groupBy("source", "rank", "source_size", "target", "block").agg(F.sum("size").alias("words"))
+    )
+    blocks = checkpointed(
+        _with_places(blocks)
         .withColumn("passes", passes)
         .withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
-        .withColumn("end", F.sum("words").over(in_source))
-        .withColumn("begin", F.col("end") - F.col("words"))
-        .withColumn("copies", F.col("passes") + F.when((F.col("words") > 0) & (F.col("end") <= F.col("rest")), 1).otherwise(0))
-        .withColumn("room", F.when((F.col("begin") < F.col("rest")) & (F.col("rest") < F.col("end")), F.col("rest") - F.col("begin")))
-        .withColumn("units", F.col("copies") + F.when(F.col("room").isNotNull(), 1).otherwise(0))
-        .withColumn("last_unit", F.sum("units").over(in_source))
-        .select("source", "rank", "block", "copies", "room", "units", (F.col("last_unit") - F.col("units")).alias("first_unit"))
+        .withColumn("copies", F.col("passes") + F.when(partly & fits, 1).otherwise(0))
+        .withColumn("room", F.when(partly & ~fits, F.col("rest") - F.col("begin")))
+        .withColumn("units", F.col("passes") + F.when(partly, 1).otherwise(0))
+        .select("source", "rank", "block", "copies", "room", "units", "passes", "n_blocks", "place", "filled_place")
     )
-    blocks = checkpointed(blocks)
 
     # One block per source is cut: its documents enter in random order while they fit,
     # and the smallest of the others too when that ends nearer to the target.
@@ -225,19 +287,17 @@ def draw_mixture(sizes: DataFrame, config: MixtureConfig = MixtureConfig()) -> M
     levels = max(0, int(taken // config.shard_words).bit_length())
     per_source = blocks.groupBy("rank").agg(F.sum("units").alias("units"))
     quotas = per_source.agg(F.expr("transform(sort_array(collect_list(struct(rank, units))), x -> x.units)").alias("quota"))
-    to_shard = Window.partitionBy("rank").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
     dealt = (
         split_quotas(quotas, levels, config.seed + 2)
-        .withColumn("end", F.sum("quota").over(to_shard))
         .where("quota > 0")
-        .select("rank", "shard", F.explode(F.expr("sequence(end - quota, end - 1)")).alias("unit"))
+        .select("rank", "shard", F.explode(F.expr("sequence(first, first + quota - 1)")).alias("unit"))
     )
     # Copies of one block lie a whole pass apart, so they mostly reach different shards.
-    copies = blocks.where("units > 0").select(
-        "source", "rank", "block", "copies", "first_unit", F.explode(F.expr("sequence(0L, units - 1)")).alias("copy")
-    )
+    place = F.when(F.col("copy") < F.col("passes"), F.col("place")).otherwise(F.col("filled_place"))
     dealt_blocks = (
-        copies.withColumn("unit", F.col("first_unit") + F.col("copy"))
+        blocks.where("units > 0")
+        .withColumn("copy", F.explode(F.expr("sequence(0L, units - 1)")))
+        .withColumn("unit", F.col("copy") * F.col("n_blocks") + place)
         .join(dealt, ["rank", "unit"])
         .groupBy("source", "block", "copies")
         .agg(F.expr("transform(sort_array(collect_list(struct(copy, shard))), x -> x.shard)").alias("shards"))

@@ -2,10 +2,13 @@
 
 import os
 from collections import Counter
+from itertools import product
+from math import comb, prod, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from demandcast.llm import chat, mixing, token_records, warc
@@ -109,3 +112,27 @@ def test_mixture_meets_targets_and_splits_all_blocks(spark):
     copies = Counter(r.doc_id for r in mixing.mixed_documents(docs, config).collect())
     assert copies == Counter({r.doc_id: len(r.shards) for r in found if r.shards})
     assert mixing.document_mixture(docs.limit(0), config).count() == 0
+
+
+def test_halves_are_drawn_without_replacement(spark):
+    quota, draws = [5, 3, 4], 40_000
+    nodes = spark.range(draws).selectExpr("id as node", "array(0L, 0L, 0L) as first", "array(5L, 3L, 4L) as quota")
+    halves = mixing.halve_quotas(nodes, 3).collect()
+    found = Counter(tuple(r.quota) for r in halves if r.node % 2 == 0)
+    for left in product(*[range(k + 1) for k in quota]):
+        chance = prod(map(comb, quota, left)) / comb(12, 6) if sum(left) == 6 else 0
+        assert abs(found[left] - draws * chance) <= 5 * sqrt(draws * chance)
+    assert all(r.first == ([0] * 3 if r.node % 2 == 0 else [k - own for k, own in zip(quota, r.quota)]) for r in halves)
+
+
+def test_a_million_blocks_are_split_by_several_tasks(spark):
+    quota = [600_000, 0, 1, 399_999]
+    quotas = spark.createDataFrame([(quota,)], "quota array<long>")
+    shards = mixing.split_quotas(quotas, 10, 1).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in shards}) > 4
+    for rank, blocks in enumerate(quota, 1):
+        own = sorted((r.first, r.quota) for r in shards if r.rank == rank and r.quota)
+        assert [first for first, _ in own] == [sum(n for _, n in own[:at]) for at in range(len(own))]
+        assert sum(n for _, n in own) == blocks
+    # About 977 blocks a shard, 586 of them from the first source, with a standard deviation of 15.
+    assert all(500 < r.quota < 672 for r in shards if r.rank == 1)
