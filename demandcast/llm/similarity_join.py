@@ -5,8 +5,8 @@ similarity of at least the threshold.  The join is size-aware.  Two small
 sets that link share a subset of a fixed size, so small sets are met through
 all their subsets of that size.  Large sets have too many; they are met
 through inverted lists of their rarest shingles, of which linked sets share
-at least one.  The boundary between small and large is where listing subsets
-starts to cost more than scanning lists.
+at least one.  The boundary between small and large is the one with the least
+cost, given how long the lists of the documents at hand are.
 
 Work stays in proportion to what documents share.  Exact copies count as one,
 and lists with the same members are scanned once.  A scan first compares small
@@ -24,6 +24,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +35,13 @@ from demandcast.operators.joins import join_small
 from demandcast.session import checkpointed
 
 PERCENT = 80
-# Cost of one scanned list entry, in listed subsets.
-SCAN_COST = 4
+# Sets beyond this size are always large: their subsets would outgrow the texts.
+LARGEST_TRIED = 14
+# Pairs of sketches compared in the time that it takes to list and sort one key.
+PAIRS_PER_KEY = 32
+# A key is crowded when it has more than one in so many of all entries.
+CROWDED_SHARE = 10_000
+KEY_BUCKETS = 1 << 16
 FREQUENT_KEPT = 500_000
 SHINGLES_AT_ONCE = 4_000_000
 BLOCK_MEMBERS = 4_096
@@ -46,14 +52,23 @@ def least_shared(size: int, percent: int = PERCENT) -> int:
     return -(-size * percent // 100)
 
 
-def largest_small(percent: int = PERCENT, scan_cost: int = SCAN_COST) -> int:
-    """The largest set size whose subsets are fewer than what scanning lists for it costs."""
-    size = 1
-    while True:
-        shared = least_shared(size + 1, percent)
-        if math.comb(size + 1, shared) > scan_cost * (size + 2 - shared):
-            return size
-        size += 1
+def subset_sizes(size: int, small: int, percent: int = PERCENT) -> set[int]:
+    """What a small set shares with the partners, up to ``small`` members, that are no smaller than itself."""
+    return {least_shared(partner, percent) for partner in range(size, min(small, size * 100 // percent) + 1)}
+
+
+def largest_small(scans: dict[int, tuple[int, float]], percent: int = PERCENT) -> int:
+    """The largest set size to meet through subsets, for the least cost in all.
+
+    ``scans`` gives for each size up to ``LARGEST_TRIED`` the number of sets
+    and what scanning their lists costs, in keys.
+    """
+
+    def cost(small: int) -> float:
+        listed = sum(n * math.comb(size, k) for size, (n, _) in scans.items() for k in subset_sizes(size, small, percent))
+        return listed + sum(scan for size, (_, scan) in scans.items() if size * 100 // percent > small)
+
+    return min(range(LARGEST_TRIED + 1), key=cost)
 
 
 def _sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +102,10 @@ def parity_sketch(members: np.ndarray) -> bytes:
 
 
 def set_summaries(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, sign_a, sign_b, sketch``: equal sets have equal sizes and signs."""
+    """``doc_id, n_shingles, sign_a, sign_b, sketch, few``: equal sets have equal sizes and signs.
+
+    ``few`` holds the members of sets up to ``LARGEST_TRIED``.
+    """
 
     def summarize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, hashes, firsts in _each_set(batches):
@@ -96,12 +114,14 @@ def set_summaries(docs: DataFrame) -> DataFrame:
                 sums = np.append(np.uint64(0), np.cumsum(mix(hashes + np.uint64(salt))))
                 signs.append((sums[firsts[1:]] - sums[firsts[:-1]]).view(np.int64))
             sketches = pa.array([parity_sketch(hashes[a:b]) for a, b in zip(firsts, firsts[1:])], pa.binary())
+            few = [hashes[a:b].tobytes() if 0 < b - a <= LARGEST_TRIED else None for a, b in zip(firsts, firsts[1:])]
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), *(pa.array(x) for x in (np.diff(firsts), *signs)), sketches],
-                ["doc_id", "n_shingles", "sign_a", "sign_b", "sketch"],
+                [rows.column("doc_id"), *(pa.array(x) for x in (np.diff(firsts), *signs)), sketches, pa.array(few, pa.binary())],
+                ["doc_id", "n_shingles", "sign_a", "sign_b", "sketch", "few"],
             )
 
-    return docs.mapInArrow(summarize, "doc_id long, n_shingles long, sign_a long, sign_b long, sketch binary")
+    schema = "doc_id long, n_shingles long, sign_a long, sign_b long, sketch binary, few binary"
+    return docs.mapInArrow(summarize, schema)
 
 
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -137,36 +157,60 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found[order], n[order]
 
 
-def _subset_keys(members: np.ndarray, percent: int, small: int) -> set[int]:
-    """Hashes of the subsets through which a small set meets every set it may link to.
+def _list_lengths(hashes: np.ndarray, frequent: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many documents hold each shingle; 0 for those not known to be frequent."""
+    if not len(frequent):
+        return np.zeros(len(hashes), np.int64)
+    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
+    return np.where(frequent[at] == hashes, counts[at], 0)
+
+
+def scan_costs(sets: DataFrame, known: Broadcast, percent: int = PERCENT) -> dict[int, tuple[int, float]]:
+    """For each size up to ``LARGEST_TRIED``, the number of sets and the cost of scanning their lists, in keys.
 
-    With a partner of size ``b``, the larger of the two, it shares ``least_shared(b)`` members.
+    ``sets`` has ``n_shingles, few``; ``known`` holds the frequent shingles and their counts.
     """
-    size = len(members)
-    wanted = {least_shared(b, percent) for b in range(size, min(small, size * 100 // percent) + 1)}
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("n_shingles").to_numpy(zero_copy_only=False)
+            found = []
+            for size in np.unique(sizes):
+                few = batch.column("few").filter(pa.array(sizes == size))
+                members = np.frombuffer(b"".join(few.to_pylist()), np.uint64)
+                lengths = np.sort(_list_lengths(members, *known.value).reshape(-1, size))
+                others = np.maximum(lengths[:, : size - least_shared(size, percent) + 1] - 1, 0)
+                found.append((int(size), len(few), others.size + float(others.sum()) / PAIRS_PER_KEY))
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*found)], ["size", "n", "cost"])
+
+    costs = sets.where("few is not null").select("n_shingles", "few").mapInArrow(measure, "size long, n long, cost double")
+    return {row.size: (row.n, row.cost) for row in costs.groupBy("size").agg(F.sum("n").alias("n"), F.sum("cost").alias("cost")).collect()}
+
+
+def _subset_keys(members: np.ndarray, percent: int, small: int) -> set[int]:
+    """Hashes of the subsets through which a small set meets every small set it may link to."""
+    wanted = subset_sizes(len(members), small, percent)
     return {
         hash((shared, subset)) for shared in wanted for subset in combinations([int(m) for m in members], shared)
     }
 
 
-def meeting_keys(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``key, doc_id``: documents that link have a key in common."""
-    frequent, counts = frequent_shingles(docs)
-    known = docs.sparkSession.sparkContext.broadcast((frequent, counts))
-    small = largest_small(percent)
+def meeting_keys(docs: DataFrame, known: Broadcast, small: int, percent: int = PERCENT) -> DataFrame:
+    """``key, doc_id``: documents that link have a key in common.
+
+    ``known`` holds the frequent shingles and their counts; sets of up to
+    ``small`` members meet through subsets.
+    """
 
     def keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, counts = known.value
         for part, hashes, firsts in _each_set(batches):
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
             sizes = np.diff(firsts)
             rows = np.repeat(np.arange(len(ids)), sizes)
             # Rarest first: shingles that are not known to be frequent, then by count; ties by hash.
-            order = np.arange(len(hashes))
-            if len(frequent):
-                at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-                level = np.where(frequent[at] == hashes, counts[at], 0)
-                order = np.argsort((rows << 40) + np.minimum(level, (1 << 40) - 1), kind="stable")
+            level = np.minimum(_list_lengths(hashes, *known.value), (1 << 40) - 1)
+            order = np.argsort((rows << 40) + level, kind="stable")
             place = np.arange(len(hashes)) - firsts[rows]
             shared = -(-sizes * percent // 100)
             # Sets that only small ones can link to need no lists.
@@ -292,22 +336,48 @@ def compare_groups(groups: DataFrame, find, percent: int) -> DataFrame:
     return placed.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "a long, b long")
 
 
-def linked_documents(docs: DataFrame, summaries: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Edges ``a, b`` that connect exactly the documents which links connect; ``docs`` has no exact copies."""
-    by_key = Window.partitionBy("key")
+def shared_lists(keys: DataFrame) -> DataFrame:
+    """``doc_id, members, group``: each document with the lists it shares, lists of the same members once.
+
+    ``keys`` has ``key, doc_id`` and is read several times.  A window finds
+    the length and signature of ordinary lists.  Crowded ones, of which there
+    are at most ``CROWDED_SHARE``, are summed inside each task before the
+    shuffle, and their entries are then spread over all tasks.
+    """
     member = F.xxhash64("doc_id")
-    lists = (
-        meeting_keys(docs, percent)
+    bucketed = keys.withColumn("bucket", F.pmod("key", F.lit(KEY_BUCKETS)))
+    buckets = checkpointed(bucketed.groupBy("bucket").agg(F.count(F.lit(1)).alias("entries")))
+    most = (buckets.agg(F.sum("entries")).first()[0] or 0) // CROWDED_SHARE + 1
+    crowded = (
+        bucketed.join(F.broadcast(buckets.where(F.col("entries") > most)), "bucket")
+        .groupBy("key")
+        .agg(F.count(F.lit(1)).alias("all_members"), F.bit_xor(member).alias("all_sign"))
+        .where(F.col("all_members") > most)
+    )
+    spread = F.when(F.col("all_members").isNotNull(), F.pmod(member, F.lit(CROWDED_SHARE)))
+    by_key = Window.partitionBy("key", "spread")
+    return (
+        keys.join(F.broadcast(crowded), "key", "left")
+        .withColumn("spread", spread)
         .select(
             "doc_id",
-            F.count(F.lit(1)).over(by_key).alias("members"),
-            F.bit_xor(member).over(by_key).alias("sign_a"),
-            F.bit_xor(F.xxhash64(member, F.lit(1))).over(by_key).alias("sign_b"),
+            F.coalesce("all_members", F.count(F.lit(1)).over(by_key)).alias("members"),
+            F.coalesce("all_sign", F.bit_xor(member).over(by_key)).alias("sign"),
         )
         .where("members > 1")
+        .select("doc_id", "members", F.xxhash64("members", "sign").alias("group"))
         .distinct()
-        .withColumn("group", F.xxhash64("sign_a", "sign_b"))
     )
+
+
+def linked_documents(docs: DataFrame, summaries: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Edges ``a, b`` that connect exactly the documents which links connect.
+
+    ``docs`` has no exact copies; ``summaries`` are those of its documents and maybe others.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
+    small = largest_small(scan_costs(summaries, known, percent), percent)
+    lists = shared_lists(checkpointed(meeting_keys(docs, known, small, percent)))
     sketches = summaries.select("doc_id", "n_shingles", F.col("sketch").alias("detail"))
     groups = connected_components(compare_groups(lists.join(sketches, "doc_id"), possible_links, percent))
     groups = checkpointed(
@@ -337,7 +407,7 @@ def _components(texts: DataFrame, percent: int) -> DataFrame:
         .where("copies > 1")
         .drop("copies")
     )
-    classes = checkpointed(join_small(summaries.drop("sketch"), repeated, signs, "left").withColumn("first", F.coalesce("first", "doc_id")))
+    classes = checkpointed(join_small(summaries.drop("sketch", "few"), repeated, signs, "left").withColumn("first", F.coalesce("first", "doc_id")))
     copies = classes.where("first != doc_id or n_shingles = 0").select("doc_id")
     links = linked_documents(join_small(texts, copies, "doc_id", "left_anti"), summaries, percent)
     components = connected_components(links).withColumnRenamed("node", "first")

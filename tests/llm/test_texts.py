@@ -70,8 +70,25 @@ def test_one_document_of_each_group_stays(docs):
     assert {3, 6} <= {r.doc_id for r in kept.collect()} and not {4, 7, 8} & {r.doc_id for r in kept.collect()}
 
 
-def test_subsets_are_only_listed_while_cheap():
-    assert similarity_join.largest_small(80, 1) < similarity_join.largest_small(80, 100)
+def test_longer_lists_move_the_boundary_between_small_and_large_sets(spark):
+    def boundary(texts):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        known = spark.sparkContext.broadcast(similarity_join.frequent_shingles(docs))
+        return similarity_join.largest_small(similarity_join.scan_costs(similarity_join.set_summaries(docs), known))
+
+    own = [" ".join(f"{n}x{k}" for k in range(5 + n % 10)) for n in range(3000)]
+    # Ten-word texts that differ in their last word only, so that lists hold nearly all of them.
+    shared = [f"one two three four five six seven eight nine {n}" for n in range(3000)]
+    assert boundary(own) < boundary(shared) <= similarity_join.LARGEST_TRIED
+
+
+def test_crowded_lists_are_told_apart_like_others(spark):
+    # One key with a third of all entries, two keys with the same members, keys of one document.
+    rows = [(7, n) for n in range(3000)] + [(8, 1), (8, 2), (9, 1), (9, 2)] + [(100 + n, n) for n in range(6000)]
+    keys = spark.createDataFrame(rows, "key long, doc_id long")
+    lists = similarity_join.shared_lists(keys).collect()
+    assert sorted(Counter((r.members, r.group) for r in lists).values()) == [2, 3000]
+    assert Counter(r.members for r in lists) == {3000: 3000, 2: 2}
 
 
 def test_repeated_passages_match_byte_by_byte_search(docs):
