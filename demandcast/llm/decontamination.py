@@ -1,11 +1,11 @@
 """Find benchmark items inside documents.
 
-A passage contains an item when their weighted five-word shingles are similar
-enough.  It then shares so much of the item's weight that the rest is lighter
-than a few of the item's shingles together: at least one of those few stands in
-the passage, unedited.  So documents are searched for these leading shingles,
-of each item the ones that the fewest other items use.  Around each place where
-one stands, every passage of the item's length is compared exactly.
+Every passage of an item's size that could hold one gets a fingerprint: one bit
+for each of 64 votes among its words (SimHash).  A passage with a phrase reworded
+still differs from the item in few bits.  Fingerprints are cut into seven blocks;
+two that differ in at most ``RADIUS`` bits differ in at most one bit of some
+block, so looking up each block finds all of them.  Around each find, every
+passage of the item's length is compared exactly, by its weighted five-word shingles.
 """
 
 from __future__ import annotations
@@ -25,6 +25,11 @@ from demandcast.operators.joins import join_small
 
 SHINGLE_WORDS = 5
 ITEMS_AT_ONCE = 20_000
+RADIUS = 13
+# First bit of each block of a fingerprint.  Two blocks with two wrong bits each, seven times, would be 14 wrong bits.
+BLOCKS = np.array([0, 10, 19, 28, 37, 46, 55], np.uint64)
+BLOCK_BITS = np.array([10, 9, 9, 9, 9, 9, 9], np.uint64)
+WINDOWS_AT_ONCE = 4096
 
 
 def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -32,62 +37,128 @@ def _ranges(firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(firsts - np.cumsum(sizes) + sizes, sizes)
 
 
+def fingerprints(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """SimHash of each run of words ``[start, end)``: a bit is set if it is in most of the run's word hashes.
+
+    Neither starts nor ends may descend, so that words which runs share are read once.
+    """
+    new = np.maximum(starts, np.append(0, ends[:-1]))
+    bits = np.unpackbits(hashes[_ranges(new, ends - new)].view(np.uint8).reshape(-1, 8), axis=1)
+    sums = np.zeros((len(bits) + 1, 64), np.int32)
+    np.cumsum(bits, axis=0, out=sums[1:])
+    last, lengths = np.cumsum(ends - new), ends - starts
+    most = 2 * (sums[last] - sums[last - lengths]) > lengths[:, None]
+    return np.packbits(most, axis=1).view(np.uint64)[:, 0]
+
+
+def _block_keys(marks: np.ndarray, block: int, group: int | np.ndarray) -> np.ndarray:
+    """One number for the group of window sizes, the block's place and its bits."""
+    bits = (marks >> BLOCKS[block]) & np.uint64((1 << int(BLOCK_BITS[block])) - 1)
+    return ((group * len(BLOCKS) + block) << 10) + bits.astype(np.int64)
+
+
+def window_sizes(longest: int) -> np.ndarray:
+    """Sizes of windows: every one at first, then in steps of a twentieth, so that long items need few."""
+    sizes = [1]
+    while sizes[-1] < longest:
+        sizes.append(max(sizes[-1] + 1, sizes[-1] * 21 // 20))
+    return np.array(sizes)
+
+
 @dataclass(frozen=True)
-class _Index:
-    """Shingles of items, all of ``size`` words, and the items that each one leads to."""
+class ItemIndex:
+    """Items whose shingles have ``size`` words, and their fingerprints by block."""
 
     size: int
+    # Distinct shingles of all items.
     tokens: np.ndarray
-    # Items that a token leads to: ``led[firsts[token] : firsts[token + 1]]``.
-    firsts: np.ndarray
-    led: np.ndarray
-    # By item: its place in the benchmark, its shingles, and how many of them a similar passage shares at least.
+    # By item: its place in the benchmark, its number of shingles, its fingerprint.
     items: np.ndarray
     lengths: np.ndarray
-    needed: np.ndarray
+    marks: np.ndarray
     # By item: its distinct tokens, sorted, and how often it has each.
     weights: list[tuple[np.ndarray, np.ndarray]]
+    # By group of items: shingles in its windows, and how many of them must be known for a passage to be similar.
+    windows: np.ndarray
+    needed: np.ndarray
+    # Block keys within one bit of an item's own, sorted, and the item of each.
+    keys: np.ndarray
+    owners: np.ndarray
 
     @classmethod
-    def build(cls, size: int, items: list[int], hashed: list[np.ndarray], threshold: float) -> _Index:
+    def build(cls, size: int, items: list[int], hashed: list[np.ndarray], threshold: float) -> ItemIndex:
         own = []
         for hashes in hashed:
             none = np.zeros(len(hashes), np.int64)
             own.append(shingles(Words(none, none, hashes, np.array([0, len(hashes)])), size)[0])
         tokens, at = np.unique(np.concatenate(own), return_inverse=True)
         lengths = np.array([len(found) for found in own])
-        # The small allowance keeps rounding from asking for one more than the threshold does.
-        needed = np.maximum(1, np.ceil(threshold * lengths - 1e-9)).astype(np.int64)
         weights = [np.unique(found, return_counts=True) for found in np.split(at, np.cumsum(lengths)[:-1])]
-        users = np.bincount(np.concatenate([found for found, _ in weights]), minlength=len(tokens))
-        leading = []
-        for (found, counts), length, least in zip(weights, lengths, needed):
-            order = np.argsort(users[found], kind="stable")
-            before = np.cumsum(counts[order]) - counts[order]
-            leading.append(found[order][before <= length - least])
-        led = np.repeat(np.arange(len(items)), [len(found) for found in leading])
-        leading = np.concatenate(leading)
-        firsts = np.append(0, np.cumsum(np.bincount(leading, minlength=len(tokens))))
-        led = led[np.argsort(leading, kind="stable")]
-        return cls(size, tokens, firsts, led, np.array(items), lengths, needed, weights)
+        sizes = window_sizes(int(lengths.max()))
+        used, group = np.unique(np.searchsorted(sizes, lengths, "right") - 1, return_inverse=True)
+        windows = sizes[used]
+        # The small allowance keeps rounding from asking for one more than the threshold does.
+        least = np.ceil(threshold * lengths - 1e-9).astype(np.int64) - (lengths - windows[group])
+        needed = np.full(len(windows), np.iinfo(np.int64).max)
+        np.minimum.at(needed, group, np.maximum(1, least))
+        firsts = np.cumsum([0] + [len(hashes) for hashes in hashed[:-1]])
+        marks = fingerprints(np.concatenate(hashed), firsts, firsts + windows[group] + size - 1)
+        keys = []
+        for block, bits in enumerate(BLOCK_BITS):
+            exact = _block_keys(marks, block, group)
+            keys += [exact] + [exact ^ (1 << bit) for bit in range(int(bits))]
+        owners = np.tile(np.arange(len(items)), len(keys))
+        keys = np.concatenate(keys)
+        order = np.argsort(keys, kind="stable")
+        return cls(size, tokens, np.array(items), lengths, marks, weights, windows, needed, keys[order], owners[order])
+
+    def near(self, marks: np.ndarray, group: int) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of a window and an item of the group whose fingerprints differ in at most ``RADIUS`` bits."""
+        windows, items = [], []
+        for block in range(len(BLOCKS)):
+            keys = _block_keys(marks, block, group)
+            first = np.searchsorted(self.keys, keys)
+            sizes = np.searchsorted(self.keys, keys, "right") - first
+            window, item = np.repeat(np.arange(len(marks)), sizes), self.owners[_ranges(first, sizes)]
+            close = np.bitwise_count(marks[window] ^ self.marks[item]) <= RADIUS
+            windows.append(window[close])
+            items.append(item[close])
+        return np.concatenate(windows), np.concatenate(items)
+
+    def _candidates(self, words: Words, known: np.ndarray, rows_first: np.ndarray) -> np.ndarray:
+        """Rows ``(text, item, first shingle)`` of windows whose fingerprint is near an item's."""
+        before = np.append(0, np.cumsum(known))
+        place = np.flatnonzero(known)
+        row = np.searchsorted(rows_first, place, "right") - 1
+        earlier = np.append(-1, place[:-1])
+        found = [np.empty((3, 0), np.int64)]
+        for group, (length, needed) in enumerate(zip(self.windows, self.needed)):
+            # A window that may hold an item has enough known shingles, so the first of them stands near its start.
+            enough = before[np.minimum(place + length, rows_first[row + 1])] - before[place] >= needed
+            first = place[enough]
+            same = earlier[enough] >= rows_first[row[enough]]
+            low = np.maximum(first - (length - needed), np.where(same, earlier[enough] + 1, first - length))
+            starts, rows = _ranges(low, first + 1 - low), np.repeat(row[enough], first + 1 - low)
+            # Windows that begin before their text, or end after it, are cut there.
+            begin, end = np.maximum(starts, rows_first[rows]), np.minimum(starts + length, rows_first[rows + 1])
+            full = before[end] - before[begin] >= needed
+            rows, begin, end = rows[full], begin[full], end[full]
+            shift = words.firsts[rows] - rows_first[rows]
+            for at in range(0, len(rows), WINDOWS_AT_ONCE):
+                part = slice(at, at + WINDOWS_AT_ONCE)
+                marks = fingerprints(words.hashes, (begin + shift)[part], (end + shift)[part] + self.size - 1)
+                window, item = self.near(marks, group)
+                found.append(np.stack([rows[part][window], item, begin[part][window]]))
+        return np.concatenate(found, axis=1)
 
     def search(self, words: Words, threshold: float) -> Iterator[tuple[int, int, int, float]]:
         """Text, item, first word and similarity of the most similar passage, for each text and item that reach the threshold."""
         hashes, rows_first = shingles(words, self.size)
         at = np.minimum(np.searchsorted(self.tokens, hashes), len(self.tokens) - 1)
         known = self.tokens[at] == hashes
-        place = np.flatnonzero(known)
-        token = at[place]
-        sizes = self.firsts[token + 1] - self.firsts[token]
-        item = self.led[_ranges(self.firsts[token], sizes)]
-        place = np.repeat(place, sizes)
-        row = np.searchsorted(rows_first, place, "right") - 1
+        row, item, place = self._candidates(words, known, rows_first)
         low = np.maximum(place - self.lengths[item] + 1, rows_first[row])
-        high = np.minimum(place + self.lengths[item], rows_first[row + 1])
-        # Where fewer shingles of any item stand nearby than this one needs, no passage reaches the threshold.
-        before = np.append(0, np.cumsum(known))
-        near = before[high] - before[low] >= self.needed[item]
-        row, item, low, high = row[near], item[near], low[near], high[near]
+        high = np.minimum(place + 2 * self.lengths[item], rows_first[row + 1])
         order = np.lexsort((high, low, item, row))
         row, item, low, high = row[order], item[order], low[order], high[order]
         # Overlapping stretches of one text and item are searched as one.
@@ -146,7 +217,7 @@ def _find(docs: DataFrame, items: list[tuple[int, str]], threshold: float) -> Da
         hashes = hash_words(text.lower(), ALPHANUMERIC)
         if len(hashes):
             by_size.setdefault(min(len(hashes), SHINGLE_WORDS), []).append((n, hashes))
-    indexes = [_Index.build(size, *map(list, zip(*own)), threshold) for size, own in by_size.items()]
+    indexes = [ItemIndex.build(size, *map(list, zip(*own)), threshold) for size, own in by_size.items()]
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,7 +242,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) ->
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``.  One
     row per document and item, at the most similar passage (the first of
     equals) of as many words as the item has, or fewer where the document
-    begins or ends; case and punctuation do not count.  Null texts and items
+    begins or ends; case and punctuation do not count.  A passage is compared if its
+    fingerprint is within ``RADIUS`` bits of the item's: true of every unedited one, and of
+    nearly all that just reach the default threshold.  Null texts and items
     without words match nothing.  The benchmark is sent to the tasks in blocks of
     about ``ITEMS_AT_ONCE`` items, each of which passes over all documents.
     """
