@@ -10,6 +10,7 @@ column, and only pieces not seen before go through the tokenizer.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from demandcast.llm.words import byte_set, running_sums, span_hashes, string_bytes
+from demandcast.llm.words import byte_set, running_sums, span_hashes, string_bytes, text_slices
 
 SLICE_BYTES = 1_000_000
 LEARNED_AT_ONCE = 2_000
@@ -141,6 +142,13 @@ class Encoder:
         sums = np.append(0, np.cumsum(np.concatenate(lengths)))
         return np.concatenate(found), sums[np.searchsorted(starts, offsets[1:])]
 
+    def encode_each(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of one text after the other; memory is bounded by a slice of texts, not by the column."""
+        for first, _, offsets in text_slices(texts):
+            ids, ends = self.encode(texts.slice(first, len(offsets) - 1))
+            for low, high in zip(np.append(0, ends).tolist(), ends.tolist()):
+                yield ids[low:high]
+
 
 @lru_cache(maxsize=1)
 def encoder_for(path: str) -> Encoder:

@@ -165,9 +165,8 @@ def pack_documents(
 
         def pieces() -> Iterator[Piece]:
             for batch in batches:
-                ids, ends = encoder.encode(batch.column("text"))
-                for name, low, high in zip(batch.column("key").to_pylist(), np.append(0, ends).tolist(), ends.tolist()):
-                    yield Piece(name, 0, np.concatenate([ids[low:high], end]), high - low + 1)
+                for name, ids in zip(batch.column("key").to_pylist(), encoder.encode_each(batch.column("text"))):
+                    yield Piece(name, 0, np.concatenate([ids, end]), len(ids) + 1)
 
         yield from _rows(pack(pieces(), size, open_windows), TaskContext.get().partitionId() << 32)
 

@@ -84,12 +84,11 @@ def write_records(
         offsets, n_tokens = [0], 0
         with new_file(folder, f"tokens-{shard:05d}.rec") as out:
             for batch in batches:
-                ids, ends = encoder.encode(batch.column("text"))
-                for name, low, high in zip(batch.column("key").to_pylist(), np.append(0, ends), ends):
-                    record = frame(name, np.concatenate([ids[low:high], end]))
+                for name, ids in zip(batch.column("key").to_pylist(), encoder.encode_each(batch.column("text"))):
+                    record = frame(name, np.concatenate([ids, end]))
                     out.write(record)
                     offsets.append(offsets[-1] + len(record))
-                    n_tokens += int(high - low) + 1
+                    n_tokens += len(ids) + 1
         with new_file(folder, f"tokens-{shard:05d}.idx") as out:
             out.write(np.array(offsets, "<u8").tobytes())
         summary = {"shard": [shard], "n_records": [len(offsets) - 1], "n_tokens": [n_tokens]}
