forecast_revision_impact: find revised captures without a second merge

Symptom: The query shuffled 510 MB for 0.068 GB of input (7,500 MB a GB).
Evidence: To find each capture's latest version, the merged feed was computed a second time, and its distinct shuffled all seven columns of every row again (137 MB). The rows then went to the join by id with their modified time as text (98 MB).
Fix: The times per id now use only aggregates that exact copies cannot change, so Spark drops the distinct from that branch and reads three columns instead of seven. The modified time is parsed once, before the join, and its text is not shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 640 -> 461 s, shuffle 4.37 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.99 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 353 -> 420 MB; at 6 GB of input CPU 2228 -> 1685 s, shuffle 26.30 -> 16.93 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 5.96 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 579 -> 531 s, shuffle 4.43 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.99 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 353 -> 420 MB.

@@ -44,16 +44,19 @@ def flag_superseded(merged: DataFrame) -> DataFrame:
     ``modified_at`` is earlier than any time.  Rows that share the latest time
     all stay current, and so do rows without an id.  Only ids with different
     times take part in the join, so a hot id or many unrevised captures cost
-    no more than their partial aggregation.
+    no more than their partial aggregation.  Exact copies change none of the
+    aggregates per id, so the planner takes the times straight from the feeds
+    and leaves out the merge's ``distinct`` there.
     """
-    modified = parse_datetime_text(F.col("modified_at"))
-    times = merged.select("id", modified.alias("_time")).where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.max("_time").alias("_latest"), F.min("_time").alias("_first"), F.count_if(F.col("_time").isNull()).alias("_unknown")
+    time = F.col("_time")
+    timed = merged.withColumn("_time", parse_datetime_text(F.col("modified_at")))
+    times = timed.where(F.col("id").isNotNull()).groupBy("id").agg(
+        F.max(time).alias("_latest"), F.min(time).alias("_first"), F.bool_or(time.isNull()).alias("_unknown")
     )
-    revised = times.where((F.col("_first") < F.col("_latest")) | (F.col("_latest").isNotNull() & (F.col("_unknown") > 0)))
-    flagged = merged.join(revised.select("id", "_latest"), "id", "left")
-    older = F.col("_latest").isNotNull() & (modified.isNull() | (modified < F.col("_latest")))
-    return flagged.withColumn("superseded", older).drop("_latest")
+    revised = times.where((F.col("_first") < F.col("_latest")) | (F.col("_latest").isNotNull() & F.col("_unknown")))
+    flagged = timed.join(revised.select("id", "_latest"), "id", "left")
+    older = F.col("_latest").isNotNull() & (time.isNull() | (time < F.col("_latest")))
+    return flagged.withColumn("superseded", older).drop("_latest", "_time")
 
 
 def trailing_months(feed: DataFrame, config: ForecastConfig) -> DataFrame:

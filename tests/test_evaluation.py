@@ -7,7 +7,7 @@ import pytest
 
 from builders import cells, feed, renames, taxonomy
 from demandcast.operators.cells import cell_change_history
-from demandcast.operators.feeds import flag_superseded
+from demandcast.operators.feeds import flag_superseded, merge_feeds
 from demandcast.plans import evaluation, forecast, runs
 
 TREE = [
@@ -56,6 +56,17 @@ def test_newest_versions_stay_with_ties(spark):
     assert len(flagged) == len(rows)
 
 
+def test_copies_and_rows_without_an_id_stay_current(spark):
+    times = ["2015-01-01 00:00:00", "2015-01-02 00:00:00", None]
+    old = feed(spark, [version(1, times[0]), version(1, times[1]), version(2, None), version(None, times[0])])
+    new = feed(spark, [version(1, times[1]), version(1, times[1]), version(2, None), version(None, times[1]), version(None, None)])
+    flagged = flag_superseded(merge_feeds(old, new))
+    assert flagged.columns == [*old.columns, "superseded"]
+    found = {(r.id, r.modified_at): r.superseded for r in flagged.collect()}
+    assert found == {(1, times[0]): True, (1, times[1]): False, (2, None): False, **{(None, t): False for t in times}}
+    assert flagged.count() == len(found)
+
+
 def test_revised_capture_counts_once(spark):
     rows = monthly_rows(dt.date(2015, 3, 1), dt.date(2016, 2, 1), lambda n: 120)
     rows += [(9, 3, "boots", dt.datetime(2016, 2, 1), 1000, None, "2016-02-02 00:00:00"), (9, 3, "boots", dt.datetime(2016, 2, 1), 7, None, "2016-02-03 00:00:00")]

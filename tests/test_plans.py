@@ -81,6 +81,12 @@ def test_projection_prunes_columns(spark, sf001):
     assert "GreaterThan(volume,1000000)" in plan
 
 
+def test_version_times_skip_the_merge(spark, sf001):
+    plan = plan_text(feeds.flag_superseded(forecast_jobs.stages_for(spark, sf001).merged))
+    # One distinct of the merged feed, partial and final: the times per id are taken from the feeds themselves.
+    assert plan.count("Keys [7]") == 2
+
+
 def test_top_k_is_planned_per_task(spark, sf001):
     assert "TakeOrderedAndProject" in plan_text(ingest_jobs.order_limit(spark, sf001))
 
