@@ -21,11 +21,11 @@ from demandcast.plans.forecast import ForecastStages, by_run, stages_for
 from demandcast.session import checkpointed, job_dir
 
 
-def _side_by_side(shared: ForecastStages, monthly: DataFrame, runs: int, job: str, source_dir: str) -> ForecastStages:
-    """Stages of several runs over monthly sums that carry a column ``run``."""
+def _side_by_side(shared: ForecastStages, runs: int, job: str, source_dir: str, **given: DataFrame) -> ForecastStages:
+    """Stages of several runs over a given table, ``monthly`` or ``counted``, that carries a column ``run``."""
     work_dir = job_dir(shared.spark, job, source_dir=source_dir)
     return ForecastStages(
-        shared.old_feed, shared.new_feed, shared.taxonomy_rows, shared.renames, shared.config, work_dir, monthly=monthly, runs=runs
+        shared.old_feed, shared.new_feed, shared.taxonomy_rows, shared.renames, shared.config, work_dir, runs=runs, **given
     )
 
 
@@ -34,9 +34,11 @@ def segment_forecast_accuracy_trend(
 ) -> DataFrame:
     """Backtest errors per segment as each of the last ``months`` as-of months would have seen them.
 
-    The feeds are summed per keyword and month once, over the span of all
-    windows.  A monthly sum then counts for every as-of month whose window
-    holds it, and all stages are computed for each as-of month on its own.
+    A keyword's volume in a month, and the segments that share it then, are
+    the same in every window that holds the month, so they are computed once,
+    over the span of all windows.  From there each row counts for every as-of
+    month whose window holds it: weights, shares and all later stages are
+    computed for each as-of month on its own.
     """
     base = ForecastConfig(as_of=as_of)
     span = ForecastConfig(as_of=as_of, history_months=base.history_months + months - 1)
@@ -45,8 +47,8 @@ def segment_forecast_accuracy_trend(
     first_run = F.greatest(F.add_months("month", 1), F.add_months(last, 1 - months))
     last_run = F.least(F.add_months("month", base.history_months), last)
     as_of_months = F.when(first_run <= last_run, F.sequence(first_run, last_run, F.expr("INTERVAL 1 MONTH")))
-    monthly = shared.keyword_monthly.withColumn("run", F.explode(as_of_months))
-    stages = _side_by_side(shared, monthly, months, "accuracy_trend", source_dir)
+    counted = shared.counted.withColumn("run", F.explode(as_of_months))
+    stages = _side_by_side(shared, months, "accuracy_trend", source_dir, counted=counted)
     errors = by_run(forecast.forecast_backtest(stages.trend_computed, base.window, base.horizon))
     return errors.withColumnRenamed("run", "as_of_month")
 
@@ -65,7 +67,7 @@ def forecast_revision_impact(spark: SparkSession, source_dir: str, as_of: dt.dat
         F.when(F.col("_current") > 0, F.struct(F.lit("newest").alias("run"), F.col("newest").alias("volume"))),
     )
     monthly = sums.select("keyword_id", "keyword", "month", F.inline(F.array_compact(runs)))
-    final = checkpointed(by_run(_side_by_side(shared, monthly, 2, "revision_impact", source_dir).final))
+    final = checkpointed(by_run(_side_by_side(shared, 2, "revision_impact", source_dir, monthly=monthly).final))
 
     def version(run: str) -> DataFrame:
         rows = final.where(F.col("run") == run)

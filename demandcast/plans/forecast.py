@@ -44,6 +44,10 @@ class ForecastStages:
     through every stage side by side: segments and keywords then are structs
     of the run and the name, so no stage mixes two runs.  :func:`by_run` takes
     such names apart.
+
+    ``counted`` gives the keyword multiplicity of several runs in the same way.
+    Every stage up to there looks at one month alone, so runs that differ only
+    in their months share it, and part at the weights.
     """
 
     def __init__(
@@ -56,11 +60,13 @@ class ForecastStages:
         work_dir: str | None = None,
         merged: DataFrame | None = None,
         monthly: DataFrame | None = None,
+        counted: DataFrame | None = None,
         runs: int = 1,
     ):
         self.old_feed = old_feed
         self.merged_input = merged
         self.monthly_input = monthly
+        self.counted_input = counted
         self.runs = runs
         self.new_feed = new_feed
         self.taxonomy_rows = taxonomy_rows
@@ -141,6 +147,9 @@ class ForecastStages:
     @cached_property
     def counted(self) -> DataFrame:
         """Keyword multiplicity, checkpointed: every later stage branches from it."""
+        if self.counted_input is not None:
+            of_run = {name: F.struct("run", F.col(name).alias("name")) for name in ("segment", "keyword")}
+            return self.counted_input.withColumns(of_run).drop("run")
         return checkpointed(allocation.keyword_multiplicity(self.collapsed))
 
     @cached_property

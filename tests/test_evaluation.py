@@ -6,6 +6,7 @@ import tempfile
 import pytest
 
 from builders import cells, feed, renames, taxonomy
+from demandcast.operators import allocation
 from demandcast.operators.cells import cell_change_history
 from demandcast.operators.feeds import flag_superseded, merge_feeds
 from demandcast.plans import evaluation, forecast, runs
@@ -85,6 +86,28 @@ def test_latest_accuracy_equals_the_backtest(spark, sf0001):
     assert trend.select("as_of_month").distinct().count() == 12
 
 
+def test_each_as_of_month_equals_its_own_backtest(spark):
+    rows = monthly_rows(dt.date(2009, 12, 1), dt.date(2016, 2, 1), lambda n: 100 + n * n % 37)
+    # A keyword in both segments, one capture without a keyword, one repeated and one without a date.
+    rows += [(n, 6 + 2 * (n % 2), "both", f"201{n % 6}-{n % 12 + 1:02d}-09", 50 + n) for n in range(60)]
+    rows += [(60, 3, None, "2015-03-09", 70), (61, 7, None, "2015-03-09", 80), rows[0], (62, 3, "boots", None, 90)]
+    folder = tables(spark, rows)
+    trend = evaluation.segment_forecast_accuracy_trend(spark, folder).collect()
+    assert len({tuple(r)[2:] for r in trend}) > 12
+    for as_of in (dt.date(2015, 4, 15), dt.date(2015, 11, 15)):
+        own = {tuple(r) for r in forecast.forecast_backtest(spark, folder, as_of).collect()}
+        assert {tuple(r)[1:] for r in trend if r.as_of_month == as_of.replace(day=1)} == own
+
+
+def test_windows_share_one_multiplicity(spark, monkeypatch):
+    tagged, collapse = [], allocation.segment_keyword_max
+    monkeypatch.setattr(allocation, "segment_keyword_max", lambda rows: tagged.append(rows) or collapse(rows))
+    rows = monthly_rows(dt.date(2015, 1, 1), dt.date(2016, 2, 1))
+    assert evaluation.segment_forecast_accuracy_trend(spark, tables(spark, rows)).count() == 2 * 8
+    # A keyword's month is shuffled once, not once per window that holds it.
+    assert [table.count() for table in tagged] == [len(rows)]
+
+
 def test_model_cannot_see_past_its_cut(spark):
     past, later = monthly_rows(dt.date(2012, 1, 1), dt.date(2015, 8, 1)), monthly_rows(dt.date(2015, 9, 1), dt.date(2016, 2, 1))
     changed = [(ident, keyword_id, "hats", day, 999_999) for ident, keyword_id, _, day, _ in later[::2]]
