forecast_revision_impact: keep both volumes in one row until the weights

Symptom: After the revised captures were found, every monthly keyword volume was still shuffled twice, once for each of the two forecasts.
Evidence: The shuffle by keyword and month carried 1.34 million rows and 59 MB for 0.67 million keyword months, with the forecast's name in two columns of each row.
Fix: The volume from all versions and the one from the newest versions are now two columns of the same row until the number of segments sharing a keyword is known for both. The forecasts part there, at the weights, and every later stage is still computed for each.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 640 -> 461 s, shuffle 4.37 -> 2.77 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 0.99 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 353 -> 420 MB; at 6 GB of input CPU 2228 -> 1685 s, shuffle 26.30 -> 16.93 GB, spill 0.00 -> 0.00 GB, read 8.06 -> 5.96 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 537 -> 369 MB; with hot keys, at 1 GB of input CPU 579 -> 531 s, shuffle 4.43 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.99 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 353 -> 420 MB.

@@ -15,24 +15,26 @@ from demandcast.functions.numeric import ratio, truncate_to_long
 from demandcast.operators.joins import join_small
 
 KEYWORD_MONTH = ["keyword", "month"]
+VOLUME = ("volume",)
 
 
-def tag_volumes(monthly: DataFrame, paths: DataFrame) -> DataFrame:
+def tag_volumes(monthly: DataFrame, paths: DataFrame, volumes: tuple[str, ...] = VOLUME) -> DataFrame:
     """Monthly keyword volumes on every taxonomy path of their keyword id.
 
     The keyword name is the feed's spelling.  The result is a multiset: one
     row per (path, monthly row) match.  The paths come from the taxonomy, not
     the feeds; once counted small they are broadcast, so the monthly sums
-    flow to the next step without being shuffled by keyword id.
+    flow to the next step without being shuffled by keyword id.  ``volumes``
+    names the columns of ``monthly`` to keep, here and in the next step.
     """
     lookup = paths.select("keyword_id", "segment", "subsegment")
     return join_small(monthly, lookup, "keyword_id", "inner").select(
-        "segment", "subsegment", "keyword", "month", "volume"
+        "segment", "subsegment", "keyword", "month", *volumes
     )
 
 
-def segment_keyword_max(tagged: DataFrame) -> DataFrame:
-    """One row per (segment, keyword, month) holding the largest volume.
+def segment_keyword_max(tagged: DataFrame, volumes: tuple[str, ...] = VOLUME) -> DataFrame:
+    """One row per (segment, keyword, month) holding the largest volume, or the largest of each of ``volumes``.
 
     Rows are hash-partitioned by (keyword, month) once; the aggregate here and
     the multiplicity window that follows reuse that partitioning instead of
@@ -42,7 +44,7 @@ def segment_keyword_max(tagged: DataFrame) -> DataFrame:
     return (
         tagged.repartition(*KEYWORD_MONTH)
         .groupBy("segment", "keyword", "month")
-        .agg(F.max("volume").alias("volume"))
+        .agg(*[F.max(name).alias(name) for name in volumes])
     )
 
 

@@ -9,23 +9,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcast.config import DEFAULT_AS_OF, ForecastConfig
 from demandcast.functions.dates import month_start
-from demandcast.operators import feeds, forecast
+from demandcast.operators import allocation, feeds, forecast
 from demandcast.operators.demand_model import fit_demand_model
 from demandcast.operators.joins import join_null_safe
 from demandcast.plans.forecast import ForecastStages, by_run, stages_for
 from demandcast.session import checkpointed, job_dir
 
 
-def _side_by_side(shared: ForecastStages, runs: int, job: str, source_dir: str, **given: DataFrame) -> ForecastStages:
-    """Stages of several runs over a given table, ``monthly`` or ``counted``, that carries a column ``run``."""
+def _side_by_side(shared: ForecastStages, counted: DataFrame, runs: int, job: str, source_dir: str) -> ForecastStages:
+    """Stages of several runs over keyword multiplicities that carry a column ``run``."""
     work_dir = job_dir(shared.spark, job, source_dir=source_dir)
     return ForecastStages(
-        shared.old_feed, shared.new_feed, shared.taxonomy_rows, shared.renames, shared.config, work_dir, runs=runs, **given
+        shared.old_feed, shared.new_feed, shared.taxonomy_rows, shared.renames, shared.config, work_dir, counted=counted, runs=runs
     )
 
 
@@ -48,7 +48,7 @@ def segment_forecast_accuracy_trend(
     last_run = F.least(F.add_months("month", base.history_months), last)
     as_of_months = F.when(first_run <= last_run, F.sequence(first_run, last_run, F.expr("INTERVAL 1 MONTH")))
     counted = shared.counted.withColumn("run", F.explode(as_of_months))
-    stages = _side_by_side(shared, months, "accuracy_trend", source_dir, counted=counted)
+    stages = _side_by_side(shared, counted, months, "accuracy_trend", source_dir)
     errors = by_run(forecast.forecast_backtest(stages.trend_computed, base.window, base.horizon))
     return errors.withColumnRenamed("run", "as_of_month")
 
@@ -57,17 +57,23 @@ def forecast_revision_impact(spark: SparkSession, source_dir: str, as_of: dt.dat
     """The final forecast from all versions of captures beside the one from their newest versions only."""
     shared = stages_for(spark, source_dir, as_of)
     flagged = feeds.trailing_months(feeds.flag_superseded(shared.merged), shared.config)
-    newest = F.when(~F.col("superseded"), F.col("volume"))
-    # Both sums come from one pass; a month with superseded rows only is absent from the second.
+    # Both volumes go side by side through the stages that look at one month alone.  ``current``
+    # is false where every row is superseded; the second forecast has no such keyword that month.
+    current = ~F.col("superseded")
     sums = flagged.groupBy("keyword_id", "keyword", month_start(F.col("observed_at")).alias("month")).agg(
-        F.sum("volume").alias("all"), F.sum(newest).alias("newest"), F.count_if(~F.col("superseded")).alias("_current")
+        F.sum("volume").alias("all"), F.sum(F.when(current, F.col("volume"))).alias("newest"), F.bool_or(current).alias("current")
     )
-    runs = F.array(
-        F.struct(F.lit("all").alias("run"), F.col("all").alias("volume")),
-        F.when(F.col("_current") > 0, F.struct(F.lit("newest").alias("run"), F.col("newest").alias("volume"))),
-    )
-    monthly = sums.select("keyword_id", "keyword", "month", F.inline(F.array_compact(runs)))
-    final = checkpointed(by_run(_side_by_side(shared, 2, "revision_impact", source_dir, monthly=monthly).final))
+    columns = ("all", "newest", "current")
+    collapsed = allocation.segment_keyword_max(allocation.tag_volumes(sums, shared.paths, columns), columns)
+    current_segments = F.count_if("current").over(Window.partitionBy(*allocation.KEYWORD_MONTH))
+    both = checkpointed(allocation.keyword_multiplicity(collapsed).withColumn("current_segments", current_segments))
+
+    def counted(rows: DataFrame, run: str, segments: str) -> DataFrame:
+        measures = F.col(run).alias("volume"), F.col(segments).alias("segments")
+        return rows.select(F.lit(run).alias("run"), "segment", "keyword", "month", *measures)
+
+    runs = counted(both, "all", "segments").unionByName(counted(both.where("current"), "newest", "current_segments"))
+    final = checkpointed(by_run(_side_by_side(shared, runs, 2, "revision_impact", source_dir).final))
 
     def version(run: str) -> DataFrame:
         rows = final.where(F.col("run") == run)

@@ -39,15 +39,12 @@ from demandcast.sinks.tables import replace_slice, write_partition
 class ForecastStages:
     """Every intermediate table of one forecast run, built lazily from the inputs.
 
-    ``monthly`` gives the monthly keyword sums instead of the feeds.  With a
-    column ``run`` it holds those of several runs, ``runs`` at most, which go
-    through every stage side by side: segments and keywords then are structs
-    of the run and the name, so no stage mixes two runs.  :func:`by_run` takes
-    such names apart.
-
-    ``counted`` gives the keyword multiplicity of several runs in the same way.
-    Every stage up to there looks at one month alone, so runs that differ only
-    in their months share it, and part at the weights.
+    ``monthly`` gives the monthly keyword sums instead of the feeds.
+
+    ``counted`` gives the keyword multiplicity of several runs, ``runs`` at
+    most, named in its column ``run``.  They go through every later stage side
+    by side: segments and keywords then are structs of the run and the name,
+    so no stage mixes two runs.  :func:`by_run` takes such names apart.
     """
 
     def __init__(
@@ -131,13 +128,7 @@ class ForecastStages:
     # allocation --------------------------------------------------------
     @cached_property
     def tagged(self) -> DataFrame:
-        monthly = self.keyword_monthly
-        several = "run" in monthly.columns
-        if several:
-            monthly = monthly.withColumn("keyword", F.struct("run", F.col("keyword").alias("name")))
-        tagged = allocation.tag_volumes(monthly, self.paths)
-        if several:
-            tagged = tagged.withColumn("segment", F.struct("keyword.run", F.col("segment").alias("name")))
+        tagged = allocation.tag_volumes(self.keyword_monthly, self.paths)
         return checkpointed(tagged) if self.keep_tagged else tagged
 
     @cached_property

@@ -79,6 +79,23 @@ def test_revised_capture_counts_once(spark):
     assert {change for (segment, _, _), (_, _, change) in found.items() if segment is None} == {0}
 
 
+def test_revision_that_moves_a_capture_changes_who_shares_it(spark):
+    first, later = "2016-03-01 00:00:00", "2016-03-02 00:00:00"
+    february, june = dt.datetime(2016, 2, 1), dt.datetime(2015, 6, 1)
+    rows = monthly_rows(dt.date(2015, 3, 1), dt.date(2016, 2, 1), lambda n: 120)
+    rows += [(1, 6, "both", february, 400, None, first), (1, 6, "both", june, 0, None, later), (2, 8, "both", february, 400, None, first)]
+    rows += [(3, 3, "boots", dt.datetime(2014, 1, 1), 0, None, first), (3, 3, "boots", june, 0, None, later)]
+    found = {(r.segment, r.month): r for r in evaluation.forecast_revision_impact(spark, tables(spark, rows)).collect()}
+    # Weights 1440 and 4320 divide each capture of February, 400 searches, until one of them moves to June.
+    # The final forecast is truncated twice, so it may fall short of the sums by a few.
+    for segment, every, newest in [("Shoes", 120 + 100, 120), (None, 360 + 300, 360 + 400)]:
+        row = found[segment, february.date()]
+        assert 0 <= every - row.volume_all <= 3 and 0 <= newest - row.volume_newest <= 3
+    # The only capture of January 2014 has moved, so its month is in the first forecast alone.
+    moved = found["Shoes", dt.date(2014, 1, 1)]
+    assert (moved.flag_all, moved.flag_newest, moved.volume_newest, moved.change) == ("actual", None, None, None)
+
+
 def test_latest_accuracy_equals_the_backtest(spark, sf0001):
     trend = evaluation.segment_forecast_accuracy_trend(spark, sf0001)
     latest = {tuple(r)[1:] for r in trend.where("as_of_month = '2016-03-01'").collect()}
@@ -99,12 +116,13 @@ def test_each_as_of_month_equals_its_own_backtest(spark):
         assert {tuple(r)[1:] for r in trend if r.as_of_month == as_of.replace(day=1)} == own
 
 
-def test_windows_share_one_multiplicity(spark, monkeypatch):
+@pytest.mark.parametrize("job", [evaluation.segment_forecast_accuracy_trend, evaluation.forecast_revision_impact])
+def test_forecasts_side_by_side_share_keyword_months(spark, monkeypatch, job):
     tagged, collapse = [], allocation.segment_keyword_max
-    monkeypatch.setattr(allocation, "segment_keyword_max", lambda rows: tagged.append(rows) or collapse(rows))
+    monkeypatch.setattr(allocation, "segment_keyword_max", lambda rows, *columns: tagged.append(rows) or collapse(rows, *columns))
     rows = monthly_rows(dt.date(2015, 1, 1), dt.date(2016, 2, 1))
-    assert evaluation.segment_forecast_accuracy_trend(spark, tables(spark, rows)).count() == 2 * 8
-    # A keyword's month is shuffled once, not once per window that holds it.
+    assert job(spark, tables(spark, rows)).count() > 0
+    # A keyword's month is shuffled once, not once per forecast that counts it.
     assert [table.count() for table in tagged] == [len(rows)]
 
 
